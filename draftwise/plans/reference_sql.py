@@ -217,3 +217,337 @@ best AS (
 SELECT puuid, CAST(rank AS INTEGER) AS rank, champion, role, win_rate, games, score FROM (
   SELECT *, row_number() OVER (PARTITION BY puuid ORDER BY score DESC, champion ASC) AS rank FROM best
 ) WHERE rank <= 3"""
+
+
+PARTICIPANTS_FLAT = f"""WITH {ENTRIES}
+SELECT match_id, match_ts, ingested_at, game_version, slot,
+       p.puuid AS puuid, p.riotIdGameName AS player_name, p.riotIdTagline AS tag_line,
+       p.championName AS champion, p.individualPosition AS individual_position,
+       p.teamPosition AS team_position, p.teamId AS team_id, p.win AS win,
+       p.kills AS kills, p.deaths AS deaths, p.assists AS assists,
+       p.totalDamageDealtToChampions AS damage_dealt, p.totalDamageTaken AS damage_taken,
+       p.goldEarned AS gold, p.visionScore AS vision
+FROM entries"""
+
+# A delivery's first entry of a player: the slot where the player's id first occurs.
+FIRST_ENTRIES = """
+first_entries AS (
+  SELECT match_id, match_ts, ingested_at, slot, p, ids FROM (
+    SELECT match_id, match_ts, ingested_at, slot, p,
+           list_transform(info.participants, lambda x: x.puuid) AS ids,
+           list_position(list_transform(info.participants, lambda x: x.puuid), p.puuid) AS first_pos
+    FROM (
+      SELECT match_id, match_ts, ingested_at, info,
+             unnest(info.participants) AS p,
+             CAST(unnest(range(len(info.participants))) AS INTEGER) AS slot
+      FROM match_records
+    )
+  ) WHERE p.puuid IS NOT NULL AND first_pos = slot + 1
+)"""
+
+FIRST_PARTICIPANT = f"""WITH {FIRST_ENTRIES}
+SELECT match_id, ingested_at, p.puuid AS puuid, slot, p.championName AS champion,
+       p.teamPosition AS team_position, p.win AS win
+FROM first_entries"""
+
+MATCH_REJECTS = """
+SELECT match_id, ingested_at,
+       CASE WHEN info IS NULL THEN 'no_info' ELSE 'no_participants' END AS reason
+FROM match_records
+WHERE info IS NULL OR info.participants IS NULL OR len(info.participants) = 0"""
+
+KDA_VALUES = f"""WITH {ENTRIES}
+SELECT match_id, ingested_at, slot, p.puuid AS puuid,
+       CASE WHEN p.deaths IS NOT NULL
+            THEN printf('%.2f', (p.kills + p.assists) / greatest(p.deaths, 1))::DOUBLE END AS kda
+FROM entries"""
+
+DUPLICATE_PARTICIPANTS = f"""WITH {FIRST_ENTRIES}
+SELECT match_id, ingested_at, puuid, occurrences, first_slot FROM (
+  SELECT match_id, ingested_at, p.puuid AS puuid,
+         CAST(len(list_filter(ids, lambda y: y = p.puuid)) AS INTEGER) AS occurrences,
+         slot AS first_slot
+  FROM first_entries
+) WHERE occurrences >= 2"""
+
+MATCH_OUTCOME_CHECK = """
+SELECT match_id, ingested_at,
+       CAST(len(info.participants) AS INTEGER) AS entries,
+       CAST(len(list_distinct(list_filter(list_transform(list_filter(info.participants, lambda p: p.win), lambda p: p.teamId), lambda t: t IS NOT NULL))) AS INTEGER) AS winning_teams,
+       CAST(len(list_filter(info.participants, lambda p: p.win IS NULL)) AS INTEGER) AS null_wins,
+       len(list_distinct(list_filter(list_transform(list_filter(info.participants, lambda p: p.win), lambda p: p.teamId), lambda t: t IS NOT NULL))) = 1
+         AND len(list_filter(info.participants, lambda p: p.win IS NULL)) = 0 AS ok
+FROM match_records
+WHERE len(info.participants) > 0"""
+
+DUPLICATE_DELIVERIES = """
+SELECT match_id, count(*)::BIGINT AS deliveries,
+       count(DISTINCT ingested_at)::BIGINT AS distinct_ingests,
+       count(DISTINCT to_json(struct_pack(t := match_ts, i := info))) > 1 AS content_differs,
+       min(ingested_at) AS first_ingest, max(ingested_at) AS last_ingest
+FROM match_records
+GROUP BY match_id
+HAVING count(*) >= 2"""
+
+_FIELDS = [
+    ("puuid", True), ("riotIdGameName", True), ("riotIdTagline", True), ("championId", False),
+    ("championName", True), ("individualPosition", True), ("teamPosition", True), ("teamId", False),
+    ("win", False), ("kills", False), ("deaths", False), ("assists", False),
+    ("totalDamageDealtToChampions", False), ("totalDamageTaken", False), ("goldEarned", False),
+    ("visionScore", False),
+]
+
+MATCH_FIELD_NULLS = f"WITH {ENTRIES} " + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS field, count(*)::BIGINT AS entries, "
+    f"count(*) FILTER (WHERE p.{name} IS NULL)::BIGINT AS nulls, "
+    + (f"count(*) FILTER (WHERE p.{name} = '')::BIGINT AS empties " if text else "0::BIGINT AS empties ")
+    + "FROM entries"
+    for name, text in _FIELDS
+)
+
+ROLE_MISMATCH_RATES = f"""WITH {ENTRIES}
+SELECT p.championName AS champion, count(*)::BIGINT AS entries,
+       count(*) FILTER (WHERE p.individualPosition IS DISTINCT FROM p.teamPosition)::BIGINT AS mismatches,
+       (count(*) FILTER (WHERE p.individualPosition IS DISTINCT FROM p.teamPosition) / count(*))::DOUBLE AS rate
+FROM entries WHERE p.championName IS NOT NULL
+GROUP BY p.championName"""
+
+META_BY_PATCH = f"""WITH {ENTRIES}
+SELECT CASE WHEN len(string_split(game_version, '.')) >= 2
+            THEN string_split(game_version, '.')[1] || '.' || string_split(game_version, '.')[2] END AS patch,
+       p.championName AS champion, p.individualPosition AS role,
+       avg(CASE WHEN p.win THEN 1 ELSE 0 END)::DOUBLE AS win_rate,
+       count(p.championName)::BIGINT AS games
+FROM entries
+GROUP BY 1, 2, 3
+HAVING count(p.championName) > 100"""
+
+NEWEST_DELIVERIES = """
+newest_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC) AS rn
+    FROM match_records WHERE len(info.participants) > 0
+  ) WHERE rn = 1
+), newest_entries AS (
+  SELECT match_id, match_ts, CAST(slot AS INTEGER) AS slot, p,
+         list_position(list_transform(info.participants, lambda x: x.puuid), p.puuid) AS first_pos
+  FROM (
+    SELECT match_id, match_ts, info, unnest(info.participants) AS p,
+           unnest(range(len(info.participants))) AS slot
+    FROM newest_rows
+  )
+)"""
+
+META_DISTINCT_MATCHES = f"""WITH {NEWEST_DELIVERIES}
+SELECT p.championName AS champion, p.individualPosition AS role,
+       avg(CASE WHEN p.win THEN 1 ELSE 0 END)::DOUBLE AS win_rate,
+       count(p.championName)::BIGINT AS games
+FROM newest_entries
+GROUP BY 1, 2
+HAVING count(p.championName) > 100"""
+
+CHAMPION_ROLE_KDA = f"""WITH {ENTRIES}
+SELECT p.championName AS champion, p.individualPosition AS role, count(*)::BIGINT AS entries,
+       avg(p.kills)::DOUBLE AS avg_kills, avg(p.deaths)::DOUBLE AS avg_deaths,
+       avg(p.assists)::DOUBLE AS avg_assists
+FROM entries GROUP BY 1, 2"""
+
+PICK_SHARE_BY_ROLE = f"""WITH {ENTRIES}, counts AS (
+  SELECT p.individualPosition AS role, p.championName AS champion, count(*)::BIGINT AS games
+  FROM entries WHERE p.championName IS NOT NULL GROUP BY 1, 2
+)
+SELECT role, champion, games,
+       (games / sum(games) OVER (PARTITION BY role))::DOUBLE AS share,
+       CAST(row_number() OVER (PARTITION BY role ORDER BY games DESC, champion ASC) AS INTEGER) AS rank
+FROM counts"""
+
+PLAYER_CHAMPION_STATS = f"""WITH {NEWEST_DELIVERIES}
+SELECT p.puuid AS puuid, p.championName AS champion, count(*)::BIGINT AS games,
+       count(*) FILTER (WHERE p.win)::BIGINT AS wins,
+       avg(CASE WHEN p.deaths IS NOT NULL THEN (p.kills + p.assists) / greatest(p.deaths, 1) END)
+         FILTER (WHERE p.kills IS NOT NULL AND p.deaths IS NOT NULL AND p.assists IS NOT NULL)::DOUBLE AS avg_kda
+FROM newest_entries
+WHERE p.puuid IS NOT NULL AND p.championName IS NOT NULL AND first_pos = slot + 1
+GROUP BY 1, 2"""
+
+ATTACH_MATCHES = """
+WITH pairs AS (SELECT DISTINCT puuid, match_id FROM match_index),
+newest AS (
+  SELECT match_id, participants FROM (
+    SELECT match_id, info.participants AS participants,
+           row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC) AS rn
+    FROM match_records WHERE len(info.participants) > 0
+  ) WHERE rn = 1
+), located AS (
+  SELECT r.puuid, r.match_id, n.participants,
+         list_position(list_transform(n.participants, lambda x: x.puuid), r.puuid) AS pos
+  FROM pairs r LEFT JOIN newest n ON n.match_id = r.match_id
+)
+SELECT puuid, match_id,
+       CASE WHEN participants IS NULL THEN 'match_missing'
+            WHEN pos IS NULL OR pos = 0 THEN 'player_missing' ELSE 'ok' END AS found,
+       CASE WHEN pos > 0 THEN CAST(pos - 1 AS INTEGER) END AS slot,
+       CASE WHEN pos > 0 THEN participants[pos].championName END AS champion,
+       CASE WHEN pos > 0 THEN participants[pos].teamPosition END AS team_position,
+       CASE WHEN pos > 0 THEN participants[pos].win END AS win
+FROM located"""
+
+PLAYER_ACTIVITY = f"""WITH {ENTRIES}
+SELECT p.puuid AS puuid, count(DISTINCT match_id)::BIGINT AS matches,
+       count(DISTINCT p.championName)::BIGINT AS champions,
+       min(match_ts) AS first_match, max(match_ts) AS last_match
+FROM entries WHERE p.puuid IS NOT NULL GROUP BY 1"""
+
+_DAY = "CAST(match_ts AT TIME ZONE 'UTC' AS DATE)"
+
+DAILY_MATCH_VOLUME = f"""WITH {ENTRIES},
+m AS (SELECT {_DAY} AS day, count(DISTINCT match_id)::BIGINT AS matches FROM match_records GROUP BY 1),
+pl AS (SELECT {_DAY} AS day, count(DISTINCT p.puuid)::BIGINT AS players FROM entries GROUP BY 1)
+SELECT m.day, m.matches, coalesce(pl.players, 0)::BIGINT AS players FROM m LEFT JOIN pl ON pl.day = m.day"""
+
+INGESTION_LAG = f"""
+SELECT {_DAY} AS day, count(*)::BIGINT AS deliveries,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(match_ts) <= 3600000000)::BIGINT AS within_1h,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(match_ts) <= 86400000000)::BIGINT AS within_1d,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(match_ts) > 86400000000)::BIGINT AS later,
+       CAST(trunc(max(epoch_us(ingested_at) - epoch_us(match_ts)) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM match_records GROUP BY 1"""
+
+CURRENT_CATALOG = """
+SELECT version, entry_pos, entry_key, id, name, tags, info.attack AS attack, info.defense AS defense,
+       info.magic AS magic, info.difficulty AS difficulty
+FROM champion_feed WHERE version_pos = 0"""
+
+LANES = """
+first_lanes AS (
+  SELECT champion AS listed, arg_min(lane, priority * 100000 + list_pos) AS lane
+  FROM lane_lists GROUP BY champion
+)"""
+
+ASSIGN_LANE = f"""WITH {LANES}
+SELECT f.name AS champion, coalesce(l.lane, 'Outros') AS lane
+FROM champion_feed f LEFT JOIN first_lanes l ON l.listed = f.name
+WHERE f.version_pos = 0"""
+
+_CATALOG = f"""WITH {LANES}, catalog AS (
+  SELECT f.name AS champion, coalesce(l.lane, 'Outros') AS lane, array_to_string(f.tags, ',') AS tags,
+         f.info.difficulty AS difficulty, f.info.attack AS attack, f.info.defense AS defense,
+         f.info.magic AS magic
+  FROM champion_feed f LEFT JOIN first_lanes l ON l.listed = f.name
+  WHERE f.version_pos = 0
+)"""
+
+BUILD_CATALOG = f"{_CATALOG} SELECT * FROM catalog"
+
+CATALOG_COVERAGE = f"""{_CATALOG}
+SELECT count(*)::BIGINT AS champions, count(*) FILTER (WHERE lane = 'Outros')::BIGINT AS default_lane FROM catalog"""
+
+CATALOG_VERSION_DIFF = """
+WITH n AS (SELECT * FROM champion_feed WHERE version_pos = 0),
+o AS (SELECT * FROM champion_feed WHERE version_pos = 1),
+j AS (
+  SELECT coalesce(n.id, o.id) AS id,
+         CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed'
+              WHEN o.tags IS DISTINCT FROM n.tags OR o.info.attack IS DISTINCT FROM n.info.attack
+                OR o.info.defense IS DISTINCT FROM n.info.defense OR o.info.magic IS DISTINCT FROM n.info.magic
+                OR o.info.difficulty IS DISTINCT FROM n.info.difficulty THEN 'changed' END AS change,
+         o.info.attack AS old_attack, n.info.attack AS new_attack,
+         o.info.defense AS old_defense, n.info.defense AS new_defense,
+         o.info.magic AS old_magic, n.info.magic AS new_magic,
+         o.info.difficulty AS old_difficulty, n.info.difficulty AS new_difficulty
+  FROM n FULL OUTER JOIN o ON n.id = o.id
+)
+SELECT * FROM j WHERE change IS NOT NULL"""
+
+LANE_LIST_ISSUES = """
+WITH cur AS (SELECT DISTINCT name AS champion FROM champion_feed WHERE version_pos = 0),
+listed AS (
+  SELECT champion, count(*) AS n FROM lane_lists GROUP BY champion
+), lanes AS (
+  SELECT champion, list(lane ORDER BY first_priority) AS lanes FROM (
+    SELECT champion, lane, min(priority) AS first_priority FROM lane_lists GROUP BY champion, lane
+  ) GROUP BY champion
+)
+SELECT 'repeated' AS issue, l.champion, a.lanes
+FROM listed l JOIN lanes a ON a.champion = l.champion WHERE l.n >= 2
+UNION ALL
+SELECT 'unknown', l.champion, a.lanes
+FROM listed l JOIN lanes a ON a.champion = l.champion
+WHERE l.champion NOT IN (SELECT champion FROM cur)
+UNION ALL
+SELECT 'unlisted', champion, []::VARCHAR[] FROM cur WHERE champion NOT IN (SELECT champion FROM lane_lists)"""
+
+CHAMPION_KEY_COLLISIONS = f"""WITH {ENTRIES},
+names AS (
+  SELECT champion, max(m) AS m, max(t) AS t FROM (
+    SELECT DISTINCT p.championName AS champion, 1 AS m, 0 AS t FROM entries WHERE p.championName IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT champion, 0, 1 FROM champion_attrs
+  ) GROUP BY champion
+)
+SELECT regexp_replace(lower(champion), '[^a-z0-9]', '', 'g') AS key,
+       list_sort(list(champion)) AS names,
+       CAST(sum(m) AS INTEGER) AS in_matches, CAST(sum(t) AS INTEGER) AS in_table
+FROM names GROUP BY 1
+HAVING count(*) >= 2 OR regexp_replace(lower(champion), '[^a-z0-9]', '', 'g') = ''"""
+
+PARSE_PLAYER_IDS = """
+SELECT request_id,
+       CASE WHEN len(string_split(player_id, '#')) = 2 THEN string_split(player_id, '#')[1] END AS name,
+       CASE WHEN len(string_split(player_id, '#')) = 2 THEN string_split(player_id, '#')[2] END AS tag,
+       coalesce(len(string_split(player_id, '#')) = 2, false) AS valid
+FROM recommendation_requests"""
+
+RESOLVED = """
+parsed AS (
+  SELECT request_id, player_id,
+         CASE WHEN len(string_split(player_id, '#')) = 2 THEN string_split(player_id, '#')[1] END AS name,
+         CASE WHEN len(string_split(player_id, '#')) = 2 THEN string_split(player_id, '#')[2] END AS tag,
+         coalesce(len(string_split(player_id, '#')) = 2, false) AS valid
+  FROM recommendation_requests
+), best AS (
+  SELECT game_name, tag_line, arg_min(puuid, struct_pack(o := -epoch_us(updated_at), p := puuid)) AS puuid
+  FROM account_ids GROUP BY game_name, tag_line
+), resolved AS (
+  SELECT r.request_id, r.player_id, r.name, r.tag,
+         CASE WHEN NOT r.valid THEN 'invalid_id' WHEN b.puuid IS NULL THEN 'unknown_account' ELSE 'ok' END AS status,
+         b.puuid
+  FROM parsed r LEFT JOIN best b ON b.game_name = r.name AND b.tag_line = r.tag
+)"""
+
+RESOLVE_ACCOUNTS = f"WITH {RESOLVED} SELECT request_id, name, tag, status, puuid FROM resolved"
+
+REQUEST_STATUS_SUMMARY = f"""WITH {RESOLVED}, {HISTORY}, {PROFILES},
+statuses AS (
+  SELECT r.player_id,
+         CASE WHEN r.status <> 'ok' THEN r.status
+              WHEN r.puuid NOT IN (SELECT puuid FROM history) THEN 'no_history'
+              WHEN r.puuid NOT IN (SELECT puuid FROM profiles) THEN 'no_profile'
+              ELSE 'ok' END AS status
+  FROM resolved r
+)
+SELECT status, count(*)::BIGINT AS requests, count(DISTINCT player_id)::BIGINT AS distinct_ids
+FROM statuses GROUP BY status"""
+
+PROFILE_CARDS = f"""WITH {HISTORY}, {FAVORITES}, {PROFILES},
+rounded AS (
+  SELECT puuid, printf('%.2f', attack)::DOUBLE AS attack, printf('%.2f', defense)::DOUBLE AS defense,
+         printf('%.2f', magic)::DOUBLE AS magic, printf('%.2f', difficulty)::DOUBLE AS difficulty
+  FROM profiles
+), roles AS (
+  SELECT puuid, array_to_string(list(coalesce(role, '') ORDER BY position), ', ') AS roles_text
+  FROM favorites GROUP BY puuid
+)
+SELECT r.puuid,
+       CASE WHEN attack IS NULL THEN '—' WHEN attack < 4 THEN 'Baixo' WHEN attack < 7 THEN 'Médio' ELSE 'Alto' END AS attack_band,
+       CASE WHEN defense IS NULL THEN '—' WHEN defense < 4 THEN 'Baixo' WHEN defense < 7 THEN 'Médio' ELSE 'Alto' END AS defense_band,
+       CASE WHEN magic IS NULL THEN '—' WHEN magic < 4 THEN 'Baixo' WHEN magic < 7 THEN 'Médio' ELSE 'Alto' END AS magic_band,
+       CASE WHEN difficulty IS NULL THEN '—' WHEN difficulty < 4 THEN 'Baixo' WHEN difficulty < 7 THEN 'Médio' ELSE 'Alto' END AS difficulty_band,
+       coalesce(least(100.0, greatest(0.0, attack * 10.0)), 0.0)::DOUBLE AS attack_pct,
+       coalesce(least(100.0, greatest(0.0, defense * 10.0)), 0.0)::DOUBLE AS defense_pct,
+       coalesce(least(100.0, greatest(0.0, magic * 10.0)), 0.0)::DOUBLE AS magic_pct,
+       coalesce(least(100.0, greatest(0.0, difficulty * 10.0)), 0.0)::DOUBLE AS difficulty_pct,
+       CASE WHEN attack >= defense AND attack >= magic THEN 'attack'
+            WHEN defense >= magic THEN 'defense' ELSE 'magic' END AS dominant,
+       coalesce(o.roles_text, '') AS roles_text
+FROM rounded r LEFT JOIN roles o ON o.puuid = r.puuid"""
