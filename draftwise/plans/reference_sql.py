@@ -551,3 +551,52 @@ SELECT r.puuid,
             WHEN defense >= magic THEN 'defense' ELSE 'magic' END AS dominant,
        coalesce(o.roles_text, '') AS roles_text
 FROM rounded r LEFT JOIN roles o ON o.puuid = r.puuid"""
+
+
+# The exports read back exactly what they wrote, so their statements are those
+# of the tables they export (with CSV's empty text read back as NULL).
+EXPORT_HISTORY_CSV = f"""WITH {HISTORY}
+SELECT puuid, match_id, match_ts, NULLIF(player_name, '') AS player_name, NULLIF(champion, '') AS champion,
+       role, win, kills, deaths, assists, kda, damage_dealt, damage_taken, gold, vision
+FROM history"""
+
+EXPORT_CATALOG_CSV = f"""{_CATALOG}
+SELECT NULLIF(champion, '') AS champion, NULLIF(lane, '') AS lane, NULLIF(tags, '') AS tags,
+       difficulty, attack, defense, magic
+FROM catalog"""
+
+READ_CATALOG_FEED = """
+SELECT version, version_pos, entry_pos, entry_key, id, name, tags,
+       info.attack AS attack, info.defense AS defense, info.magic AS magic, info.difficulty AS difficulty
+FROM champion_feed"""
+
+
+def _assets(base: str, version: str = "26.10.1") -> str:
+    return f"""
+assets AS (
+  SELECT id, name, '{base}/img/champion/splash/' || id || '_0.jpg' AS splash,
+         '{base}/{version}/img/champion/' || id || '.png' AS icon, entry_pos
+  FROM champion_feed WHERE version = '{version}'
+)"""
+
+
+def build_assets(base: str) -> str:
+    return f"WITH {_assets(base)} SELECT id, name, splash, icon FROM assets"
+
+
+def asset_index(base: str) -> str:
+    return f"""WITH {_assets(base)}, keyed AS (
+  SELECT id AS lookup_key, entry_pos, id, name, splash, icon FROM assets
+  UNION ALL
+  SELECT name, entry_pos, id, name, splash, icon FROM assets WHERE coalesce(name, '') <> ''
+)
+SELECT lookup_key, arg_max(id, entry_pos) AS id, arg_max(name, entry_pos) AS name,
+       arg_max(splash, entry_pos) AS splash, arg_max(icon, entry_pos) AS icon
+FROM keyed GROUP BY lookup_key"""
+
+
+def export_assets_json(base: str) -> str:
+    return f"""WITH {_assets(base)}
+SELECT id AS key, id, name, splash, icon,
+       CAST(row_number() OVER (ORDER BY entry_pos) - 1 AS INTEGER) AS pos
+FROM assets"""

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from draftwise import schemas
 
+# ISO-8601 with microseconds and offset, so CSV round trips keep full precision.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def write_meta(meta: DataFrame, path: str) -> None:
     """Overwrite the meta table. It is small, so it is written as a single file."""
@@ -46,7 +49,9 @@ def write_semicolon_csv(df: DataFrame, path: str) -> None:
     """Overwrite a UTF-8 ``;`` CSV folder with a header line and no index column.
 
     Fields holding ``;``, quotes or line breaks are quoted; quotes inside are
-    escaped by doubling, as CSV readers expect.
+    escaped by doubling, as CSV readers expect. Leading and trailing spaces are
+    kept (Spark trims them by default when writing) and timestamps keep their
+    microseconds.
     """
     (
         df.write.mode("overwrite")
@@ -55,6 +60,9 @@ def write_semicolon_csv(df: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .option("escape", '"')
         .option("lineSep", "\n")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
 
@@ -68,6 +76,9 @@ def read_semicolon_csv(spark: SparkSession, path: str, schema: StructType) -> Da
         .option("encoding", "UTF-8")
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("mode", "FAILFAST")
         .csv(path)
     )
