@@ -94,7 +94,11 @@ def classify_history(index: DataFrame, records: DataFrame, n: int = 50) -> DataF
     'no_match', 'null_field' (rejects) or 'player_missing' (skipped silently).
     Rejected matches are not replaced by older ones.
     """
-    recent = recent_match_index(index, n)
+    return classify_listing(recent_match_index(index, n), records)
+
+
+def classify_listing(recent: DataFrame, records: DataFrame) -> DataFrame:
+    """Outcome of each selected (puuid, match_id) pair of a capped listing."""
     attached = attach_entries(recent, records, schemas.HISTORY_FIELDS)
     outcome = (
         F.when(F.col("found") == "match_missing", F.lit("no_match"))
@@ -137,3 +141,41 @@ def build_history(index: DataFrame, records: DataFrame, n: int = 50) -> tuple[Da
     """History rows and rejects of every listed player."""
     classified = classify_history(index, records, n)
     return history_rows(classified), history_rejects(classified)
+
+
+def merge_listing(stored_listing: DataFrame, new_index: DataFrame, n: int = 50) -> tuple[DataFrame, DataFrame]:
+    """New capped listing of the players that ``new_index`` touches, and those players.
+
+    The newest ``n`` of a union only ever need the newest ``n`` of each part, so
+    the stored capped listing stands in for everything listed before.
+    """
+    touched = new_index.select("puuid").distinct()
+    before = stored_listing.join(touched, "puuid", "left_semi").select("puuid", "match_id", "match_ts")
+    union = before.unionByName(new_index.select("puuid", "match_id", "match_ts"))
+    return recent_match_index(union, n), touched
+
+
+def merge_history(
+    stored_history: DataFrame,
+    stored_listing: DataFrame,
+    stored_rejects: DataFrame,
+    new_index: DataFrame,
+    records: DataFrame,
+    n: int = 50,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge newly listed matches into stored histories without rebuilding untouched players.
+
+    Returns the merged history, the rejects log with the new rejects appended,
+    and the merged capped listing. Touched players get their rows rebuilt from
+    the merged listing, so a stored pair is updated rather than duplicated and
+    pairs pushed out of the newest ``n`` disappear.
+    """
+    listing, touched = merge_listing(stored_listing, new_index, n)
+    classified = classify_listing(listing, records)
+    history = stored_history.join(touched, "puuid", "left_anti").unionByName(history_rows(classified))
+    fresh = history_rejects(classified).join(stored_rejects, ["puuid", "match_id", "reason"], "left_anti")
+    rejects = stored_rejects.unionByName(fresh)
+    merged_listing = stored_listing.join(touched, "puuid", "left_anti").unionByName(
+        listing.select(*stored_listing.columns)
+    )
+    return history, rejects, merged_listing
