@@ -600,3 +600,36 @@ def export_assets_json(base: str) -> str:
 SELECT id AS key, id, name, splash, icon,
        CAST(row_number() OVER (ORDER BY entry_pos) - 1 AS INTEGER) AS pos
 FROM assets"""
+
+
+STREAM_DAILY_VOLUME = """
+WITH newest AS (
+  SELECT match_id, match_ts, coalesce(len(info.participants), 0) AS n,
+         row_number() OVER (PARTITION BY match_id
+                            ORDER BY ingested_at DESC, coalesce(len(info.participants), 0) DESC) AS rn
+  FROM match_records
+)
+SELECT CAST(match_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS matches, sum(n)::BIGINT AS entries
+FROM newest WHERE rn = 1 GROUP BY 1"""
+
+STREAM_RECENT_HISTORY = f"""WITH {NEWEST_DELIVERIES},
+firsts AS (
+  SELECT * FROM newest_entries WHERE p.puuid IS NOT NULL AND first_pos = slot + 1
+), capped AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY p.puuid ORDER BY match_ts DESC, match_id DESC) AS r FROM firsts
+  ) WHERE r <= 50
+)
+SELECT p.puuid AS puuid, match_id, match_ts,
+       p.riotIdGameName AS player_name, p.championName AS champion,
+       NULLIF(p.teamPosition, '') AS role,
+       CAST(CASE WHEN p.win THEN 1 ELSE 0 END AS INTEGER) AS win,
+       p.kills AS kills, p.deaths AS deaths, p.assists AS assists,
+       printf('%.2f', (p.kills + p.assists) / greatest(p.deaths, 1))::DOUBLE AS kda,
+       p.totalDamageDealtToChampions AS damage_dealt, p.totalDamageTaken AS damage_taken,
+       p.goldEarned AS gold, p.visionScore AS vision
+FROM capped
+WHERE p.riotIdGameName IS NOT NULL AND p.championName IS NOT NULL AND p.teamPosition IS NOT NULL
+  AND p.win IS NOT NULL AND p.kills IS NOT NULL AND p.deaths IS NOT NULL AND p.assists IS NOT NULL
+  AND p.totalDamageDealtToChampions IS NOT NULL AND p.totalDamageTaken IS NOT NULL
+  AND p.goldEarned IS NOT NULL AND p.visionScore IS NOT NULL"""
