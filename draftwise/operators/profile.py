@@ -102,3 +102,22 @@ def format_profile(profiles: DataFrame, by: str = "puuid") -> DataFrame:
         *[python_round(f, 2).alias(f) for f in FEATURES],
         *[python_round(dst, 1).alias(dst) for _, dst in PROFILE_STATS],
     )
+
+
+def history_catalog_misses(history: DataFrame, champions: DataFrame) -> DataFrame:
+    """History champions with no exact champion-table row, and the rows folding would match."""
+    played = history.groupBy("champion").agg(
+        F.count(F.lit(1)).alias("games"), F.countDistinct("puuid").alias("players")
+    )
+    exact = champions.select("champion").distinct()
+    misses = played.join(exact, "champion", "left_anti")
+    folded = champions.groupBy(normalize_key("champion").alias("_key")).agg(
+        F.sort_array(F.collect_set("champion")).alias("repaired_by")
+    )
+    joined = misses.withColumn("_key", normalize_key("champion")).join(folded, "_key", "left")
+    return joined.select(
+        "champion",
+        "games",
+        "players",
+        F.coalesce(F.col("repaired_by"), F.array().cast("array<string>")).alias("repaired_by"),
+    )

@@ -138,3 +138,8 @@ def recommend_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations(spark, data_dir, key_mode="normalized").select(*_REC_COLUMNS)
+
+
+def history_catalog_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History champions that miss the champion table by exact name, with folding repairs."""
+    return prof.history_catalog_misses(history_frame(spark, data_dir), Inputs(spark, data_dir).champions(hint=False))

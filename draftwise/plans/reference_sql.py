@@ -633,3 +633,111 @@ WHERE p.riotIdGameName IS NOT NULL AND p.championName IS NOT NULL AND p.teamPosi
   AND p.win IS NOT NULL AND p.kills IS NOT NULL AND p.deaths IS NOT NULL AND p.assists IS NOT NULL
   AND p.totalDamageDealtToChampions IS NOT NULL AND p.totalDamageTaken IS NOT NULL
   AND p.goldEarned IS NOT NULL AND p.visionScore IS NOT NULL"""
+
+
+HISTORY_CATALOG_MISSES = f"""WITH {HISTORY},
+played AS (
+  SELECT champion, count(*)::BIGINT AS games, count(DISTINCT puuid)::BIGINT AS players
+  FROM history GROUP BY champion
+)
+SELECT p.champion, p.games, p.players,
+       coalesce((SELECT list_sort(list(DISTINCT c.champion)) FROM champion_attrs c
+                 WHERE regexp_replace(lower(c.champion), '[^a-z0-9]', '', 'g')
+                     = regexp_replace(lower(p.champion), '[^a-z0-9]', '', 'g')), []::VARCHAR[]) AS repaired_by
+FROM played p
+WHERE p.champion NOT IN (SELECT champion FROM champion_attrs)"""
+
+
+def _ranked_with_display(base: str) -> str:
+    return f"""WITH {ENTRIES}, {HISTORY}, {FAVORITES}, {META}, {CANDIDATES}, {_scored(_EXACT, _EXACT)},
+{_assets(base)}, asset_keys AS (
+  SELECT lookup_key, arg_max(icon, entry_pos) AS icon, arg_max(splash, entry_pos) AS splash FROM (
+    SELECT id AS lookup_key, entry_pos, icon, splash FROM assets
+    UNION ALL
+    SELECT name, entry_pos, icon, splash FROM assets WHERE coalesce(name, '') <> ''
+  ) GROUP BY lookup_key
+), ranked AS (
+  SELECT * FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY puuid ORDER BY score DESC, champion ASC, role ASC) AS INTEGER) AS rank
+    FROM final
+  ) WHERE rank <= 3
+), shown AS (
+  SELECT r.puuid, r.rank, r.champion, r.role,
+         printf('%.3f', r.win_rate)::DOUBLE AS win_rate, r.games,
+         printf('%.4f', r.score)::DOUBLE AS score, r.tags, r.champ_difficulty AS difficulty,
+         k.icon, k.splash
+  FROM ranked r LEFT JOIN asset_keys k ON k.lookup_key = r.champion
+)"""
+
+
+def format_recommendations(base: str) -> str:
+    return f"{_ranked_with_display(base)} SELECT * FROM shown"
+
+
+def recommendation_tag_lists(base: str) -> str:
+    return f"""{_ranked_with_display(base)}
+SELECT puuid, rank,
+       list_filter(list_transform(string_split(coalesce(tags, ''), ','),
+                                  lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')),
+                   lambda x: x <> '') AS tag_list
+FROM shown"""
+
+
+def player_report(base: str) -> str:
+    return f"""{_ranked_with_display(base)}, {RESOLVED}, {PROFILES},
+status AS (
+  SELECT r.*, CASE WHEN r.status <> 'ok' THEN r.status
+                   WHEN r.puuid NOT IN (SELECT puuid FROM history) THEN 'no_history'
+                   WHEN r.puuid NOT IN (SELECT puuid FROM profiles) THEN 'no_profile'
+                   ELSE 'ok' END AS final_status
+  FROM resolved r
+), roles AS (
+  SELECT puuid, list(role ORDER BY position) AS roles FROM favorites GROUP BY puuid
+), recs AS (
+  SELECT puuid, list(struct_pack(rank := rank, champion := champion, role := role, win_rate := win_rate,
+                                 games := games, score := score, tags := tags, difficulty := difficulty,
+                                 icon := icon, splash := splash) ORDER BY rank) AS recs
+  FROM shown GROUP BY puuid
+)
+SELECT s.request_id, s.name, s.tag, s.final_status AS status,
+       CASE WHEN s.final_status = 'ok' THEN coalesce(o.roles, []) ELSE []::VARCHAR[] END AS favorite_roles,
+       CASE WHEN s.final_status IN ('ok', 'no_profile') THEN struct_pack(
+         attack := printf('%.2f', p.attack)::DOUBLE, defense := printf('%.2f', p.defense)::DOUBLE,
+         magic := printf('%.2f', p.magic)::DOUBLE, difficulty := printf('%.2f', p.difficulty)::DOUBLE,
+         avg_kills := printf('%.1f', t.avg_kills)::DOUBLE, avg_assists := printf('%.1f', t.avg_assists)::DOUBLE,
+         avg_vision := printf('%.1f', t.avg_vision)::DOUBLE) END AS profile,
+       CASE WHEN s.final_status = 'ok' THEN coalesce(c.recs, []) ELSE [] END AS recommendations
+FROM status s
+LEFT JOIN roles o ON o.puuid = s.puuid
+LEFT JOIN profiles p ON p.puuid = s.puuid
+LEFT JOIN stats t ON t.puuid = s.puuid
+LEFT JOIN recs c ON c.puuid = s.puuid"""
+
+
+CHAMPION_NEIGHBORS = """
+WITH items AS (
+  SELECT *, row_number() OVER () AS item FROM champion_attrs
+), pairs AS (
+  SELECT a.item, a.champion, b.champion AS neighbor,
+         sqrt((a.attack - b.attack) * (a.attack - b.attack) + (a.defense - b.defense) * (a.defense - b.defense)
+              + (a.magic - b.magic) * (a.magic - b.magic)
+              + (a.difficulty - b.difficulty) * (a.difficulty - b.difficulty)) AS dist,
+         b.attack, b.defense, b.magic, b.difficulty
+  FROM items a JOIN items b ON a.item <> b.item
+)
+SELECT champion, CAST(rank AS INTEGER) AS rank, neighbor, dist, 1.0 / (1.0 + dist) AS similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY item ORDER BY dist, neighbor, attack, defense, magic, difficulty) AS rank
+  FROM pairs
+) WHERE rank <= 5"""
+
+SIMILAR_PLAYERS = f"""WITH {HISTORY}, {PROFILES},
+profile_pairs AS (
+  SELECT a.puuid, b.puuid AS other,
+         sqrt((a.attack - b.attack) * (a.attack - b.attack) + (a.defense - b.defense) * (a.defense - b.defense)
+              + (a.magic - b.magic) * (a.magic - b.magic)
+              + (a.difficulty - b.difficulty) * (a.difficulty - b.difficulty)) AS dist
+  FROM profiles a JOIN profiles b ON a.puuid <> b.puuid
+)
+SELECT puuid, CAST(rank AS INTEGER) AS rank, other, dist FROM (
+  SELECT *, row_number() OVER (PARTITION BY puuid ORDER BY dist, other) AS rank FROM profile_pairs
+) WHERE rank <= 5"""
