@@ -10,7 +10,7 @@ from draftwise.operators.meta import meta_rows, stat_rows
 from draftwise.operators.participants import participant_entries
 
 
-def approx_players_per_champion_role(records: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_players_per_champion_role(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct players per (champion, role) by HyperLogLog++ with relative SD ``rsd``.
 
     Sketches merge map-side, so the shuffle carries one sketch per group and
