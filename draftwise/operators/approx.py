@@ -24,11 +24,13 @@ def approx_players_per_champion_role(records: DataFrame, rsd: float = 0.01) -> D
     )
 
 
-def approx_stat_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_stat_quantiles(records: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Median and 90th percentile of KDA, damage and gold per (champion, role).
 
     ``percentile_approx`` keeps a mergeable quantile summary whose rank error is
     at most ``1/accuracy`` of the group size and answers with values of the group.
+    The default (0.1%) leaves a tenfold margin on a 1% rank-error target while
+    keeping each merged summary, and so a hot group's reducer, small.
     """
     rows = stat_rows(records)
     qs = F.array(F.lit(0.5), F.lit(0.9))

@@ -17,8 +17,15 @@ PROFILE_STATS = (("kills", "avg_kills"), ("assists", "avg_assists"), ("vision",
 
 
 def by_player(history: DataFrame, by: str = "puuid") -> DataFrame:
-    """History hash-partitioned on the player key, shared by all summaries."""
-    return history.repartition(by)
+    """History hash-partitioned on the player key, shared by all summaries.
+
+    The partition count is fixed to ``spark.sql.shuffle.partitions`` rather than
+    left to adaptive coalescing: the per-player work downstream (about two
+    hundred scored candidates per player) is far larger than these input bytes
+    suggest, so coalescing by input size would starve it of parallelism.
+    """
+    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return history.repartition(partitions, by)
 
 
 def played_champions(history: DataFrame, by: str = "puuid") -> DataFrame:
@@ -78,8 +85,18 @@ def attribute_sums(champions: DataFrame, key_mode: str = "exact") -> DataFrame:
     return lookup.groupBy("_key").agg(*aggs)
 
 
-def player_profiles(history: DataFrame, champions: DataFrame, key_mode: str = "exact", by: str = "puuid") -> DataFrame:
-    """Play-style profile per player: attribute means over matched games, stat means over all."""
+def player_profiles(
+    history: DataFrame,
+    champions: DataFrame,
+    key_mode: str = "exact",
+    by: str = "puuid",
+    with_played: bool = False,
+) -> DataFrame:
+    """Play-style profile per player: attribute means over matched games, stat means over all.
+
+    With ``with_played`` the same aggregation also returns ``_played``, the set
+    of champions in the history (bounded by the history length).
+    """
     sums = attribute_sums(champions, key_mode)
     keyed = history.withColumn("_key", champion_key(F.col("champion"), key_mode))
     joined = keyed.join(sums, "_key", "left")
@@ -92,6 +109,8 @@ def player_profiles(history: DataFrame, champions: DataFrame, key_mode: str = "e
         F.count(F.lit(1)).alias("games"),
         F.count("_rows").alias("matched_games"),
     ]
+    if with_played:
+        aggs.append(F.collect_set("champion").alias("_played"))
     return joined.groupBy(by).agg(*aggs)
 
 
@@ -121,3 +140,52 @@ def history_catalog_misses(history: DataFrame, champions: DataFrame) -> DataFram
         "players",
         F.coalesce(F.col("repaired_by"), F.array().cast("array<string>")).alias("repaired_by"),
     )
+
+
+def player_summary(
+    history: DataFrame,
+    champions: DataFrame | None = None,
+    key_mode: str = "exact",
+    by: str = "puuid",
+    n_roles: int = 2,
+) -> DataFrame:
+    """Everything the recommender needs per player, in one aggregation over the history.
+
+    Columns: the profile (when ``champions`` is given), ``games``, ``_played``
+    (champion set) and ``favorites``, an array of ``struct(position, role,
+    games)`` ordered as ``favorite_roles`` orders them (games desc, role asc,
+    NULL last). The per-player role list is bounded by the history length, so
+    ranking it with array functions replaces a second aggregation and a window.
+    """
+    if champions is not None:
+        sums = attribute_sums(champions, key_mode)
+        rows = history.withColumn("_key", champion_key(F.col("champion"), key_mode)).join(sums, "_key", "left")
+    else:
+        rows = history
+    aggs = [F.count(F.lit(1)).alias("games"), F.collect_set("champion").alias("_played")]
+    aggs.append(F.collect_list(F.struct(F.col("role").alias("role"))).alias("_roles"))
+    if champions is not None:
+        for f in FEATURES:
+            total, count = F.sum(f"_s_{f}"), F.sum(f"_c_{f}")
+            aggs.append(F.when(count > 0, total / count).alias(f))
+        aggs += [F.avg(src).alias(dst) for src, dst in PROFILE_STATS]
+        aggs.append(F.count("_rows").alias("matched_games"))
+    summary = rows.groupBy(by).agg(*aggs)
+    roles = F.col("_roles")
+    distinct = F.array_distinct(F.transform(roles, lambda x: x["role"]))
+    counted = F.transform(
+        distinct,
+        lambda r: F.struct(
+            (-F.size(F.filter(roles, lambda x: x["role"].eqNullSafe(r)))).alias("neg_games"),
+            r.isNull().alias("is_null"),
+            r.alias("role"),
+        ),
+    )
+    ranked = F.slice(F.sort_array(counted), 1, n_roles)
+    favorites = F.transform(
+        ranked,
+        lambda x, i: F.struct(
+            (i + 1).cast("int").alias("position"), x["role"].alias("role"), (-x["neg_games"]).cast("long").alias("games")
+        ),
+    )
+    return summary.withColumn("favorites", favorites).drop("_roles")

@@ -30,11 +30,9 @@ from draftwise.functions import (
     split_tags,
 )
 from draftwise.operators.profile import (
-    by_player,
     champion_key,
     champion_lookup,
-    favorite_roles,
-    player_profiles,
+    player_summary,
 )
 
 
@@ -62,16 +60,25 @@ def role_candidates(
     length per player, so it is kept as an array beside the player row instead of
     an anti join that would re-shuffle on (player, champion).
     """
-    h = by_player(history, by)
-    fav = favorite_roles(h, by, n_roles).where(F.col("role").isNotNull()).select(by, "role")
-    played = h.groupBy(by).agg(F.collect_set("champion").alias("_played"))
-    players = fav.join(played, by)
+    summary = player_summary(history, None, by=by, n_roles=n_roles)
+    players = _player_roles(summary, by)
     cands = join_on_role(players, meta.select("champion", "role", "win_rate", "games"), broadcast_meta)
     return cands.where(~F.array_contains(F.col("_played"), F.col("champion"))).select(
         by, "champion", "role", "win_rate", "games"
     )
 
 
+def _player_roles(summary: DataFrame, by: str, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per (player, non-NULL favourite role), spread over a fixed number of tasks.
+
+    The rows are few but each expands into all meta rows of its role, so they
+    are hash-spread on (player, role) instead of left to size-based coalescing.
+    """
+    partitions = int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = summary.select(by, "_played", *extra, F.explode("favorites").alias("f")).where(F.col("f.role").isNotNull())
+    return rows.select(by, F.col("f.role").alias("role"), "_played", *extra).repartition(partitions, by, "role")
+
+
 def candidate_scores(
     history: DataFrame,
     meta: DataFrame,
@@ -87,19 +94,23 @@ def candidate_scores(
     Candidates match champion rows by ``key_mode`` (unmatched ones drop out, a
     key matched by several rows gives several rows); players without a profile
     drop out. ``tags`` and ``difficulty`` of the matched row are kept for display.
+
+    Everything per player (favourite roles, played set, profile) is joined while
+    there is one row per player and role; only then is each row expanded into
+    its candidates, so the large candidate side is never sorted for a join.
     """
-    h = by_player(history, by)
-    profiles = player_profiles(h, champions, key_mode, by)
-    profiles = profiles.where(
-        F.col("attack").isNotNull()
-        & F.col("defense").isNotNull()
-        & F.col("magic").isNotNull()
-        & F.col("difficulty").isNotNull()
-    ).select(by, *[F.col(f).alias(f"_p_{f}") for f in FEATURES])
-    cands = role_candidates(h, meta, by, n_roles, broadcast_meta)
+    summary = player_summary(history, champions, key_mode, by, n_roles)
+    complete = F.lit(True)
+    for f in FEATURES:
+        complete = complete & F.col(f).isNotNull()
+    profiled = summary.where(complete).select(
+        by, "_played", "favorites", *[F.col(f).alias(f"_p_{f}") for f in FEATURES]
+    )
+    players = _player_roles(profiled, by, [f"_p_{f}" for f in FEATURES])
+    cands = join_on_role(players, meta.select("champion", "role", "win_rate", "games"), broadcast_meta)
+    cands = cands.where(~F.array_contains(F.col("_played"), F.col("champion"))).drop("_played")
     lookup = champion_lookup(champions, key_mode).select("_key", *FEATURES, "tags")
-    matched = cands.withColumn("_key", champion_key(F.col("champion"), key_mode)).join(lookup, "_key")
-    scored = matched.join(profiles, by)
+    scored = cands.withColumn("_key", champion_key(F.col("champion"), key_mode)).join(lookup, "_key")
     dist = distance(list(FEATURES), [f"_p_{f}" for f in FEATURES])
     return (
         scored.withColumn("dist", dist)

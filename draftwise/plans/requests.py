@@ -60,15 +60,20 @@ def request_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One nested report per request: status, favourite roles, profile, recommendations."""
+    """One nested report per request: status, favourite roles, profile, recommendations.
+
+    The requested players' history feeds both the per-player summary and the
+    recommender, so it is checkpointed once to the shared checkpoint folder.
+    """
     inputs = Inputs(spark, data_dir)
     resolved, history = requested_history(spark, data_dir)
-    h = prof.by_player(history)
+    history = history.checkpoint()
     champions = inputs.champions()
-    profiles = prof.player_profiles(h, champions)
-    favorites = prof.favorite_roles(h)
+    summary = prof.player_summary(history, champions)
+    profiles = summary.select("puuid", *FEATURES, *[dst for _, dst in prof.PROFILE_STATS])
+    favorites = summary.select("puuid", F.explode("favorites").alias("f")).select("puuid", "f.position", "f.role")
     meta, small = stored_meta(spark, data_dir)
-    top = rec.recommend(h, meta, champions, broadcast_meta=small)
+    top = rec.recommend(history, meta, champions, broadcast_meta=small)
     formatted = rec.format_recommendations(top, asset_index_frame(spark, data_dir))
     statuses = _statuses(resolved, history, profiles)
     return rep.player_report(statuses, favorites, profiles, formatted)

@@ -12,8 +12,12 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_meta(meta: DataFrame, path: str) -> None:
-    """Overwrite the meta table. It is small, so it is written as a single file."""
-    meta.coalesce(1).write.mode("overwrite").parquet(path)
+    """Overwrite the meta table as a single file.
+
+    ``repartition(1)`` adds one small shuffle of the finished table; ``coalesce(1)``
+    would instead pull the final aggregation itself into a single task.
+    """
+    meta.repartition(1).write.mode("overwrite").parquet(path)
 
 
 def read_meta(spark: SparkSession, path: str) -> DataFrame:

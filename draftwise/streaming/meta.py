@@ -32,7 +32,7 @@ def publish_meta(store: TableStore, min_games: int = 100):
             "champion", "role", (F.col("wins") / F.col("entries")).alias("win_rate"), "games"
         )
         version = f"{batch_id:012d}"
-        store.write("meta", meta.coalesce(1), version)
+        store.write("meta", meta.repartition(1), version)
         store.publish(version, ["meta"], seq=batch_id)
 
     return publish

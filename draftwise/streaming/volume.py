@@ -42,12 +42,20 @@ def delivery_rows(stream: DataFrame) -> DataFrame:
 
 
 def newest_delivery_corrections(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Corrections to the day counts when a match's newest delivery changes."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
+    """Corrections to the day counts when a match's newest delivery changes.
+
+    The deliveries of a match arrive in chunks; only the newest so far is kept,
+    so a match delivered very many times costs one row of memory.
+    """
+    newest = None
+    for chunk in batches:
+        if not len(chunk):
+            continue
+        top = chunk.sort_values(["ingested_us", "entries"]).iloc[-1]
+        if newest is None or (top["ingested_us"], top["entries"]) > (newest["ingested_us"], newest["entries"]):
+            newest = top
+    if newest is None:
         return
-    rows = pd.concat(frames).sort_values(["ingested_us", "entries"])
-    newest = rows.iloc[-1]
     out = []
     if state.exists:
         seen_us, seen_day, seen_entries = state.get
@@ -75,7 +83,7 @@ def publish_volume(store: TableStore):
             .where(F.col("matches") > 0)
         )
         version = f"{batch_id:012d}"
-        store.write("daily_volume", merged.coalesce(1), version)
+        store.write("daily_volume", merged.repartition(1), version)
         store.publish(version, ["daily_volume"], seq=batch_id)
 
     return publish
