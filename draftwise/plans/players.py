@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftwise import schemas
 from draftwise.operators import history as hist
+from draftwise.operators import matchups
 from draftwise.operators import profile as prof
 from draftwise.operators import recommend as rec
 from draftwise.plans.common import Inputs, checked_broadcast, run_folder
@@ -143,3 +144,13 @@ def recommend_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_catalog_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """History champions that miss the champion table by exact name, with folding repairs."""
     return prof.history_catalog_misses(history_frame(spark, data_dir), Inputs(spark, data_dir).champions(hint=False))
+
+
+def counter_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion win rates against their lane opponent, over each match once."""
+    return matchups.counter_picks(Inputs(spark, data_dir).records(matchups.MATCHUP_FIELDS, ()))
+
+
+def player_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's recent form: the last 10 history matches against the 40 before."""
+    return matchups.player_trend(history_frame(spark, data_dir))

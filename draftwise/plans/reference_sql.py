@@ -741,3 +741,37 @@ profile_pairs AS (
 SELECT puuid, CAST(rank AS INTEGER) AS rank, other, dist FROM (
   SELECT *, row_number() OVER (PARTITION BY puuid ORDER BY dist, other) AS rank FROM profile_pairs
 ) WHERE rank <= 5"""
+
+
+COUNTER_PICKS = f"""WITH {NEWEST_DELIVERIES},
+lane_entries AS (
+  SELECT match_id, p.teamPosition AS lane, p.teamId AS team_id, p.championName AS champion, p.win AS win
+  FROM newest_entries
+  WHERE p.teamPosition IN ('TOP', 'JUNGLE', 'MIDDLE', 'BOTTOM', 'UTILITY')
+    AND p.championName IS NOT NULL AND p.teamId IS NOT NULL
+), duels AS (
+  SELECT match_id, lane FROM lane_entries GROUP BY match_id, lane
+  HAVING count(*) = 2 AND count(DISTINCT team_id) = 2
+), sides AS (
+  SELECT a.lane, a.champion, b.champion AS opponent, a.win
+  FROM lane_entries a JOIN lane_entries b
+    ON a.match_id = b.match_id AND a.lane = b.lane AND a.team_id <> b.team_id
+  JOIN duels d ON d.match_id = a.match_id AND d.lane = a.lane
+)
+SELECT lane, champion, opponent, count(*)::BIGINT AS games, count(*) FILTER (WHERE win)::BIGINT AS wins,
+       (count(*) FILTER (WHERE win) / count(*))::DOUBLE AS win_rate
+FROM sides GROUP BY lane, champion, opponent HAVING count(*) >= 10"""
+
+PLAYER_TREND = f"""WITH {HISTORY},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY puuid ORDER BY match_ts DESC, match_id DESC) AS n FROM history
+)
+SELECT puuid,
+       count(*) FILTER (WHERE n <= 10)::BIGINT AS recent_games,
+       avg(win) FILTER (WHERE n <= 10)::DOUBLE AS recent_win_rate,
+       avg(kda) FILTER (WHERE n <= 10)::DOUBLE AS recent_kda,
+       count(*) FILTER (WHERE n > 10)::BIGINT AS earlier_games,
+       avg(win) FILTER (WHERE n > 10)::DOUBLE AS earlier_win_rate,
+       avg(kda) FILTER (WHERE n > 10)::DOUBLE AS earlier_kda,
+       (avg(win) FILTER (WHERE n <= 10) - avg(win) FILTER (WHERE n > 10))::DOUBLE AS win_rate_change
+FROM ranked GROUP BY puuid"""

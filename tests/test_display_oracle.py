@@ -15,6 +15,8 @@ CASES = [
     ("player_report", requests.player_report, sql.player_report(catalog.IMAGE_BASE), ["request_id"]),
     ("champion_neighbors", neighbors.champion_neighbors, sql.CHAMPION_NEIGHBORS, ["champion", "rank"]),
     ("similar_players", neighbors.similar_players, sql.SIMILAR_PLAYERS, ["puuid", "rank"]),
+    ("counter_picks", players.counter_picks, sql.COUNTER_PICKS, ["lane", "champion", "opponent"]),
+    ("player_trend", players.player_trend, sql.PLAYER_TREND, ["puuid"]),
 ]
 
 
