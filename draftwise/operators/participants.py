@@ -233,17 +233,21 @@ def newest_deliveries(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Output: ``match_id, match_ts, ingested_at, participants`` where participants
     is the narrow array of ``fields``. The choice is an aggregate, so copies of a
-    match are combined map-side before the shuffle on ``match_id``.
+    match are combined map-side before the shuffle on ``match_id``. Two
+    different deliveries with the same ``ingested_at`` are ordered by a digest
+    of their content, so a recomputed partition always picks the same one.
     """
+    parts = participant_array(fields)
     payload = F.struct(
         F.col("match_ts").alias("match_ts"),
         F.col("ingested_at").alias("ingested_at"),
-        participant_array(fields).alias("participants"),
+        parts.alias("participants"),
     )
+    order = F.struct(F.col("ingested_at"), F.xxhash64(F.to_json(parts)))
     return (
         usable(records)
         .groupBy("match_id")
-        .agg(F.max_by(payload, F.col("ingested_at")).alias("d"))
+        .agg(F.max_by(payload, order).alias("d"))
         .select("match_id", "d.match_ts", "d.ingested_at", "d.participants")
     )
 
