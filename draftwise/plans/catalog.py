@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from draftwise.operators import catalog as cat
@@ -12,6 +14,8 @@ from draftwise.sources import files
 # Image host the asset links point at; a deployment passes its own.
 IMAGE_BASE = "https://images.example.org/champions"
 
+log = logging.getLogger("draftwise.catalog")
+
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.current_catalog(Inputs(spark, data_dir).feed())
@@ -40,7 +44,8 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     The coverage counts of the written table (champions, champions left in the
     default lane) are the job's report.
     """
-    write_catalog(spark, data_dir, f"{run_folder(spark, 'build_catalog')}/champions")
+    coverage = write_catalog(spark, data_dir, f"{run_folder(spark, 'build_catalog')}/champions").first()
+    log.info("champion table written: %d champions, %d in the default lane", coverage["champions"], coverage["default_lane"])
     return catalog_frame(spark, data_dir)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from draftwise.plans.catalog import assets_frame, catalog_frame
 from draftwise.plans.common import run_folder
 from draftwise.plans.players import history_frame
-from draftwise.plans.requests import player_report
+from draftwise.plans.requests import player_report_frame
 from draftwise.sources import documents, files
 
 # Field names of the served report, as the web front end reads them: player
@@ -83,7 +83,7 @@ def served_report(report: DataFrame) -> DataFrame:
 
 def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serialize every request's report as one JSON line and read the lines back."""
-    served = served_report(player_report(spark, data_dir))
+    served = served_report(player_report_frame(spark, data_dir))
     path = f"{run_folder(spark, 'export_report_json')}/reports_json"
     documents.write_json_lines(served, path)
     return spark.read.schema(served.schema).json(path)

@@ -12,8 +12,9 @@ from draftwise.operators import profile as prof
 from draftwise.operators import recommend as rec
 from draftwise.operators import report as rep
 from draftwise.plans.catalog import asset_index_frame
-from draftwise.plans.common import Inputs
+from draftwise.plans.common import Inputs, run_folder
 from draftwise.plans.players import history_frame, stored_meta
+from draftwise.sources import documents
 
 
 def parse_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,17 @@ def request_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested report per request, each stored as one JSON document (a JSON line).
+
+    Returns the stored reports read back with the report schema.
+    """
+    report = player_report_frame(spark, data_dir)
+    path = f"{run_folder(spark, 'player_report')}/reports"
+    documents.write_json_lines(report, path)
+    return spark.read.schema(report.schema).json(path)
+
+
+def player_report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested report per request: status, favourite roles, profile, recommendations.
 
     The requested players' history feeds both the per-player summary and the
