@@ -4,7 +4,9 @@ from draftwise.functions.keys import normalize_key, parse_player_id
 from draftwise.functions.labels import (
     attribute_band,
     attribute_pct,
+    display_tenths,
     dominant_attribute,
+    player_title,
     roles_text,
 )
 from draftwise.functions.numeric import kda, kda_ratio, python_round, win_flag
@@ -25,6 +27,7 @@ __all__ = [
     "attribute_band",
     "attribute_pct",
     "difficulty_fit",
+    "display_tenths",
     "distance",
     "dominant_attribute",
     "hybrid_score",
@@ -34,6 +37,7 @@ __all__ = [
     "kda_ratio",
     "normalize_key",
     "parse_player_id",
+    "player_title",
     "popularity",
     "python_round",
     "roles_text",

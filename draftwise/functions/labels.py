@@ -60,3 +60,17 @@ def dominant_attribute(cols: Sequence[tuple[str, Column | str]]) -> Column:
 def roles_text(roles: Column | str) -> Column:
     """Favourite roles joined by ``', '``, a NULL role written as ``''``."""
     return F.array_join(_col(roles), ", ", "")
+
+
+def display_tenths(c: Column | str) -> Column:
+    """A value as the page shows it: ``Math.round(v * 10) / 10``; missing gives 0.
+
+    ``Math.round`` rounds halves up (towards positive infinity), unlike Python.
+    """
+    v = _col(c).cast("double")
+    return F.when(_missing(v), F.lit(0.0)).otherwise(F.floor(v * F.lit(10.0) + F.lit(0.5)) / F.lit(10.0))
+
+
+def player_title(name: Column | str, tag: Column | str) -> Column:
+    """The page heading of a report: ``"<name> #<tag>"``."""
+    return F.concat(_col(name), F.lit(" #"), _col(tag))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from draftwise import schemas
 
@@ -50,3 +52,41 @@ def read_lane_lists(spark: SparkSession, path: str) -> DataFrame:
 def read_champions(spark: SparkSession, path: str) -> DataFrame:
     """The curated champion table stored as Parquet."""
     return spark.read.schema(schemas.CHAMPIONS).parquet(path)
+
+
+# Column a malformed JSON line is kept in when match records are parsed from text.
+CORRUPT = "_corrupt_record"
+
+
+def read_match_lines(
+    spark: SparkSession,
+    path: str,
+    fields: list[str] | None = None,
+    info_fields: tuple[str, ...] = ("gameVersion", "queueId", "gameDuration"),
+) -> tuple[DataFrame, DataFrame]:
+    """Parse a JSON Lines match dump (one match per line) with an explicit schema.
+
+    Returns ``(records, unparsable)``: the parsed rows in the match-record layout,
+    and the lines that are not valid JSON for that schema (``line``, ``reason``).
+    Lines are read as text and parsed with ``from_json`` in permissive mode, so a
+    bad line becomes a reject instead of failing the job. A valid JSON error body
+    parses fine and shows up as a record with NULL ``info``.
+    """
+    schema = schemas.match_records_schema(fields, info_fields)
+    with_corrupt = StructType([*schema.fields, StructField(CORRUPT, StringType())])
+    lines = spark.read.text(path).where(F.trim("value") != F.lit(""))
+    parsed = lines.select(
+        F.col("value").alias("line"),
+        F.from_json(
+            "value", with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+        ).alias("m"),
+    )
+    bad = F.col("m").isNull() | F.col(f"m.{CORRUPT}").isNotNull() | F.col("m.match_id").isNull()
+    records = parsed.where(~bad).select(*[F.col(f"m.{f.name}").alias(f.name) for f in schema.fields])
+    unparsable = parsed.where(bad).select("line", F.lit("unparsable").alias("reason"))
+    return records, unparsable
+
+
+def write_match_lines(records: DataFrame, path: str) -> None:
+    """Write match records as JSON Lines (the dump layout), overwriting ``path``."""
+    records.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)

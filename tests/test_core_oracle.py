@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from draftwise.plans import matches, players
@@ -32,3 +34,13 @@ CASES = [
 def test_job_matches_reference_sql(spark, sf001, name, job, statement, key):
     n = assert_same(job(spark, sf001), duck(sf001), statement, key=key)
     assert n > 0
+
+
+ODD_CASES = [c for c in CASES if c[0] in ("build_meta", "build_history", "history_rejects", "player_profiles", "recommend", "recommend_normalized")]
+
+
+@pytest.mark.parametrize("name,job,statement,key", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name, job, statement, key):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    assert_same(job(spark, odd), duck(odd), statement, key=key)

@@ -87,3 +87,13 @@ def test_bands_percentages_and_dominant(spark):
 def test_roles_text(spark):
     got = _one(spark, roles_text("r"), [(["TOP", None],), (["MIDDLE"],), ([],)], "r array<string>")
     assert got == ["TOP, ", "MIDDLE", ""]
+
+
+def test_display_tenths_and_title(spark):
+    from draftwise.functions import display_tenths, player_title
+
+    vals = [0.25, 0.35, -0.25, 6.82, float("nan"), None, 3.96]
+    got = _one(spark, display_tenths("v"), [(v,) for v in vals], "v double")
+    # Math.round sends halves up: 0.25 -> 0.3, -0.25 -> -0.2.
+    assert got == [0.3, 0.4, -0.2, 6.8, 0.0, 0.0, 4.0]
+    assert _one(spark, player_title("n", "t"), [("Ann Lee", "BR1")], "n string, t string") == ["Ann Lee #BR1"]
