@@ -565,12 +565,6 @@ SELECT NULLIF(champion, '') AS champion, NULLIF(lane, '') AS lane, NULLIF(tags,
        difficulty, attack, defense, magic
 FROM catalog"""
 
-READ_CATALOG_FEED = """
-SELECT version, version_pos, entry_pos, entry_key, id, name, tags,
-       info.attack AS attack, info.defense AS defense, info.magic AS magic, info.difficulty AS difficulty
-FROM champion_feed"""
-
-
 def _assets(base: str, version: str = "26.10.1") -> str:
     return f"""
 assets AS (

@@ -141,3 +141,26 @@ def test_report_status_for_bad_requests(spark):
     has_profile = profiles.where(F.col("attack").isNotNull()).select("puuid").withColumn("_profile", F.lit(True))
     statuses = {r["request_id"]: r["status"] for r in rep.player_status(resolved, has_history, has_profile).collect()}
     assert statuses == {1: "ok", 2: "invalid_id", 3: "no_history", 4: "no_profile", 5: "unknown_account"}
+
+
+def test_batch_equals_players_one_at_a_time_and_ignores_partitioning(spark, sf001):
+    from draftwise.plans import players as jobs
+    from draftwise.plans.common import Inputs
+
+    history = jobs.history_frame(spark, sf001).checkpoint()
+    meta, small = jobs.stored_meta(spark, sf001)
+    champs = Inputs(spark, sf001).champions()
+    full = {tuple(r) for r in rec.recommend(history, meta, champs, broadcast_meta=small).collect()}
+    some = [r["puuid"] for r in history.select("puuid").distinct().orderBy("puuid").limit(3).collect()]
+    for puuid in some:
+        alone = rec.recommend(history.where(F.col("puuid") == puuid), meta, champs, broadcast_meta=small)
+        assert {tuple(r) for r in alone.collect()} == {t for t in full if t[0] == puuid}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        other = {tuple(r) for r in rec.recommend(history.repartition(5), meta, champs, broadcast_meta=small).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert other == full
+    played = {(r["puuid"], r["champion"]) for r in history.select("puuid", "champion").collect()}
+    assert not {(t[0], t[2]) for t in full} & played
