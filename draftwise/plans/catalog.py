@@ -18,10 +18,12 @@ log = logging.getLogger("draftwise.catalog")
 
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows of the current catalog version, info fields flattened."""
     return cat.current_catalog(Inputs(spark, data_dir).feed())
 
 
 def assign_lane(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current champion with the lane of the first lane list holding it, or the default lane."""
     inputs = Inputs(spark, data_dir)
     return cat.assign_lane(cat.current_catalog(inputs.feed()), inputs.lanes()).select("champion", "lane")
 
@@ -50,6 +52,7 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champions in the built catalog and how many fell to the default lane."""
     return cat.catalog_coverage(catalog_frame(spark, data_dir))
 
 
@@ -68,19 +71,23 @@ def asset_index_frame(spark: SparkSession, data_dir: str, hint: bool = True) ->
 
 
 def asset_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image assets keyed by champion id and by display name, later entries winning."""
     return asset_index_frame(spark, data_dir, hint=False)
 
 
 def catalog_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champions added, removed or changed between the two newest catalog versions."""
     return cat.catalog_version_diff(Inputs(spark, data_dir).feed())
 
 
 def lane_list_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lane-list names listed twice, names matching no champion, and champions in no list."""
     inputs = Inputs(spark, data_dir)
     return cat.lane_list_issues(inputs.feed(), inputs.lanes())
 
 
 def champion_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion names that collide after case and punctuation folding, across matches and the champion table."""
     inputs = Inputs(spark, data_dir)
     names = participant_entries(inputs.records(["championName"], ()), ["championName"], keep=())
     distinct_names = names.select("champion").distinct()

@@ -27,15 +27,18 @@ def match_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kda_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded KDA of every participant entry, as a history row would show it."""
     records = Inputs(spark, data_dir).records(["puuid", "kills", "deaths", "assists"], ())
     return parts.kda_values(records)
 
 
 def duplicate_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries in which one player id takes more than one slot."""
     return parts.duplicate_participants(Inputs(spark, data_dir).records(["puuid"], ()))
 
 
 def match_outcome_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery: entries, teams with a win, NULL win flags, and whether exactly one team won cleanly."""
     return parts.match_outcome_check(Inputs(spark, data_dir).records(["teamId", "win"], ()))
 
 
@@ -46,10 +49,12 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_field_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality profile: NULL and empty counts of every participant field."""
     return parts.match_field_nulls(Inputs(spark, data_dir).records(None, ()))
 
 
 def role_mismatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per champion, how often individual and team position disagree."""
     records = Inputs(spark, data_dir).records(["championName", "individualPosition", "teamPosition"], ())
     return parts.role_mismatch_rates(records)
 
@@ -70,18 +75,22 @@ def build_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion_role_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate and games per (champion, role) over every entry, no threshold."""
     return meta_ops.champion_role_stats(meta_ops.meta_rows(_meta_records(spark, data_dir)))
 
 
 def meta_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meta table per patch (first two parts of the game version)."""
     return meta_ops.meta_by_patch(_meta_records(spark, data_dir, game_version=True))
 
 
 def meta_distinct_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meta table over each match once, from its newest usable delivery."""
     return meta_ops.meta_distinct_matches(_meta_records(spark, data_dir))
 
 
 def champion_role_kda(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries and mean kills, deaths and assists per (champion, role)."""
     records = Inputs(spark, data_dir).records(
         ["championName", "individualPosition", "kills", "deaths", "assists"], ()
     )
@@ -89,4 +98,5 @@ def champion_role_kda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pick_share_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each champion's share of its role's entries, and its rank in the role."""
     return meta_ops.pick_share_by_role(_meta_records(spark, data_dir))

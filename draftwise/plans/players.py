@@ -40,10 +40,12 @@ def build_history_tables(spark: SparkSession, data_dir: str, out: str, n: int =
 
 
 def recent_match_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked player's 50 most recent distinct listed matches."""
     return hist.recent_match_index(Inputs(spark, data_dir).index())
 
 
 def attach_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed (player, match) pair with the player's entry of the newest usable delivery, or the kind of miss."""
     inputs = Inputs(spark, data_dir)
     records = inputs.records(["puuid", "championName", "teamPosition", "win"], ())
     return hist.attach_matches(inputs.index(), records)
@@ -56,32 +58,39 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed matches the history build rejects: no usable delivery, or a NULL in a needed field."""
     inputs = Inputs(spark, data_dir)
     classified = hist.classify_history(inputs.index(), _records_for_history(inputs))
     return hist.history_rejects(classified)
 
 
 def played_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct champions of each player's history, with games."""
     return prof.played_champions(history_frame(spark, data_dir))
 
 
 def role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History games per (player, role), the blank role as its own group."""
     return prof.role_counts(history_frame(spark, data_dir))
 
 
 def favorite_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's two most played roles, in order."""
     return prof.favorite_roles(history_frame(spark, data_dir))
 
 
 def enrich_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every history game with the attributes of the champion rows of the same name."""
     return prof.enrich_history(history_frame(spark, data_dir), Inputs(spark, data_dir).champions())
 
 
 def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's play-style profile over the history (unrounded)."""
     return prof.player_profiles(history_frame(spark, data_dir), Inputs(spark, data_dir).champions())
 
 
 def format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles rounded for display, as Python rounds."""
     return prof.format_profile(player_profiles(spark, data_dir))
 
 
@@ -92,11 +101,13 @@ def stored_meta(spark: SparkSession, data_dir: str, min_games: int = 100) -> tup
 
 
 def role_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player, the meta rows in the favourite roles whose champion was never played."""
     meta, small = stored_meta(spark, data_dir)
     return rec.role_candidates(history_frame(spark, data_dir), meta, broadcast_meta=small)
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate scored with similarity, popularity, difficulty fit and the hybrid score."""
     meta, small = stored_meta(spark, data_dir)
     scored = rec.candidate_scores(
         history_frame(spark, data_dir), meta, Inputs(spark, data_dir).champions(), broadcast_meta=small
@@ -134,10 +145,12 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three recommendations per player, each champion at most once (its best role)."""
     return recommendations(spark, data_dir, distinct=True).select(*_REC_COLUMNS)
 
 
 def recommend_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations matching champion names after case and punctuation folding."""
     return recommendations(spark, data_dir, key_mode="normalized").select(*_REC_COLUMNS)
 
 

@@ -18,10 +18,12 @@ from draftwise.sources import documents
 
 
 def parse_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's typed id split into name and tag, malformed ids flagged."""
     return rep.parse_player_ids(Inputs(spark, data_dir).requests())
 
 
 def resolve_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request resolved to an account id, with a status for malformed and unknown ids."""
     inputs = Inputs(spark, data_dir)
     return rep.resolve_accounts(inputs.requests(), inputs.accounts()).select(
         "request_id", "name", "tag", "status", "puuid"
@@ -57,6 +59,7 @@ def request_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and distinct typed ids per outcome status."""
     return rep.request_status_summary(request_statuses(spark, data_dir))
 
 
@@ -100,6 +103,7 @@ def format_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommendation's tag text as a clean list."""
     return rec.recommendation_tag_lists(format_recommendations(spark, data_dir))
 
 
