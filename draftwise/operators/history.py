@@ -7,8 +7,8 @@ match, and in it the player's lowest-slot entry.
 Shuffles: the listing is reduced to distinct (puuid, match_id) pairs and then to
 each player's newest ``n`` (a window with a group limit, applied map-side before
 the shuffle, so a player listing hundreds of thousands of matches sends at most
-``n`` rows per input partition). The records are cut to the listed match ids and
-reduced to one delivery per match by an aggregate; the pairs then join it on
+``n`` rows per input partition). The records are reduced to one delivery per
+match by an aggregate that combines copies map-side; the pairs then join it on
 ``match_id`` alone and find the player's entry inside the delivery's array.
 """
 
@@ -46,9 +46,10 @@ def attach_entries(pairs: DataFrame, records: DataFrame, fields: Sequence[str])
     column per raw field in ``fields`` (flat names), NULL unless found is 'ok'.
     """
     fields = [f for f in fields if f != "puuid"]
-    listed_ids = pairs.select("match_id").distinct()
-    relevant = records.join(listed_ids, "match_id", "left_semi")
-    newest = newest_deliveries(relevant, ["puuid", *fields]).select("match_id", "participants")
+    # Pick each match's newest delivery before joining: the aggregate combines
+    # the copies of a match map-side, so a match delivered very many times never
+    # reaches one task whole, as it would if the join shuffled raw deliveries.
+    newest = newest_deliveries(records, ["puuid", *fields]).select("match_id", "participants")
     joined = pairs.join(newest, "match_id", "left")
     pos = F.array_position(F.col("participants.puuid"), F.col("puuid")).cast("int")
     found = (

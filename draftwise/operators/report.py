@@ -58,9 +58,7 @@ def rounded_profile(profiles: DataFrame, by: str = "puuid") -> DataFrame:
     """The profile struct of a report: attributes to 2 decimals, stats to 1, Python rounding."""
     fields = [python_round(f, 2).alias(f) for f in FEATURES]
     fields += [python_round(dst, 1).alias(dst) for _, dst in PROFILE_STATS]
-    return profiles.select(by, F.struct(*fields).alias("profile"), *[
-        F.col(f).isNotNull().alias(f"_has_{f}") for f in FEATURES
-    ])
+    return profiles.select(by, F.struct(*fields).alias("profile"))
 
 
 def player_status(resolved: DataFrame, has_history: DataFrame, has_profile: DataFrame, by: str = "puuid") -> DataFrame:
@@ -122,7 +120,7 @@ def player_report(
     recs = recommendations.groupBy(by).agg(
         F.sort_array(F.collect_list(F.struct(*rec_fields))).alias("_recs")
     )
-    prof = rounded_profile(profiles, by).select(by, "profile")
+    prof = rounded_profile(profiles, by)
     joined = statuses.join(roles, by, "left").join(recs, by, "left").join(prof, by, "left")
     ok = F.col("status") == F.lit("ok")
     empty_roles = F.array().cast("array<string>")
