@@ -4,14 +4,16 @@
    first ``k + 1`` members (in neighbour order). However many items share a
    vector, that point costs the same, and its other members can never be
    anyone's neighbour: the first ``k + 1`` always come before them.
-2. The distinct points go on a grid of cell width ``w``. Every point is a
-   candidate for queries in its own and the 3**d surrounding cells. Any point
-   within distance ``w`` of a query lies in one of those cells, so a query whose
-   ``(k + 1)``-th best candidate is within ``w`` has its exact answer.
+2. The distinct points go on a grid of cell width ``w``. Each open query looks
+   at the points in its own and the 3**d surrounding cells. Any point within
+   distance ``w`` of a query lies in one of those cells, so a query whose
+   ``(k + 1)``-th best candidate is within ``w`` has its exact answer. Only the
+   open queries are multiplied by 3**d; the points stay one row each.
 3. Queries not yet settled go to the next round with twice the width. Once
    ``w`` spans the whole value range every point is a candidate, so the rounds
-   end. Dense regions settle in early, fine-grid rounds; only sparse ones reach
-   the coarse grid, where few points remain.
+   end. Starting from a fine grid, dense regions settle early while their
+   neighbourhoods hold few points; only sparse regions reach coarse grids, and
+   there few points are near.
 
 Each round's open queries are checkpointed, which keeps the plan short and
 the work recoverable.
@@ -77,14 +79,19 @@ def nearest_neighbors(
     while True:
         final = w >= extent
         cell = F.array(*[F.floor(F.col(c) / F.lit(w)).cast("long") for c in vector])
-        queries = open_queries.withColumn("cell", cell)
-        covered = points.select(
-            F.col("pid").alias("_cand"),
+        # Each open query looks into its own and the surrounding cells; the
+        # points are placed in their one cell, so only open queries multiply.
+        queries = open_queries.select(
+            "pid",
+            *vector,
+            F.explode(F.transform(offsets, lambda o: F.zip_with(o, cell, lambda a, b: a + b))).alias("cell"),
+        )
+        placed = points.select(
             F.col("members").alias("_members"),
             *[F.col(c).alias(f"_c_{c}") for c in vector],
-            F.explode(F.transform(offsets, lambda o: F.zip_with(o, cell, lambda a, b: a + b))).alias("cell"),
+            cell.alias("cell"),
         )
-        pairs = queries.join(covered, "cell").withColumn(
+        pairs = queries.join(placed, "cell").withColumn(
             "dist", _dist([F.col(c) for c in vector], [F.col(f"_c_{c}") for c in vector])
         )
         cands = pairs.select("pid", "dist", F.explode("_members").alias("n"))

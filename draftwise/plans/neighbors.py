@@ -43,5 +43,5 @@ def similar_players(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     complete = F.lit(True)
     for f in FEATURES:
         complete = complete & F.col(f).isNotNull()
-    found = nearest_neighbors(profiles.where(complete), "puuid", FEATURES, k=k, width=0.25, extent=16.0)
+    found = nearest_neighbors(profiles.where(complete), "puuid", FEATURES, k=k, width=1.0 / 16, extent=16.0)
     return found.select("puuid", "rank", F.col("neighbor").alias("other"), "dist")
