@@ -1,22 +1,33 @@
 """Each player's newest matches as history rows, kept from the delivery stream.
 
-Every micro-batch appends the player entries of its deliveries to an entries
-log (one folder per batch id, rewritten if the batch is replayed). A player's
-row for a match is valid only if it comes from the match's newest usable
-delivery, so a late or corrected delivery silently supersedes older rows. Only
-players touched by the batch (in its deliveries, or in older deliveries of the
-same matches) get their history rebuilt; the rest is carried over from the
-previous published version.
-
-The log keeps every entry, not just each player's newest ``n``: when a newer
-delivery drops a player from a match, an older match must be able to move back
-into that player's newest ``n``.
+Two kinds of state keep the work per micro-batch proportional to the batch:
+
+* **Per match** (Spark's state store, keyed by match id): the newest usable
+  delivery seen and the players in it, a match's worth of ids. A newer delivery
+  emits an *upsert* for each of its players and a *remove* for each player it no
+  longer holds.
+* **Per player** (a table in the store): the player's ``n`` newest valid
+  entries, rejected ones included, since they count towards the ``n``.
+
+Each batch appends its changes to an entries log partitioned by player bucket
+and merges them into the per-player table for the touched players only. A
+player's set of matches shrinks only when a newer delivery drops the player;
+if that happens to a player holding a full ``n``, the next match may lie outside
+the table, so that player is rebuilt from the log, reading only the player's
+bucket. Every batch writes a new version of both tables and publishes it, and a
+replayed batch rebuilds from the version before it.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from draftwise import schemas
 from draftwise.functions import kda, win_flag
@@ -26,33 +37,94 @@ from draftwise.plans.store import TableStore
 from draftwise.streaming.source import run_to_end
 
 ENTRY_FIELDS = ["puuid", *schemas.HISTORY_FIELDS]
-
-
-def delivery_entries(batch: DataFrame) -> DataFrame:
+_FLAT = [schemas.RAW_TO_FLAT[raw] for raw in schemas.HISTORY_FIELDS]
+_FLAT_TYPES = {schemas.RAW_TO_FLAT[raw]: t for raw, _, t in schemas.PARTICIPANT_FIELDS}
+
+CHANGE = StructType(
+    [
+        StructField("action", StringType()),
+        StructField("match_id", StringType()),
+        StructField("puuid", StringType()),
+        StructField("match_us", LongType()),
+        StructField("ingested_us", LongType()),
+        *[StructField(c, _FLAT_TYPES[c]) for c in _FLAT],
+    ]
+)
+MATCH_STATE = StructType([StructField("ingested_us", LongType()), StructField("players", StringType())])
+NEWEST = StructType(
+    [
+        StructField("puuid", StringType()),
+        StructField("match_id", StringType()),
+        StructField("match_ts", schemas.HISTORY["match_ts"].dataType),
+        StructField("ingested_us", LongType()),
+        *[StructField(c, _FLAT_TYPES[c]) for c in _FLAT],
+    ]
+)
+_NEWEST_COLS = [f.name for f in NEWEST.fields]
+
+
+def delivery_entries(stream: DataFrame) -> DataFrame:
     """First entry of each player in each usable delivery, plus one marker row per delivery.
 
     The marker (NULL puuid) records the delivery even when no entry has an id, so
     it still counts as the match's newest delivery.
     """
-    deliveries = usable(batch)
+    deliveries = usable(stream)
     entries = participant_entries(deliveries, ENTRY_FIELDS, keep=("match_id", "match_ts", "ingested_at"), first_only=True)
-    markers = deliveries.select("match_id", "match_ts", "ingested_at").distinct()
-    return entries.unionByName(markers, allowMissingColumns=True)
-
+    markers = deliveries.select("match_id", "match_ts", "ingested_at")
+    rows = entries.drop("slot").unionByName(markers, allowMissingColumns=True)
+    return rows.select(
+        "match_id",
+        "puuid",
+        F.unix_micros("match_ts").alias("match_us"),
+        F.unix_micros("ingested_at").alias("ingested_us"),
+        *_FLAT,
+    )
 
-def valid_entries(log: DataFrame) -> DataFrame:
-    """Entries of each match's newest logged delivery, exact copies collapsed."""
-    newest = log.groupBy("match_id").agg(F.max("ingested_at").alias("_newest"))
-    rows = log.where(F.col("puuid").isNotNull()).join(newest, "match_id")
-    rows = rows.where(F.col("ingested_at") == F.col("_newest")).drop("_newest")
-    return rows.dropDuplicates(["match_id", "puuid"])
 
+def match_changes(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Upserts and removes for one match when a newer usable delivery arrives.
 
-def newest_history(entries: DataFrame, n: int = 50) -> DataFrame:
-    """Per player the ``n`` newest matches (rejected ones count), then rows without NULLs."""
+    Only the rows of the newest delivery seen so far are kept while reading the
+    chunks, deduplicated by player, so memory stays a match's worth.
+    """
+    best_us, rows = None, None
+    for chunk in chunks:
+        if not len(chunk):
+            continue
+        top = chunk["ingested_us"].max()
+        if best_us is None or top > best_us:
+            best_us, rows = top, chunk[chunk["ingested_us"] == top]
+        elif top == best_us:
+            rows = pd.concat([rows, chunk[chunk["ingested_us"] == top]])
+        rows = rows.drop_duplicates(subset=["puuid"])
+    if rows is None:
+        return
+    before: set[str] = set()
+    if state.exists:
+        seen_us, players = state.get
+        if best_us <= seen_us:
+            return
+        before = set(json.loads(players))
+    entries = rows[rows["puuid"].notna()]
+    now = set(entries["puuid"])
+    out = entries.assign(action="upsert")
+    gone = sorted(before - now)
+    if gone:
+        removes = pd.DataFrame({"puuid": gone, "match_id": key[0], "action": "remove", "ingested_us": best_us})
+        out = pd.concat([out, removes], ignore_index=True)
+    state.update((int(best_us), json.dumps(sorted(now))))
+    yield out.reindex(columns=[f.name for f in CHANGE.fields])
+
+
+def _newest_n(rows: DataFrame, n: int) -> DataFrame:
     order = Window.partitionBy("puuid").orderBy(F.col("match_ts").desc(), F.col("match_id").desc())
-    capped = entries.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= F.lit(n))
-    complete = capped
+    return rows.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= F.lit(n)).drop("_r")
+
+
+def history_of(newest: DataFrame) -> DataFrame:
+    """History rows from the per-player newest entries: rows with a NULL field are dropped."""
+    complete = newest
     for name in HISTORY_FLAT:
         complete = complete.where(F.col(name).isNotNull())
     return complete.select(
@@ -74,32 +146,59 @@ def newest_history(entries: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
-def publish_history(store: TableStore, log_root: str, n: int = 50):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        delivery_entries(batch).write.mode("overwrite").parquet(f"{log_root}/batch={batch_id}")
-        log = spark.read.parquet(log_root).drop("batch")
-        batch_matches = batch.select("match_id").distinct()
-        touched = (
-            log.join(batch_matches, "match_id", "left_semi")
-            .where(F.col("puuid").isNotNull())
-            .select("puuid")
-            .distinct()
-        )
-        rebuilt = newest_history(valid_entries(log).join(touched, "puuid", "left_semi"), n)
+def publish_history(store: TableStore, log_root: str, n: int = 50, buckets: int = 64):
+    def publish(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        bucket = F.pmod(F.xxhash64("puuid"), F.lit(buckets))
+        tagged = changes.withColumn("bucket", bucket).withColumn("match_ts", F.timestamp_micros("match_us"))
+        tagged.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_root}/batch={batch_id}")
+        logged = spark.read.parquet(f"{log_root}/batch={batch_id}")
+
         before = store.current(before_seq=batch_id)
-        if before is not None:
-            carried = store.read("history", schemas.HISTORY, before).join(touched, "puuid", "left_anti")
-            rebuilt = carried.unionByName(rebuilt)
+        previous = (
+            store.read("newest_entries", NEWEST, before)
+            if before is not None
+            else spark.createDataFrame([], NEWEST)
+        )
+        touched = logged.select("puuid").distinct()
+        held = previous.join(touched, "puuid", "left_semi")
+        keys = logged.select("match_id", "puuid")
+        upserts = logged.where(F.col("action") == "upsert").select(*_NEWEST_COLS)
+        merged = _newest_n(held.join(keys, ["match_id", "puuid"], "left_anti").unionByName(upserts), n)
+
+        # Players who lost a held match while holding a full n: rebuild from the log.
+        lost = logged.where(F.col("action") == "remove").join(held.select("match_id", "puuid"), ["match_id", "puuid"], "left_semi")
+        full = held.groupBy("puuid").agg(F.count(F.lit(1)).alias("_held")).where(F.col("_held") >= F.lit(n))
+        refill = lost.select("puuid").distinct().join(full.select("puuid"), "puuid", "left_semi").checkpoint()
+        if not refill.isEmpty():
+            wanted = refill.withColumn("bucket", bucket)
+            log = spark.read.parquet(log_root).join(F.broadcast(wanted.select("bucket").distinct()), "bucket", "left_semi")
+            log = log.join(refill, "puuid", "left_semi")
+            latest = Window.partitionBy("match_id", "puuid").orderBy(F.col("ingested_us").desc(), F.col("action").desc())
+            valid = (
+                log.withColumn("_l", F.row_number().over(latest))
+                .where((F.col("_l") == 1) & (F.col("action") == "upsert"))
+                .select(*_NEWEST_COLS)
+            )
+            merged = merged.join(refill, "puuid", "left_anti").unionByName(_newest_n(valid, n))
+
+        newest = previous.join(touched, "puuid", "left_anti").unionByName(merged)
         version = f"{batch_id:012d}"
-        store.write("history", rebuilt, version, by="puuid", order=("match_ts",))
-        store.publish(version, ["history"], seq=batch_id)
+        store.write("newest_entries", newest, version, by="puuid")
+        stored = store.read("newest_entries", NEWEST, version)
+        store.write("history", history_of(stored), version, by="puuid", order=("match_ts",))
+        store.publish(version, ["newest_entries", "history"], seq=batch_id)
 
     return publish
 
 
-def stream_recent_history(stream: DataFrame, store: TableStore, log_root: str, checkpoint: str, n: int = 50) -> DataFrame:
+def stream_recent_history(
+    stream: DataFrame, store: TableStore, log_root: str, checkpoint: str, n: int = 50, buckets: int = 64
+) -> DataFrame:
     """Run the stream to its current end and return the published history table."""
-    writer = stream.writeStream.foreachBatch(publish_history(store, log_root, n))
+    changes = delivery_entries(stream).groupBy("match_id").applyInPandasWithState(
+        match_changes, CHANGE, MATCH_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    writer = changes.writeStream.outputMode("append").foreachBatch(publish_history(store, log_root, n, buckets))
     run_to_end(writer, checkpoint)
     return store.read("history", schemas.HISTORY)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.compute as pc
@@ -64,3 +65,36 @@ def _history(spark, source, store, root):
 def test_stream_after_restart_equals_batch(spark, sf001, run, statement, key):
     got = _run_with_restart(spark, sf001, run)
     assert_same(got, duck(sf001), statement, key=key)
+
+
+def _drop_file(spark, rows, source: str, name: str) -> None:
+    """Write made-up deliveries as one Parquet file of the stream folder."""
+    from tests import builders as b
+
+    staging = tempfile.mkdtemp(prefix="staging-") + "/out"
+    b.records(spark, rows).coalesce(1).write.parquet(staging)
+    part = [f for f in os.listdir(staging) if f.startswith("part-")][0]
+    shutil.copyfile(os.path.join(staging, part), os.path.join(source, name))
+
+
+def test_dropped_player_gets_the_next_match_back(spark):
+    from tests import builders as b
+
+    source = tempfile.mkdtemp(prefix="deliveries-made-up-")
+    first = [b.record(f"M{i:02d}", i, [b.entry("p1", "A", win=True), b.entry("p2", "B")]) for i in range(51)]
+    _drop_file(spark, first, source, "part-000.parquet")
+    root = tempfile.mkdtemp(prefix="stream-made-up-")
+    store = TableStore(spark, f"{root}/tables")
+    got = _history(spark, source, store, root)
+    assert {r["match_id"] for r in got.where("puuid = 'p1'").collect()} == {f"M{i:02d}" for i in range(1, 51)}
+    # A corrected delivery of M40 no longer lists p1, and one of M45 flips the result.
+    later = [
+        b.record("M40", 40, [b.entry("p2", "B")], ingested_after=500),
+        b.record("M45", 45, [b.entry("p1", "A", win=False), b.entry("p2", "B")], ingested_after=500),
+    ]
+    _drop_file(spark, later, source, "part-001.parquet")
+    got = _history(spark, source, store, root)
+    p1 = {r["match_id"]: r["win"] for r in got.where("puuid = 'p1'").collect()}
+    assert set(p1) == {f"M{i:02d}" for i in range(0, 51)} - {"M40"}
+    assert p1["M45"] == 0 and p1["M44"] == 1
+    assert got.where("puuid = 'p2'").count() == 50
