@@ -39,13 +39,21 @@ def recent_match_index(index: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
-def attach_entries(pairs: DataFrame, records: DataFrame, fields: Sequence[str]) -> DataFrame:
+def attach_entries(
+    pairs: DataFrame, records: DataFrame, fields: Sequence[str], only_matches: DataFrame | None = None
+) -> DataFrame:
     """Attach to each (puuid, match_id) pair the player's entry of the newest usable delivery.
 
     Adds ``found`` ('ok', 'match_missing', 'player_missing'), ``slot`` and one
     column per raw field in ``fields`` (flat names), NULL unless found is 'ok'.
+    ``only_matches`` (a ``match_id`` column whose size the caller has checked)
+    is broadcast to filter the records before the newest delivery is picked.
     """
     fields = [f for f in fields if f != "puuid"]
+    if only_matches is not None:
+        # A broadcast semi join filters map-side: no shuffle comes before the
+        # aggregate, which still combines each match's copies map-side.
+        records = records.join(F.broadcast(only_matches.select("match_id")), "match_id", "left_semi")
     # Pick each match's newest delivery before joining: the aggregate combines
     # the copies of a match map-side, so a match delivered very many times never
     # reaches one task whole, as it would if the join shuffled raw deliveries.
@@ -98,9 +106,9 @@ def classify_history(index: DataFrame, records: DataFrame, n: int = 50) -> DataF
     return classify_listing(recent_match_index(index, n), records)
 
 
-def classify_listing(recent: DataFrame, records: DataFrame) -> DataFrame:
+def classify_listing(recent: DataFrame, records: DataFrame, only_matches: DataFrame | None = None) -> DataFrame:
     """Outcome of each selected (puuid, match_id) pair of a capped listing."""
-    attached = attach_entries(recent, records, schemas.HISTORY_FIELDS)
+    attached = attach_entries(recent, records, schemas.HISTORY_FIELDS, only_matches)
     outcome = (
         F.when(F.col("found") == "match_missing", F.lit("no_match"))
         .when(F.col("found") == "player_missing", F.lit("player_missing"))

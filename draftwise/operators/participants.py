@@ -243,7 +243,7 @@ def newest_deliveries(records: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.col("ingested_at").alias("ingested_at"),
         parts.alias("participants"),
     )
-    order = F.struct(F.col("ingested_at"), F.xxhash64(F.to_json(parts)))
+    order = F.struct(F.col("ingested_at"), F.xxhash64(parts))
     return (
         usable(records)
         .groupBy("match_id")

@@ -18,11 +18,24 @@ def _records_for_history(inputs: Inputs) -> DataFrame:
     return inputs.records(["puuid", *schemas.HISTORY_FIELDS], ())
 
 
+def classify(inputs: Inputs, index: DataFrame, n: int = 50) -> DataFrame:
+    """Classify each player's newest ``n`` listed matches against the match records.
+
+    When the listing's distinct match ids pass the broadcast size check, they
+    filter the records map-side first, so unlisted matches are never aggregated.
+    They are a superset of the capped listing's ids, so the filter never drops a
+    match the history needs.
+    """
+    ids = index.select("match_id").distinct()
+    _, small = checked_broadcast(ids)
+    listing = hist.recent_match_index(index, n)
+    return hist.classify_listing(listing, _records_for_history(inputs), ids if small else None)
+
+
 def history_frame(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """History rows of every listed player (not stored)."""
     inputs = Inputs(spark, data_dir)
-    classified = hist.classify_history(inputs.index(), _records_for_history(inputs), n)
-    return hist.history_rows(classified)
+    return hist.history_rows(classify(inputs, inputs.index(), n))
 
 
 def build_history_tables(spark: SparkSession, data_dir: str, out: str, n: int = 50) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +46,7 @@ def build_history_tables(spark: SparkSession, data_dir: str, out: str, n: int =
     joins, and the lineage is cut should an executor be lost.
     """
     inputs = Inputs(spark, data_dir)
-    classified = hist.classify_history(inputs.index(), _records_for_history(inputs), n).checkpoint()
+    classified = classify(inputs, inputs.index(), n).checkpoint()
     files.write_history(hist.history_rows(classified), f"{out}/history")
     files.write_rejects(hist.history_rejects(classified), f"{out}/history_rejects")
     return files.read_history(spark, f"{out}/history"), files.read_rejects(spark, f"{out}/history_rejects")
@@ -60,8 +73,7 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed matches the history build rejects: no usable delivery, or a NULL in a needed field."""
     inputs = Inputs(spark, data_dir)
-    classified = hist.classify_history(inputs.index(), _records_for_history(inputs))
-    return hist.history_rejects(classified)
+    return hist.history_rejects(classify(inputs, inputs.index()))
 
 
 def played_champions(spark: SparkSession, data_dir: str) -> DataFrame:

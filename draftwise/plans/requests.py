@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftwise import schemas
 from draftwise.functions import FEATURES
 from draftwise.operators import history as hist
 from draftwise.operators import profile as prof
@@ -13,7 +12,7 @@ from draftwise.operators import recommend as rec
 from draftwise.operators import report as rep
 from draftwise.plans.catalog import asset_index_frame
 from draftwise.plans.common import Inputs, run_folder
-from draftwise.plans.players import history_frame, stored_meta
+from draftwise.plans.players import classify, history_frame, stored_meta
 from draftwise.sources import documents
 
 
@@ -40,9 +39,7 @@ def requested_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     resolved = rep.resolve_accounts(inputs.requests(), inputs.accounts())
     wanted = resolved.where(F.col("puuid").isNotNull()).select("puuid").distinct()
     index = inputs.index().join(wanted, "puuid", "left_semi")
-    records = inputs.records(["puuid", *schemas.HISTORY_FIELDS], ())
-    history = hist.history_rows(hist.classify_history(index, records))
-    return resolved, history
+    return resolved, hist.history_rows(classify(inputs, index))
 
 
 def _statuses(resolved: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
