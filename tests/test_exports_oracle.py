@@ -28,3 +28,12 @@ def test_report_lines_keep_every_request(spark, sf001):
     con = duck(sf001)
     (n,) = con.execute("SELECT count(*) FROM recommendation_requests").fetchone()
     assert served.count() == n
+
+
+def test_report_lines_are_an_exact_round_trip(spark, sf0001):
+    from draftwise.plans.requests import player_report_frame
+    from tests.oracle import spark_rows
+
+    written = spark_rows(exports.export_report_json(spark, sf0001))
+    direct = spark_rows(exports.served_report(player_report_frame(spark, sf0001)))
+    assert sorted(written, key=repr) == sorted(direct, key=repr)
