@@ -62,4 +62,4 @@ def test_sampled_win_rates_cover_the_truth(spark, sf001):
     }
     assert got and all(r["sample_games"] >= 30 for r in got)
     inside = sum(abs(exact[_key(r["champion"], r["role"])] - r["win_rate"]) <= 3 * r["std_error"] for r in got)
-    assert inside >= 0.99 * len(got) - 1
+    assert inside >= 0.99 * len(got)
