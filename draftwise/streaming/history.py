@@ -34,7 +34,7 @@ from draftwise.functions import kda, win_flag
 from draftwise.operators.history import HISTORY_FLAT
 from draftwise.operators.participants import participant_entries, usable
 from draftwise.plans.store import TableStore
-from draftwise.streaming.source import run_to_end
+from draftwise.streaming.source import batch_version, previous_version, run_to_end
 
 ENTRY_FIELDS = ["puuid", *schemas.HISTORY_FIELDS]
 _FLAT = [schemas.RAW_TO_FLAT[raw] for raw in schemas.HISTORY_FIELDS]
@@ -154,7 +154,7 @@ def publish_history(store: TableStore, log_root: str, n: int = 50, buckets: int
         tagged.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_root}/batch={batch_id}")
         logged = spark.read.parquet(f"{log_root}/batch={batch_id}")
 
-        before = store.current(before_seq=batch_id)
+        before = previous_version(batch_id)
         previous = (
             store.read("newest_entries", NEWEST, before)
             if before is not None
@@ -183,7 +183,7 @@ def publish_history(store: TableStore, log_root: str, n: int = 50, buckets: int
             merged = merged.join(refill, "puuid", "left_anti").unionByName(_newest_n(valid, n))
 
         newest = previous.join(touched, "puuid", "left_anti").unionByName(merged)
-        version = f"{batch_id:012d}"
+        version = batch_version(batch_id)
         store.write("newest_entries", newest, version, by="puuid")
         stored = store.read("newest_entries", NEWEST, version)
         store.write("history", history_of(stored), version, by="puuid", order=("match_ts",))

@@ -14,7 +14,7 @@ from draftwise import schemas
 from draftwise.functions import win_flag
 from draftwise.operators.meta import meta_rows
 from draftwise.plans.store import TableStore
-from draftwise.streaming.source import run_to_end
+from draftwise.streaming.source import batch_version, run_to_end
 
 
 def running_meta(stream: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def publish_meta(store: TableStore, min_games: int = 100):
         meta = batch.where(F.col("games") > F.lit(min_games)).select(
             "champion", "role", (F.col("wins") / F.col("entries")).alias("win_rate"), "games"
         )
-        version = f"{batch_id:012d}"
+        version = batch_version(batch_id)
         store.write("meta", meta.repartition(1), version)
         store.publish(version, ["meta"], seq=batch_id)
 

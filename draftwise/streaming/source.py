@@ -34,3 +34,17 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def batch_version(batch_id: int) -> str:
+    """Store version written by micro-batch ``batch_id``."""
+    return f"{batch_id:012d}"
+
+
+def previous_version(batch_id: int) -> str | None:
+    """Version the previous micro-batch published (every batch publishes exactly one).
+
+    A replayed batch reads the same predecessor, so it rebuilds the same result,
+    and no manifest listing is needed per batch.
+    """
+    return batch_version(batch_id - 1) if batch_id > 0 else None

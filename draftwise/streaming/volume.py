@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from draftwise.operators.activity import utc_day
 from draftwise.plans.store import TableStore
-from draftwise.streaming.source import run_to_end
+from draftwise.streaming.source import batch_version, previous_version, run_to_end
 
 DELTA = StructType(
     [StructField("day", DateType()), StructField("matches", LongType()), StructField("entries", LongType())]
@@ -70,7 +70,7 @@ def newest_delivery_corrections(key: tuple, batches: Iterator[pd.DataFrame], sta
 def publish_volume(store: TableStore):
     def publish(corrections: DataFrame, batch_id: int) -> None:
         spark = corrections.sparkSession
-        before = store.current(before_seq=batch_id)
+        before = previous_version(batch_id)
         previous = (
             store.read("daily_volume", DAILY_VOLUME, before)
             if before is not None
@@ -82,7 +82,7 @@ def publish_volume(store: TableStore):
             .agg(F.sum("matches").alias("matches"), F.sum("entries").alias("entries"))
             .where(F.col("matches") > 0)
         )
-        version = f"{batch_id:012d}"
+        version = batch_version(batch_id)
         store.write("daily_volume", merged.repartition(1), version)
         store.publish(version, ["daily_volume"], seq=batch_id)
 
