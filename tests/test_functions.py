@@ -97,3 +97,13 @@ def test_display_tenths_and_title(spark):
     # Math.round sends halves up: 0.25 -> 0.3, -0.25 -> -0.2.
     assert got == [0.3, 0.4, -0.2, 6.8, 0.0, 0.0, 4.0]
     assert _one(spark, player_title("n", "t"), [("Ann Lee", "BR1")], "n string, t string") == ["Ann Lee #BR1"]
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
+    from draftwise.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "recommend " in listed and "build_meta " in listed
+    assert main(["champion_role_stats", sf0001, str(tmp_path / "stats")]) == 0
+    assert spark.read.parquet(str(tmp_path / "stats")).count() > 0
