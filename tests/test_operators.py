@@ -164,3 +164,15 @@ def test_batch_equals_players_one_at_a_time_and_ignores_partitioning(spark, sf00
     assert other == full
     played = {(r["puuid"], r["champion"]) for r in history.select("puuid", "champion").collect()}
     assert not {(t[0], t[2]) for t in full} & played
+
+
+def test_salted_role_join_equals_the_broadcast_one(spark, sf001):
+    from draftwise.plans import players as jobs
+    from draftwise.plans.common import Inputs
+
+    history = jobs.history_frame(spark, sf001).checkpoint()
+    meta, _ = jobs.stored_meta(spark, sf001)
+    champs = Inputs(spark, sf001).champions()
+    broadcast = {tuple(r) for r in rec.recommend(history, meta, champs, broadcast_meta=True).collect()}
+    salted = {tuple(r) for r in rec.recommend(history, meta, champs, broadcast_meta=False).collect()}
+    assert salted == broadcast and broadcast
