@@ -121,3 +121,57 @@ def stat_rows(records: DataFrame) -> DataFrame:
         F.col("damage_dealt").alias("damage"),
         "gold",
     )
+
+
+def patch_order(patches: DataFrame) -> DataFrame:
+    """Each patch with the previous patch in numeric order (26.9 before 26.10).
+
+    Patches whose parts are not numbers are left out. The list has one row per
+    patch, a handful per season, so ordering it in one window is cheap.
+    """
+    parts = F.split("patch", r"\.", -1)
+    major, minor = F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")
+    numbered = patches.select("patch").distinct().select("patch", major.alias("_major"), minor.alias("_minor"))
+    numbered = numbered.where(F.col("_major").isNotNull() & F.col("_minor").isNotNull())
+    order = Window.orderBy("_major", "_minor")
+    return numbered.select("patch", F.lag("patch").over(order).alias("previous_patch"))
+
+
+def meta_shift(records: DataFrame, min_games: int = 100) -> DataFrame:
+    """Change of win rate and pick share per (champion, role) from one patch to the next.
+
+    Per (patch, champion, role): games, win rate and pick share (games over the
+    role's games in the patch, named champions only). A row is output for each
+    patch whose previous patch (in numeric order) also has the group, both with
+    more than ``min_games`` games.
+    """
+    rows = meta_rows(records, game_version=True).withColumn("patch", patch_of("game_version"))
+    stats = champion_role_stats(rows, ("patch", "champion", "role"))
+    role_games = stats.groupBy("patch", "role").agg(F.sum("games").alias("_role_games"))
+    shares = (
+        stats.join(role_games, ["patch", "role"])
+        .withColumn("pick_share", F.when(F.col("_role_games") > 0, F.col("games") / F.col("_role_games")))
+        .drop("_role_games")
+    )
+    kept = filter_support(shares, min_games)
+    order = F.broadcast(patch_order(kept.select("patch")))
+    current = kept.join(order, "patch")
+    before = kept.select(
+        F.col("patch").alias("previous_patch"),
+        "champion",
+        "role",
+        F.col("win_rate").alias("_prev_win_rate"),
+        F.col("pick_share").alias("_prev_share"),
+    )
+    joined = current.join(before, ["previous_patch", "champion", "role"])
+    return joined.select(
+        "champion",
+        "role",
+        "patch",
+        "previous_patch",
+        "games",
+        "win_rate",
+        (F.col("win_rate") - F.col("_prev_win_rate")).alias("win_rate_change"),
+        "pick_share",
+        (F.col("pick_share") - F.col("_prev_share")).alias("pick_share_change"),
+    )

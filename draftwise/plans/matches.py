@@ -100,3 +100,8 @@ def champion_role_kda(spark: SparkSession, data_dir: str) -> DataFrame:
 def pick_share_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion's share of its role's entries, and its rank in the role."""
     return meta_ops.pick_share_by_role(_meta_records(spark, data_dir))
+
+
+def meta_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of win rate and pick share per (champion, role) between consecutive patches."""
+    return meta_ops.meta_shift(_meta_records(spark, data_dir, game_version=True))

@@ -769,3 +769,28 @@ SELECT puuid,
        avg(kda) FILTER (WHERE n > 10)::DOUBLE AS earlier_kda,
        (avg(win) FILTER (WHERE n <= 10) - avg(win) FILTER (WHERE n > 10))::DOUBLE AS win_rate_change
 FROM ranked GROUP BY puuid"""
+
+
+META_SHIFT = f"""WITH {ENTRIES},
+stats AS (
+  SELECT CASE WHEN len(string_split(game_version, '.')) >= 2
+              THEN string_split(game_version, '.')[1] || '.' || string_split(game_version, '.')[2] END AS patch,
+         p.championName AS champion, p.individualPosition AS role,
+         avg(CASE WHEN p.win THEN 1 ELSE 0 END)::DOUBLE AS win_rate,
+         count(p.championName)::BIGINT AS games
+  FROM entries GROUP BY 1, 2, 3
+), shares AS (
+  SELECT s.*, s.games / sum(s.games) OVER (PARTITION BY s.patch, s.role) AS pick_share FROM stats s
+), kept AS (
+  SELECT * FROM shares WHERE games > 100
+), patches AS (
+  SELECT patch, lag(patch) OVER (ORDER BY TRY_CAST(string_split(patch, '.')[1] AS INTEGER),
+                                          TRY_CAST(string_split(patch, '.')[2] AS INTEGER)) AS previous_patch
+  FROM (SELECT DISTINCT patch FROM kept
+        WHERE TRY_CAST(string_split(patch, '.')[1] AS INTEGER) IS NOT NULL
+          AND TRY_CAST(string_split(patch, '.')[2] AS INTEGER) IS NOT NULL)
+)
+SELECT c.champion, c.role, c.patch, o.previous_patch, c.games, c.win_rate,
+       c.win_rate - b.win_rate AS win_rate_change, c.pick_share, c.pick_share - b.pick_share AS pick_share_change
+FROM kept c JOIN patches o ON o.patch = c.patch
+JOIN kept b ON b.patch = o.previous_patch AND b.champion = c.champion AND b.role IS NOT DISTINCT FROM c.role"""

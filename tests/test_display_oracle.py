@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from draftwise.plans import catalog, neighbors, players, requests
+from draftwise.plans import catalog, matches, neighbors, players, requests
 from draftwise.plans import reference_sql as sql
 from tests.oracle import assert_same, duck
 
@@ -17,6 +17,7 @@ CASES = [
     ("similar_players", neighbors.similar_players, sql.SIMILAR_PLAYERS, ["puuid", "rank"]),
     ("counter_picks", players.counter_picks, sql.COUNTER_PICKS, ["lane", "champion", "opponent"]),
     ("player_trend", players.player_trend, sql.PLAYER_TREND, ["puuid"]),
+    ("meta_shift", matches.meta_shift, sql.META_SHIFT, ["champion", "role", "patch"]),
 ]
 
 
