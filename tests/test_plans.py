@@ -28,3 +28,16 @@ def test_meta_scan_reads_only_three_participant_fields(spark, sf0001):
 def test_history_window_limits_each_player_before_the_shuffle(spark, sf0001):
     plan = players.history_frame(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_copies_of_a_match_combine_before_the_shuffle(spark, sf0001):
+    """The newest-delivery choice is a partial aggregate below its exchange on match_id."""
+    from draftwise.operators.participants import newest_deliveries
+    from draftwise.plans.common import Inputs
+
+    records = Inputs(spark, sf0001).records(["puuid", "win"], ())
+    plan = _plan(newest_deliveries(records, ["puuid", "win"]))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(match_id" in line)
+    assert any("partial_max_by" in line for line in lines[exchange + 1:])
+    assert any("max_by" in line and "partial_" not in line for line in lines[:exchange])
