@@ -64,3 +64,21 @@ def player_trend(history: DataFrame, recent: int = 10, by: str = "puuid") -> Dat
         F.avg(F.when(~is_recent, F.col("kda"))).alias("earlier_kda"),
     )
     return stats.withColumn("win_rate_change", F.col("recent_win_rate") - F.col("earlier_win_rate"))
+
+
+def champion_pool(history: DataFrame, by: str = "puuid") -> DataFrame:
+    """Breadth of each player's champion pool over the history.
+
+    ``champions`` distinct champions, ``games`` history rows, ``top_champion``
+    the most played one (ties by name) and ``top_share`` its share of the games.
+    A share near one marks a player who sticks to one champion.
+    """
+    per_champion = history.groupBy(by, "champion").agg(F.count(F.lit(1)).alias("_g"))
+    order = Window.partitionBy(by).orderBy(F.col("_g").desc(), F.col("champion").asc())
+    ranked = per_champion.withColumn("_r", F.row_number().over(order))
+    return ranked.groupBy(by).agg(
+        F.count(F.lit(1)).alias("champions"),
+        F.sum("_g").alias("games"),
+        F.max_by("champion", F.when(F.col("_r") == 1, F.lit(1)).otherwise(F.lit(0))).alias("top_champion"),
+        (F.max("_g") / F.sum("_g")).alias("top_share"),
+    )

@@ -179,3 +179,8 @@ def counter_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's recent form: the last 10 history matches against the 40 before."""
     return matchups.player_trend(history_frame(spark, data_dir))
+
+
+def champion_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's champion pool: distinct champions, the most played one and its share."""
+    return matchups.champion_pool(history_frame(spark, data_dir))

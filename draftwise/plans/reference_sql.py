@@ -794,3 +794,11 @@ SELECT c.champion, c.role, c.patch, o.previous_patch, c.games, c.win_rate,
        c.win_rate - b.win_rate AS win_rate_change, c.pick_share, c.pick_share - b.pick_share AS pick_share_change
 FROM kept c JOIN patches o ON o.patch = c.patch
 JOIN kept b ON b.patch = o.previous_patch AND b.champion = c.champion AND b.role IS NOT DISTINCT FROM c.role"""
+
+
+CHAMPION_POOL = f"""WITH {HISTORY},
+per_champion AS (SELECT puuid, champion, count(*) AS g FROM history GROUP BY puuid, champion)
+SELECT puuid, count(*)::BIGINT AS champions, sum(g)::BIGINT AS games,
+       arg_min(champion, struct_pack(n := -g, c := champion)) AS top_champion,
+       (max(g) / sum(g))::DOUBLE AS top_share
+FROM per_champion GROUP BY puuid"""

@@ -18,6 +18,7 @@ CASES = [
     ("counter_picks", players.counter_picks, sql.COUNTER_PICKS, ["lane", "champion", "opponent"]),
     ("player_trend", players.player_trend, sql.PLAYER_TREND, ["puuid"]),
     ("meta_shift", matches.meta_shift, sql.META_SHIFT, ["champion", "role", "patch"]),
+    ("champion_pool", players.champion_pool, sql.CHAMPION_POOL, ["puuid"]),
 ]
 
 
