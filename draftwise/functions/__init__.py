@@ -46,3 +46,4 @@ __all__ = [
     "split_tags",
     "win_flag",
 ]
+

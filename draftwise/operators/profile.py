@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwise.functions import FEATURES, normalize_key, python_round
+from draftwise.session import shuffle_partitions
 
 PROFILE_STATS = (("kills", "avg_kills"), ("assists", "avg_assists"), ("vision", "avg_vision"))
 
@@ -24,7 +25,7 @@ def by_player(history: DataFrame, by: str = "puuid") -> DataFrame:
     hundred scored candidates per player) is far larger than these input bytes
     suggest, so coalescing by input size would starve it of parallelism.
     """
-    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(history.sparkSession)
     return history.repartition(partitions, by)
 
 

@@ -34,6 +34,7 @@ from draftwise.operators.profile import (
     champion_lookup,
     player_summary,
 )
+from draftwise.session import shuffle_partitions
 
 
 def join_on_role(players: DataFrame, meta: DataFrame, broadcast_meta: bool, salt_buckets: int = 64) -> DataFrame:
@@ -74,7 +75,7 @@ def _player_roles(summary: DataFrame, by: str, extra: Sequence[str] = ()) -> Dat
     The rows are few but each expands into all meta rows of its role, so they
     are hash-spread on (player, role) instead of left to size-based coalescing.
     """
-    partitions = int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(summary.sparkSession)
     rows = summary.select(by, "_played", *extra, F.explode("favorites").alias("f")).where(F.col("f.role").isNotNull())
     return rows.select(by, F.col("f.role").alias("role"), "_played", *extra).repartition(partitions, by, "role")
 
