@@ -41,3 +41,25 @@ def test_malformed_lines_become_rejects(spark):
     assert set(got) == {"BR1_1", "BR1_2"} and got["BR1_2"] is None
     assert [r["reason"] for r in bad.collect()] == ["unparsable"]
     assert records.schema["info"].dataType == schemas.match_records_schema(["puuid", "championName", "win"], ("gameVersion",))["info"].dataType
+
+
+def test_asset_document_keeps_first_position_and_last_entry(spark):
+    import json
+
+    from draftwise.sources import documents
+
+    # Made-up asset rows: "Ahri" appears twice; the later entry must win, at the first position.
+    rows = [
+        ("Ahri", "Ahri", "s1", "i1", 0),
+        ("Zoë", "Zoë", "s2", "i2", 1),
+        ("Ahri", "Ahri Nova", "s3", "i3", 2),
+    ]
+    assets = spark.createDataFrame(rows, "id string, name string, splash string, icon string, entry_pos int")
+    path = tempfile.mkdtemp(prefix="assets-") + "/doc"
+    documents.write_asset_document(assets, path)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    text = open(os.path.join(path, files[0]), encoding="utf-8").read()
+    assert "Zoë" in text  # non-ASCII kept as characters
+    assert list(json.loads(text)) == ["Ahri", "Zoë"]
+    back = [tuple(r) for r in documents.read_asset_document(spark, path).orderBy("pos").collect()]
+    assert back == [("Ahri", "Ahri", "Ahri Nova", "s3", "i3", 0), ("Zoë", "Zoë", "Zoë", "s2", "i2", 1)]
