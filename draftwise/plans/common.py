@@ -28,6 +28,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Point reliable checkpoints at ``spark.checkpoint.dir`` when it is set but not yet applied."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/draftwise/{job}-{uuid.uuid4().hex}"
@@ -50,6 +57,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        use_shared_checkpoints(spark)
 
     def path(self, name: str) -> str:
         return tables.table_path(self.data_dir, name)
