@@ -114,7 +114,7 @@ def duplicate_participants(records: DataFrame) -> DataFrame:
     """Deliveries in which one puuid takes two or more slots.
 
     The count is taken inside each delivery's puuid array, so every delivery row,
-    exact copies included, is judged on its own without a shuffle.
+    exact copies included, is checked on its own without a shuffle.
     """
     ids = F.col("info.participants.puuid")
     firsts = records.select(
