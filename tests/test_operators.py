@@ -176,3 +176,18 @@ def test_salted_role_join_equals_the_broadcast_one(spark, sf001):
     broadcast = {tuple(r) for r in rec.recommend(history, meta, champs, broadcast_meta=True).collect()}
     salted = {tuple(r) for r in rec.recommend(history, meta, champs, broadcast_meta=False).collect()}
     assert salted == broadcast and broadcast
+
+
+def test_account_ties_take_the_latest_then_the_smallest_id(spark):
+    requests = spark.createDataFrame([(1, "ann#T1", b.T0), (2, " ann#T1", b.T0)], schemas.RECOMMENDATION_REQUESTS)
+    accounts = spark.createDataFrame(
+        [
+            ("p9", "ann", "T1", "r", b.ts(5)),
+            ("p3", "ann", "T1", "r", b.ts(10)),
+            ("p2", "ann", "T1", "r", b.ts(10)),
+            ("p1", "Ann", "T1", "r", b.ts(99)),  # other case: not the same name
+        ],
+        schemas.ACCOUNT_IDS,
+    )
+    got = {r["request_id"]: (r["status"], r["puuid"]) for r in rep.resolve_accounts(requests, accounts).collect()}
+    assert got == {1: ("ok", "p2"), 2: ("unknown_account", None)}
