@@ -98,3 +98,19 @@ def test_dropped_player_gets_the_next_match_back(spark):
     assert set(p1) == {f"M{i:02d}" for i in range(0, 51)} - {"M40"}
     assert p1["M45"] == 0 and p1["M44"] == 1
     assert got.where("puuid = 'p2'").count() == 50
+
+
+def test_daily_volume_corrects_a_day_when_a_later_delivery_arrives(spark):
+    from tests import builders as b
+
+    source = tempfile.mkdtemp(prefix="deliveries-volume-")
+    first = [b.record("M1", 0, [b.entry("p1", "A"), b.entry("p2", "B")]), b.record("M2", 1, [b.entry("p3", "C")])]
+    _drop_file(spark, first, source, "part-000.parquet")
+    root = tempfile.mkdtemp(prefix="stream-volume-")
+    store = TableStore(spark, f"{root}/tables")
+    got = [tuple(r) for r in _volume(spark, source, store, root).collect()]
+    assert [(m, e) for _, m, e in got] == [(2, 3)]
+    # A later error body for M1 becomes its newest delivery: it still counts as a match, with no entries.
+    _drop_file(spark, [b.record("M1", 0, None, ingested_after=900)], source, "part-001.parquet")
+    got = [tuple(r) for r in _volume(spark, source, store, root).collect()]
+    assert [(m, e) for _, m, e in got] == [(2, 1)]
