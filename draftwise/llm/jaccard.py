@@ -6,6 +6,9 @@ the hash of the set's part in it, which finds partners without a difference
 there, or also by the hashes of that part with one element left out, which finds
 partners with up to one difference. If the differences that the segments allow,
 each plus one, add up to more than H, every linked pair meets in some segment.
+
+Segments that hold nothing would bring sets together that have nothing in common.
+A set whose filled segments alone are enough leaves the others out.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm import spans
@@ -26,6 +29,9 @@ from draftwise.llm.store import read_table, stored
 # Signatures that cost as much as testing one pair of sets.
 PAIR_COST = 50.0
 
+# Least bits of a set's parity sketch: bit i tells whether an odd number of its shingles hash to i.
+SKETCH_BITS = 1024
+
 
 class Rule(NamedTuple):
     """Sets of ``words``-word shingles link from ``percent`` of 100 Jaccard similarity."""
@@ -35,10 +41,14 @@ class Rule(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """Segments of a size band: the first ``loose`` ones allow one difference, the others none."""
+    """Segments of a size band: the first ``loose`` ones allow one difference, the others none.
+
+    Linked sets of the band have at most ``differences`` elements in only one of them.
+    """
 
     loose: int
     segments: int
+    differences: int
 
 
 def band_of(size: int, rule: Rule) -> int:
@@ -59,25 +69,33 @@ def _floor(band: int, rule: Rule) -> int:
 def allocate(band: int, sets: int, rule: Rule) -> Layout | None:
     """The cheapest layout for pairs of a band and the one below it; ``None`` if only equal sets can link.
 
-    The cost of a set is its number of signatures plus the pairs by chance: of
-    ``sets`` others, those whose few elements in a segment happen to agree.
+    The cost of a set is its number of signatures, plus the pairs with others of
+    the ``sets`` that have too many segments without content as well.
     """
-    largest = _floor(band + 1, rule) - 1
+    smallest, largest = _floor(max(band - 1, 0), rule), _floor(band + 1, rule) - 1
     differences = 2 * largest * (100 - rule.percent) // (100 + rule.percent)
     if differences < 1:
         return None
     best = None
-    for loose in range((differences + 1) // 2 + 1):
-        strict = max(0, differences + 1 - 2 * loose)
-        segments = loose + strict
-        each = largest / segments
-        chance = math.exp(-2 * each) * (strict + loose * (1 + 2 * each))
-        cost = segments + loose * each + PAIR_COST * sets * chance
-        if best is None or cost < best[0]:
-            best = cost, Layout(loose, segments)
+    for loose in sorted({*range(0, differences // 2 + 2, max(1, differences // 16)), differences // 2 + 1}):
+        for spare in range(0, 12 + differences // 2, 1 + differences // 48):
+            strict = max(0, differences + 1 + spare - 2 * loose)
+            segments = loose + strict
+            each = smallest / segments
+            bare = strict * math.exp(-each) + 2 * loose * (1 + each) * math.exp(-each)
+            chance = _more_than(2 * loose + strict - differences - 1, bare)
+            cost = segments + loose * largest / segments + PAIR_COST * sets * chance**2
+            if best is None or cost < best[0]:
+                best = cost, Layout(loose, segments, differences)
     return best[1]
 
 
+def _more_than(n: int, mean: float) -> float:
+    """Upper bound (Chernoff's) of the chance that a Poisson number of this mean is above ``n``."""
+    n += 1
+    return math.exp(n - mean + n * math.log(mean / n)) if n > mean else 1.0
+
+
 def _sets(batch: pa.RecordBatch, rule: Rule) -> Iterator[np.ndarray]:
     """Each text's distinct shingles; A-Z are folded."""
     texts = spans.texts_of(batch["text"])
@@ -94,12 +112,37 @@ def _node(shingles: np.ndarray) -> int:
     return int(spans.mixed(np.array([total + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
+    """Two sets' sketches differ in at most as many bits as the sets have elements in only one of them.
+
+    The length is a power of two that grows with the set; half of a longer sketch, folded onto the other half, is the shorter one.
+    """
+    size = max(SKETCH_BITS, 1 << len(shingles).bit_length())
+    bits = (spans.mixed(shingles ^ np.uint64(0x2545F4914F6CDD1D)) % np.uint64(size)).astype(np.int64)
+    return np.packbits(np.bincount(bits, minlength=size) & 1).view(np.int64)
+
+
+def _flips(a: Column, b: Column) -> Column:
+    """Bits in which two sketches differ, the longer one folded; linked sets' lengths differ by one doubling at most."""
+    size = F.least(F.size(a), F.size(b))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    folded = lambda x: F.when(F.size(x) > size, F.zip_with(F.slice(x, 1, size), F.slice(x, size + 1, size), xor)).otherwise(x)
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(xor(x, y))), F.lit(0), lambda n, x: n + x)
+
+
 def signatures_of(shingles: np.ndarray, layout: Layout, band: int) -> np.ndarray:
+    """Of each segment the part's hash, and in loose ones the hashes with one element left out."""
     segment = (spans.mixed(shingles) >> np.uint64(32)).astype(np.int64) % layout.segments
-    sums = spans.mixed(np.arange(1, layout.segments + 1, dtype=np.uint64) + np.uint64(band << 32))
+    empty = spans.mixed(np.arange(1, layout.segments + 1, dtype=np.uint64) + np.uint64(band << 32))
+    sums = empty.copy()
     np.add.at(sums, segment, shingles)
+    sizes = np.bincount(segment, minlength=layout.segments)
     loose = segment < layout.loose
-    return spans.mixed(np.concatenate([sums, sums[segment[loose]] - shingles[loose]]))
+    found = np.concatenate([sums, sums[segment[loose]] - shingles[loose]])
+    may_differ = np.arange(layout.segments) < layout.loose
+    if (1 + may_differ)[sizes > may_differ].sum() > layout.differences:
+        found = found[np.concatenate([sizes > 0, sizes[segment[loose]] > 1])]
+    return spans.mixed(found)
 
 
 def shingle_sets(docs: DataFrame, rule: Rule) -> DataFrame:
@@ -141,19 +184,40 @@ def _signatures(docs: DataFrame, rule: Rule, layouts: dict[int, Layout]) -> Data
 
 
 def _members(docs: DataFrame, rule: Rule) -> DataFrame:
-    """(node, shingles) of every row that has a set."""
+    """(node, size, sketch, text) of every row that has a set."""
 
     def run(batches):
         for batch in spans.sliced(batches, "text"):
-            found = [x for x in _sets(batch, rule) if len(x)]
-            ends = np.cumsum([0, *map(len, found)])
-            values = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
+            sets = list(_sets(batch, rule))
+            found = [x for x in sets if len(x)]
+            sketches = [sketch_of(x) for x in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_node, found), pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
-                ["node", "shingles"],
+                [
+                    pa.array(map(_node, found), pa.int64()),
+                    pa.array(map(len, found), pa.int64()),
+                    pa.array(sketches, pa.list_(pa.int64())),
+                    batch["text"].filter(pa.array([len(x) > 0 for x in sets], pa.bool_())),
+                ],
+                ["node", "size", "sketch", "text"],
             )
 
-    return docs.select("text").mapInArrow(run, "node long, shingles array<long>")
+    return docs.select("text").mapInArrow(run, "node long, size long, sketch array<long>, text string")
+
+
+def _linked(pairs: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs (a, b) of ``pairs`` (a, b, text_a, text_b) whose sets reach the rule's similarity."""
+
+    def run(batches):
+        for batch in spans.sliced(spans.sliced(batches, "text_a"), "text_b"):
+            left = _sets(batch.select(["text_a"]).rename_columns(["text"]), rule)
+            right = _sets(batch.select(["text_b"]).rename_columns(["text"]), rule)
+            keep = []
+            for a, b in zip(left, right):
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                keep.append(100 * common >= rule.percent * (len(a) + len(b) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -175,16 +239,26 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     layouts = {at: layout for at, count in near.items() if (layout := allocate(at, count, rule))}
     shared = stored(with_heads(_signatures(docs, rule, layouts)), "shared-signatures")
 
+    # One document stands for all with the same set.
     wanted = shared.select("node").distinct()
     carriers = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node", "left_semi")
     carrying = docs.join(carriers, docs["doc_id"].eqNullSafe(carriers["doc_id"]), "left_semi")
     members = stored(_members(carrying, rule).dropDuplicates(["node"]), "members")
+    outlines, texts = members.select("node", "size", "sketch"), members.select("node", "text")
 
     def check(pairs: DataFrame) -> DataFrame:
-        a, b = members.toDF("a", "set_a"), members.toDF("b", "set_b")
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - common
-        return pairs.join(a, "a").join(b, "b").where(100 * common >= rule.percent * union).select("a", "b")
+        a, b = outlines.toDF("a", "size_a", "sketch_a"), outlines.toDF("b", "size_b", "sketch_b")
+        both = F.col("size_a") + F.col("size_b")
+        flips = _flips(F.col("sketch_a"), F.col("sketch_b"))
+        likely = stored(
+            pairs.join(a, "a")
+            .join(b, "b")
+            .where(100 * F.least("size_a", "size_b") >= rule.percent * F.greatest("size_a", "size_b"))
+            .where((100 + rule.percent) * flips <= (100 - rule.percent) * both)
+            .select("a", "b"),
+            "likely-pairs",
+        )
+        return _linked(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"), rule)
 
     roots = linked_groups(shared, check)
     grouped = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

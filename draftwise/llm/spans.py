@@ -72,14 +72,14 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``SLICE_BYTES`` of text, or of one row."""
+def sliced(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of text, or of one row."""
     for batch in batches:
         ends = texts_of(batch[column]).bounds[1:]
         row = 0
         while row < len(ends):
             base = ends[row - 1] if row else 0
-            stop = max(row + 1, int(np.searchsorted(ends, base + SLICE_BYTES, "right")))
+            stop = max(row + 1, int(np.searchsorted(ends, base + size, "right")))
             yield batch.slice(row, stop - row)
             row = stop
 
@@ -114,6 +114,18 @@ def lines(texts: Texts) -> Spans:
     return Spans(start, end, first)
 
 
+def sums(texts: Texts, chosen: np.ndarray) -> np.ndarray:
+    """Per text, how many of its bytes the 256-entry table ``chosen`` has."""
+    total = np.zeros(len(texts.data) + 1, np.int64)
+    np.cumsum(chosen[texts.data], out=total[1:])
+    return np.diff(total[texts.bounds])
+
+
+def strings(texts: Texts, start: np.ndarray, end: np.ndarray) -> list[str]:
+    raw = texts.data.tobytes()
+    return [raw[a:b].decode() for a, b in zip(start.tolist(), end.tolist())]
+
+
 def keys(texts: Texts, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit key of each byte range; equal bytes have equal keys. ``lower`` folds A-Z.
 
