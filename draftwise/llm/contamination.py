@@ -57,6 +57,20 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, min_percent: int =
     an id marks words but is not counted. Repeated rows stay; other columns are
     ignored.
     """
+    compared = _compared(docs, benchmark, min_percent)
+    return compared.select(F.col("row.doc_id").cast("long").alias("doc_id"), *RESULTS)
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, min_percent: int = 5) -> DataFrame:
+    """The rows of ``docs`` that ``contaminated_words`` does not call contaminated, with all their columns."""
+    return _compared(docs, benchmark, min_percent).where(~F.col("contaminated")).select("row.*")
+
+
+RESULTS = ("n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+
+
+def _compared(docs: DataFrame, benchmark: DataFrame, min_percent: int) -> DataFrame:
+    """Each row of ``docs`` as ``row``, and its ``RESULTS``."""
     items = stored(
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), words_of("text").alias("item_words"))
         .where(F.size("item_words") > 0)
@@ -117,13 +131,13 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, min_percent: int =
     )
     ids = F.array_sort(F.array_distinct(F.filter(F.transform("hits", lambda h: h["item_id"]), lambda i: i.isNotNull())))
     return (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+        docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
         .join(candidates, "text_key", "left")
-        .withColumn("words", words_of("text"))
+        .withColumn("words", words_of("row.text"))
         .withColumn("hits", F.coalesce(hits, F.array()))
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), F.size(marked).cast("long").alias("n_hit"), ids.alias("ids"))
+        .select("row", F.size("words").cast("long").alias("n_words"), F.size(marked).cast("long").alias("n_hit"), ids.alias("ids"))
         .select(
-            "doc_id",
+            "row",
             "n_words",
             "n_hit",
             F.size("ids").cast("long").alias("n_items"),
@@ -135,4 +149,5 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, min_percent: int =
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
-    return contaminated_words(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return contaminated_words(docs, read_table(spark, data_dir, "benchmark"))

@@ -268,6 +268,15 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     )
 
 
+def without_near_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and others) with only the smallest ``doc_id`` of each group of linked documents.
+
+    A row without a ``doc_id`` stays, and so do rows that repeat the smallest one.
+    """
+    later = similar_documents(docs, rule).where("doc_id != component_id").select("doc_id")
+    return docs.join(stored(later, "later-copies"), "doc_id", "left_anti").select(docs.columns)
+
+
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 4-word shingles, over the whole table."""
     return similar_documents(read_table(spark, data_dir, "documents"), Rule(words=4, percent=85))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from draftwise.plans.common import run_folder
 
@@ -38,3 +38,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     with _shuffles_removed(spark):
         df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def collected(df: DataFrame) -> list[Row]:
+    """The rows of a small result."""
+    with _shuffles_removed(df.sparkSession):
+        return df.collect()

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from draftwise.llm import spans
 from draftwise.llm.folds import in_fold
@@ -160,9 +161,9 @@ def features(docs: DataFrame, lexicon: Lexicon, keep: list[str]) -> DataFrame:
                 [*(batch[k] for k in keep), *(pa.array(np.asarray(c, float)) for c in columns)], [*keep, *FEATURES]
             )
 
-    kinds = dict(docs.dtypes)
-    schema = ", ".join([*(f"{k} {kinds[k]}" for k in keep), *(f"{name} double" for name in FEATURES)])
-    return docs.select(*keep, "text").mapInArrow(run, schema)
+    rows = docs.select(*keep, "text")
+    schema = StructType([*rows.schema.fields[: len(keep)], *(StructField(name, DoubleType()) for name in FEATURES)])
+    return rows.mapInArrow(run, schema)
 
 
 class Model(NamedTuple):
@@ -198,19 +199,33 @@ def learn(labelled: DataFrame, rows: int = 40_000) -> Model | None:
     return Model(lexicon, trees, calibration)
 
 
+def _scored(docs: DataFrame, model: Model, keep: str) -> DataFrame:
+    """``keep``, score, and the features of every row of ``docs``."""
+    raw = _raw(model.trees, features(docs, model.lexicon, [keep])).select(keep, "raw", *FEATURES)
+    scored = model.calibration.transform(raw)
+    return scored.select(keep, F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("score"), *FEATURES)
+
+
 def toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
     """(doc_id, score, predicted) of every row of ``docs`` (doc_id, text), and the features.
 
     ``score`` is the probability of a toxic text, ``predicted`` is 1 from 0.5 on.
     A NULL or empty text is scored by features that are all 0. Without a model
-    every score is 0. Repeated rows stay; other columns are ignored.
+    every score is 0 and the features are missing. Repeated rows stay; other
+    columns are ignored.
     """
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     if model is None:
         return plain.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    raw = _raw(model.trees, features(plain, model.lexicon, ["doc_id"])).select("doc_id", "raw", *FEATURES)
-    scored = model.calibration.transform(raw).withColumn("score", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)))
-    return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *FEATURES)
+    return _scored(plain, model, "doc_id").select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *FEATURES)
+
+
+def without_toxic(docs: DataFrame, model: Model | None) -> DataFrame:
+    """The rows of ``docs`` that ``toxicity`` does not predict to be toxic, with all their columns."""
+    if model is None:
+        return docs
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return _scored(whole, model, "row").where("score < 0.5").select("row.*")
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
