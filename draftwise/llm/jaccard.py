@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftwise.llm import spans
@@ -29,6 +29,9 @@ from draftwise.llm.store import read_table, stored
 # Signatures that cost as much as testing one pair of sets.
 PAIR_COST = 50.0
 
+# Sets of one signature that a task compares at a time.
+CELL = 4096
+
 # Least bits of a set's parity sketch: bit i tells whether an odd number of its shingles hash to i.
 SKETCH_BITS = 1024
 
@@ -122,6 +125,47 @@ def sketch_of(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(bits, minlength=size) & 1).view(np.int64)
 
 
+def _brief(sketch: np.ndarray) -> bytes:
+    """A sketch folded down to the least length."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, SKETCH_BITS // 64)).tobytes()
+
+
+def _alike(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) of different roots within a cell that size and brief sketch allow; rows come in order of cells."""
+
+    def compared(rows: pa.Table) -> pa.RecordBatch:
+        cell, node, root, size = (rows[c].to_numpy() for c in ("cell", "node", "root", "size"))
+        brief = np.frombuffer(b"".join(rows["brief"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        found_a, found_b, left, apart = [node[:0]], [node[:0]], np.arange(len(rows)), 1
+        while len(left):
+            left = left[left + apart < len(rows)]
+            left = left[cell[left] == cell[left + apart]]
+            other = left + apart
+            ratio = 100 * np.minimum(size[left], size[other]) >= rule.percent * np.maximum(size[left], size[other])
+            a, b = (x[ratio & (root[left] != root[other])] for x in (left, other))
+            flips = np.bitwise_count(brief[a] ^ brief[b]).sum(axis=1, dtype=np.int64)
+            near = (100 + rule.percent) * flips <= (100 - rule.percent) * (size[a] + size[b])
+            found_a.append(node[a[near]])
+            found_b.append(node[b[near]])
+            apart += 1
+        a, b = np.concatenate(found_a), np.concatenate(found_b)
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = batch["cell"][-1].as_py()
+        whole = int(np.searchsorted(batch["cell"].to_numpy(), last))
+        if whole or (waiting and waiting[-1]["cell"][-1].as_py() != last):
+            yield compared(pa.Table.from_batches([*waiting, batch.slice(0, whole)]))
+            waiting = []
+        waiting.append(batch.slice(whole))
+    if waiting:
+        yield compared(pa.Table.from_batches(waiting))
+
+
 def _flips(a: Column, b: Column) -> Column:
     """Bits in which two sketches differ, the longer one folded; linked sets' lengths differ by one doubling at most."""
     size = F.least(F.size(a), F.size(b))
@@ -184,7 +228,7 @@ def _signatures(docs: DataFrame, rule: Rule, layouts: dict[int, Layout]) -> Data
 
 
 def _members(docs: DataFrame, rule: Rule) -> DataFrame:
-    """(node, size, sketch, text) of every row that has a set."""
+    """(node, size, sketch, brief, text) of every row that has a set."""
 
     def run(batches):
         for batch in spans.sliced(batches, "text"):
@@ -196,12 +240,13 @@ def _members(docs: DataFrame, rule: Rule) -> DataFrame:
                     pa.array(map(_node, found), pa.int64()),
                     pa.array(map(len, found), pa.int64()),
                     pa.array(sketches, pa.list_(pa.int64())),
+                    pa.array(map(_brief, sketches), pa.binary()),
                     batch["text"].filter(pa.array([len(x) > 0 for x in sets], pa.bool_())),
                 ],
-                ["node", "size", "sketch", "text"],
+                ["node", "size", "sketch", "brief", "text"],
             )
 
-    return docs.select("text").mapInArrow(run, "node long, size long, sketch array<long>, text string")
+    return docs.select("text").mapInArrow(run, "node long, size long, sketch array<long>, brief binary, text string")
 
 
 def _linked(pairs: DataFrame, rule: Rule) -> DataFrame:
@@ -260,7 +305,16 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         )
         return _linked(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"), rule)
 
-    roots = linked_groups(shared, check)
+    def candidates(rest: DataFrame) -> DataFrame:
+        """Compared within tasks; a signature of very many sets is dealt into cells, so that each two sets meet in one."""
+        parts = F.ceil(F.count("*").over(Window.partitionBy("signature")) / CELL)
+        own = F.pmod(F.xxhash64("node"), F.col("parts"))
+        cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.xxhash64("signature", F.least(x, own), F.greatest(x, own)))
+        outlines = members.select("node", "size", "brief")
+        dealt = rest.withColumn("parts", parts).select("node", "root", F.explode(cells).alias("cell")).join(outlines, "node")
+        return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: _alike(b, rule), "a long, b long")
+
+    roots = linked_groups(shared, check, candidates)
     grouped = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first_id"))
     return grouped.join(firsts, "root", "left").select(

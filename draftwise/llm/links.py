@@ -42,28 +42,40 @@ def components(links: DataFrame) -> DataFrame:
     return roots
 
 
-def linked_groups(shared: DataFrame, check: Check) -> DataFrame:
+def linked_groups(shared: DataFrame, check: Check, candidates: Check | None = None) -> DataFrame:
     """(node, root) of all nodes that ``check`` links to another, without testing all pairs of a group.
 
     ``shared`` (signature, node, head) has the nodes of each signature that two
     or more nodes have, with the signature's smallest node as head; linked nodes
     share at least one signature. ``check`` gets pairs (a, b) and returns the
-    linked ones. First each node is tested against one head only, which joins up
-    most of every large group. Then only pairs that share a signature and are
-    still in different groups are tested, all of them, so no link is lost.
+    linked ones. First nodes are tested against one other of each signature
+    only, and once more against one of another group, which joins up large
+    groups. Then the pairs that share a signature and are still in different
+    groups are tested, all of them, so no link is lost. ``candidates`` finds
+    these pairs (a, b) in a table (signature, node, root), or those of them that
+    may be linked; by default a join does.
     """
-    heads = shared.where("head != node").groupBy(F.col("node").alias("b")).agg(F.min("head").alias("a"))
-    links = stored(check(heads.select("a", "b")), "linked")
-    roots = components(links)
+    stars = shared.where("head != node").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    links = stored(check(stars), "linked")
+    rest = _apart(shared, components(links))
+    low = rest.groupBy("signature").agg(F.min(F.struct("root", "node")).alias("low"))
+    stars = rest.join(low, "signature").where("root != low.root").select(F.col("low.node").alias("a"), F.col("node").alias("b"))
+    links = stored(links.union(check(stars.distinct())), "linked")
+    pairs = (candidates or _pairs)(_apart(shared, components(links)))
+    return components(links.union(check(pairs.distinct())))
+
+
+def _apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """(signature, node, root) of the signatures whose nodes are in more than one group."""
     grouped = shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"))
-    open_signatures = (
-        grouped.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    )
-    rest = stored(grouped.join(open_signatures.select("signature"), "signature"), "open")
+    apart = grouped.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return stored(grouped.join(apart.select("signature"), "signature", "left_semi"), "apart")
+
+
+def _pairs(rest: DataFrame) -> DataFrame:
     a = rest.select("signature", F.col("node").alias("a"), F.col("root").alias("root_a"))
     b = rest.select("signature", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    pairs = a.join(b, "signature").where("a < b and root_a != root_b").select("a", "b").distinct()
-    return components(links.union(check(pairs)))
+    return a.join(b, "signature").where("a < b and root_a != root_b").select("a", "b")
 
 
 def with_heads(signatures: DataFrame) -> DataFrame:
