@@ -59,17 +59,19 @@ def player_champion_stats(records: DataFrame) -> DataFrame:
 
 
 def daily_match_volume(records: DataFrame) -> DataFrame:
-    """Per UTC day of play: distinct matches (any delivery) and distinct players."""
-    days = records.select("match_id", utc_day("match_ts").alias("day"))
-    matches = days.groupBy("day").agg(F.countDistinct("match_id").alias("matches"))
-    entries = participant_entries(records, ["puuid"], keep=("match_ts",)).where(F.col("puuid").isNotNull())
-    players = (
-        entries.select(utc_day("match_ts").alias("day"), "puuid")
-        .groupBy("day")
-        .agg(F.countDistinct("puuid").alias("players"))
-    )
-    return matches.join(players, "day", "left").select(
-        "day", "matches", F.coalesce(F.col("players"), F.lit(0).cast("bigint")).alias("players")
+    """Per UTC day of play: distinct matches, and distinct players over all deliveries of those matches.
+
+    A match whose deliveries name several days counts on each of them, with all its players.
+    """
+    players = F.array_distinct(F.flatten(F.collect_set(F.coalesce(F.transform("info.participants", lambda p: p["puuid"]), F.array()))))
+    matches = records.groupBy("match_id").agg(F.collect_set(utc_day("match_ts")).alias("days"), players.alias("players"))
+    by_day = matches.select(F.explode("days").alias("day"), "players")
+    seen = by_day.select("day", F.explode("players").alias("puuid")).groupBy("day").agg(F.countDistinct("puuid").alias("players"))
+    return (
+        by_day.groupBy("day")
+        .agg(F.count(F.lit(1)).alias("matches"))
+        .join(seen, "day", "left")
+        .select("day", "matches", F.coalesce("players", F.lit(0).cast("bigint")).alias("players"))
     )
 
 

@@ -15,17 +15,18 @@ def lane_pairs(records: DataFrame) -> DataFrame:
     """Per match (newest usable delivery) and lane, the two opponents facing each other.
 
     Entries are grouped by (match, lane), a group of at most a match's size, and
-    only lanes holding exactly one champion from each of two teams are kept, so
-    no join and no pairing beyond the lane's two entries is needed.
+    only lanes with exactly two entries are kept, both with a champion and of
+    different teams, so no join and no pairing beyond the lane is needed.
     """
     newest = newest_deliveries(records, MATCHUP_FIELDS)
     entries = newest.select("match_id", F.explode("participants").alias("p")).where(
-        F.col("p.teamPosition").isin(*LANES) & F.col("p.championName").isNotNull() & F.col("p.teamId").isNotNull()
+        F.col("p.teamPosition").isin(*LANES)
     )
     lanes = entries.groupBy("match_id", F.col("p.teamPosition").alias("lane")).agg(
         F.sort_array(F.collect_list(F.struct("p.teamId", "p.championName", "p.win"))).alias("e")
     )
-    duel = lanes.where((F.size("e") == 2) & (F.col("e")[0]["teamId"] != F.col("e")[1]["teamId"]))
+    named = F.forall("e", lambda e: F.coalesce(e["championName"], F.lit("")) != "")
+    duel = lanes.where((F.size("e") == 2) & named & (F.col("e")[0]["teamId"] != F.col("e")[1]["teamId"]))
     sides = F.array(
         F.struct(F.col("e")[0].alias("me"), F.col("e")[1].alias("them")),
         F.struct(F.col("e")[1].alias("me"), F.col("e")[0].alias("them")),

@@ -169,11 +169,12 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     of ``(match_ts, info)``, so only keys and digests cross the shuffle rather
     than whole deliveries.
     """
+    played = F.unix_micros("match_ts").alias("match_us")  # JSON would cut a timestamp to milliseconds
     digests = records.select(
         "match_id",
         "ingested_at",
-        _digest(F.col("match_ts"), F.col("info"), salt=1).alias("d1"),
-        _digest(F.col("match_ts"), F.col("info"), salt=2).alias("d2"),
+        _digest(played, F.col("info"), salt=1).alias("d1"),
+        _digest(played, F.col("info"), salt=2).alias("d2"),
     )
     return (
         digests.groupBy("match_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from draftwise.operators import catalog as cat
 from draftwise.operators.participants import participant_entries
 from draftwise.plans.common import Inputs, checked_broadcast, run_folder
-from draftwise.sources import files
+from draftwise.sources import documents, files
 
 # Image host the asset links point at; a deployment passes its own.
 IMAGE_BASE = "https://images.example.org/champions"
@@ -61,8 +61,10 @@ def assets_frame(spark: SparkSession, data_dir: str, version: str = cat.ASSET_VE
 
 
 def build_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Image links of every champion of the pinned asset version."""
-    return assets_frame(spark, data_dir).select("id", "name", "splash", "icon")
+    """Image links of every champion of the pinned asset version; also written as one JSON object keyed by id."""
+    assets = assets_frame(spark, data_dir)
+    documents.write_asset_document(assets, f"{run_folder(spark, 'build_assets')}/assets")
+    return assets.select("id", "name", "splash", "icon")
 
 
 def asset_index_frame(spark: SparkSession, data_dir: str, hint: bool = True) -> DataFrame:

@@ -29,6 +29,7 @@ def jobs() -> dict[str, Job]:
         for name, fn in vars(module).items():
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
                 params = list(getattr(fn, "__code__").co_varnames[: fn.__code__.co_argcount])
-                if params == ["spark", "data_dir"]:
+                optional = len(fn.__defaults__ or ())
+                if params[:2] == ["spark", "data_dir"] and len(params) - optional == 2 and fn.__doc__:
                     found[name] = fn
     return found

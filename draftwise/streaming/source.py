@@ -9,23 +9,20 @@ from draftwise import schemas
 
 def match_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     fields: list[str] | None = None,
     info_fields: tuple[str, ...] = (),
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream of match deliveries landing as Parquet files in ``folder``.
+    """Stream of match deliveries landing as Parquet files under ``path``.
 
-    The schema is explicit and narrowed to the participant ``fields``;
-    ``file_glob`` restricts which files of the folder belong to the stream.
+    ``path`` is a folder, or a pattern of files and folders. The schema is
+    explicit and narrowed to the participant ``fields``.
     """
     reader = spark.readStream.schema(schemas.match_records_schema(fields, info_fields))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_to_end(writer, checkpoint: str) -> None:

@@ -1,9 +1,10 @@
 """Daily match volume from the delivery stream, corrected as late deliveries arrive.
 
-State per match (Spark's state store, keyed by match id) remembers the newest
-delivery seen: its ingestion time, day of play and entry count. A newer delivery
-emits a correction: minus the old delivery on its day, plus the new one on its
-day. Each micro-batch adds its corrections to the previous day table.
+State per match (Spark's state store, keyed by match id) remembers the ingestion
+time and entry count of the newest delivery seen, and every day that a delivery
+has named. A match counts on each of its days, with its newest entries. What
+changes is emitted as a correction, and each micro-batch adds its corrections to
+the previous day table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, LongType, StructField, StructType
 
 from draftwise.operators.activity import utc_day
 from draftwise.plans.store import TableStore
@@ -24,7 +25,7 @@ DELTA = StructType(
     [StructField("day", DateType()), StructField("matches", LongType()), StructField("entries", LongType())]
 )
 STATE = StructType(
-    [StructField("ingested_us", LongType()), StructField("day", DateType()), StructField("entries", LongType())]
+    [StructField("ingested_us", LongType()), StructField("days", ArrayType(DateType())), StructField("entries", LongType())]
 )
 DAILY_VOLUME = StructType(
     [StructField("day", DateType()), StructField("matches", LongType()), StructField("entries", LongType())]
@@ -41,30 +42,30 @@ def delivery_rows(stream: DataFrame) -> DataFrame:
     ).withColumn("entries", F.greatest(F.col("entries"), F.lit(0).cast("long")))
 
 
-def newest_delivery_corrections(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Corrections to the day counts when a match's newest delivery changes.
+def match_corrections(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Corrections to the day counts when a match gets a new day or a newer delivery.
 
-    The deliveries of a match arrive in chunks; only the newest so far is kept,
-    so a match delivered very many times costs one row of memory.
+    The deliveries of a match arrive in chunks; only the newest so far and the
+    different days are kept, so a match delivered very many times costs little.
     """
-    newest = None
+    before_us, before_days, before_entries = state.get if state.exists else (None, [], 0)
+    newest = None if before_us is None else (before_us, before_entries)
+    days = set(before_days)
     for chunk in batches:
-        if not len(chunk):
-            continue
-        top = chunk.sort_values(["ingested_us", "entries"]).iloc[-1]
-        if newest is None or (top["ingested_us"], top["entries"]) > (newest["ingested_us"], newest["entries"]):
-            newest = top
+        if len(chunk):
+            days.update(chunk["day"].unique())
+            top = chunk.sort_values(["ingested_us", "entries"]).iloc[-1]
+            found = int(top["ingested_us"]), int(top["entries"])
+            if newest is None or found[0] > newest[0] or (before_us is None and found > newest):
+                newest = found
     if newest is None:
         return
-    out = []
-    if state.exists:
-        seen_us, seen_day, seen_entries = state.get
-        if newest["ingested_us"] <= seen_us:
-            return
-        out.append((seen_day, -1, -int(seen_entries)))
-    out.append((newest["day"], 1, int(newest["entries"])))
-    state.update((int(newest["ingested_us"]), newest["day"], int(newest["entries"])))
-    yield pd.DataFrame(out, columns=["day", "matches", "entries"])
+    entries = newest[1]
+    out = [(day, 0, entries - before_entries) for day in before_days if entries != before_entries]
+    out += [(day, 1, entries) for day in sorted(days.difference(before_days))]
+    state.update((newest[0], sorted(days), entries))
+    if out:
+        yield pd.DataFrame(out, columns=["day", "matches", "entries"])
 
 
 def publish_volume(store: TableStore):
@@ -92,7 +93,7 @@ def publish_volume(store: TableStore):
 def stream_daily_volume(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Run the stream to its current end and return the published day table."""
     corrections = delivery_rows(stream).groupBy("match_id").applyInPandasWithState(
-        newest_delivery_corrections, DELTA, STATE, "append", GroupStateTimeout.NoTimeout
+        match_corrections, DELTA, STATE, "append", GroupStateTimeout.NoTimeout
     )
     writer = corrections.writeStream.outputMode("append").foreachBatch(publish_volume(store))
     run_to_end(writer, checkpoint)
