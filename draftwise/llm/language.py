@@ -30,6 +30,9 @@ _SINGLE = 1e-6
 # Longer runs of letters (scripts without spaces) are scored in parts, so that no probability underflows.
 _PART_BYTES = 96
 _TOGETHER = 8 << 20
+
+# Words of the sample that are fitted at a time, which bounds the driver's memory.
+_FITTED_TOGETHER = 8192
 _LETTER = r"\p{L}"
 _NO_WORD = r"[^\p{L}\p{M}]+"
 
@@ -147,27 +150,32 @@ def word_scores(words: pa.Array, trie: Trie, shares: np.ndarray) -> np.ndarray:
 
 def fitted(words: pa.Array, counts: np.ndarray, trie: Trie, rounds: int) -> np.ndarray:
     """Piece probabilities of each language, for ``counts[word, language]``, by expectation maximisation."""
-    texts = spans.texts_of(words)
-    found = cuts(texts, trie)
-    n, word = len(words), np.repeat(np.arange(len(words)), np.diff(texts.bounds))
-    mirrored = _mirrored(texts, found)
     shares = np.ones((trie.size + 1, counts.shape[1])) / (trie.size + 1)
     for _ in range(rounds):
-        before = forward(texts, found, shares)
-        ends = texts.bounds[1:] + np.arange(n)
-        after = forward(texts, mirrored, shares)
-        own = word[found.start]
-        # In the mirrored word, what follows this piece comes first.
-        rest = texts.bounds[own] + texts.bounds[own + 1] - found.end + own
-        used = before[found.start + own] * shares[found.piece] * after[rest] * (counts / before[ends])[own]
-        expected = np.zeros_like(shares)
-        _sums(expected, found.piece, used)
-        expected += 0.01
+        expected = np.full_like(shares, 0.01)
+        for at in range(0, len(words), _FITTED_TOGETHER):
+            part = slice(at, at + _FITTED_TOGETHER)
+            expected += _expected(spans.texts_of(words[part]), counts[part], trie, shares)
         shares = expected / expected.sum(axis=0)
     shares[-1] = _SINGLE
     return shares
 
 
+def _expected(texts: spans.Texts, counts: np.ndarray, trie: Trie, shares: np.ndarray) -> np.ndarray:
+    """How often each piece is used in each language, over all segmentations by their probability."""
+    found = cuts(texts, trie)
+    word = np.repeat(np.arange(len(counts)), np.diff(texts.bounds))
+    before = forward(texts, found, shares)
+    after = forward(texts, _mirrored(texts, found), shares)
+    own = word[found.start]
+    # In the mirrored word, what follows this piece comes first.
+    rest = texts.bounds[own] + texts.bounds[own + 1] - found.end + own
+    whole = before[texts.bounds[1:] + np.arange(len(counts))]
+    expected = np.zeros_like(shares)
+    _sums(expected, found.piece, before[found.start + own] * shares[found.piece] * after[rest] * (counts / whole)[own])
+    return expected
+
+
 def _mirrored(texts: spans.Texts, found: Cuts) -> Cuts:
     """The same pieces seen from the end of each word."""
     word = np.repeat(np.arange(len(texts.bounds) - 1), np.diff(texts.bounds))[found.start]

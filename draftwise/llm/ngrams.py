@@ -6,10 +6,10 @@ arc for the next word, its failure arc leads to the root, at a price, and the
 root has an arc for every word. The state after a word depends on that word
 only, so all places of a text take their step at once.
 
-The model grows with the corpus and never is in one place. Texts are dealt into
-blocks. A block counts its own words and pairs, asks for the counts of those
-that other blocks have as well, and so has just the part of the automaton that
-its texts go through.
+The model grows with the corpus and never is in one place. Texts that lie
+together in the stored table form a block. A block counts its own words and
+pairs, gets the counts of those that other blocks have as well, and so has just
+the part of the automaton that its texts go through.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from draftwise.llm import spans
 from draftwise.llm.folds import in_fold
-from draftwise.llm.store import collected, read_table
+from draftwise.llm.store import collected, read_table, stored
 
-# Tokens of a block: a task holds one block's texts and counts at a time.
-BLOCK_TOKENS = 2_000_000
+# Bytes of a block's texts: a task holds one block's texts and counts at a time.
+BLOCK_BYTES = 12 << 20
 
 # How many unseen followers a state's failure arc stands for.
 PRIOR = 100.0
@@ -79,7 +79,7 @@ def _counts(batches):
             grams, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
             n = np.bincount(which, np.concatenate([p[1] for p in parts]), len(grams)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(grams), block, np.int32)), pa.array(grams.view(np.int64)), pa.array(n)], ["block", "gram", "n"]
+                [pa.array(np.full(len(grams), block)), pa.array(grams.view(np.int64)), pa.array(n)], ["block", "gram", "n"]
             )
         waiting.clear()
 
@@ -93,7 +93,7 @@ def _counts(batches):
             own = block == at
             waiting.setdefault(at, []).append((np.concatenate([tokens[own], pairs[own]]), np.tile(learn[own], 2)))
         size += len(tokens)
-        if size > 2 * BLOCK_TOKENS:
+        if size > BLOCK_BYTES // 3:
             yield from out()
             size = 0
     yield from out()
@@ -140,17 +140,22 @@ def text_scores(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     than ASCII white space, A-Z folded, or the end of the text, so a NULL or
     empty text has one. ``n_known`` counts the tokens that training texts have;
     ``base_score`` is the probability without regard to order. A NULL ``learn``
-    counts as false. Repeated rows stay; other columns are ignored.
+    counts as false. Repeated rows stay; other columns are ignored. ``docs``
+    should come straight from files, which are read three times; rows from
+    elsewhere are stored first.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    if not rows.inputFiles():
+        rows = stored(rows, "texts")
     total = totals(rows.where("learn"))
-    blocks = 1 + (collected(rows.agg(F.sum(F.octet_length("text"))))[0][0] or 0) // (6 * BLOCK_TOKENS)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
-    dealt = rows.withColumn("block", block).repartition(blocks, "block")
+    place = [F.input_file_name(), F.input_file_block_start()]
+    sizes = rows.select(F.xxhash64(*place).alias("place"), F.octet_length("text").alias("size")).groupBy("place").agg(F.sum("size").alias("size"))
+    parts = 1 + (collected(sizes.agg(F.max("size")))[0][0] or 0) // BLOCK_BYTES
+    dealt = rows.withColumn("block", F.xxhash64(*place, F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))))
     everywhere = F.sum("n").over(Window.partitionBy("gram"))
-    counts = dealt.mapInArrow(_counts, "block int, gram long, n int").withColumn("total", everywhere)
+    counts = dealt.mapInArrow(_counts, "block long, gram long, n int").withColumn("total", everywhere)
     # A block knows what it alone has.
-    known = counts.where("total != n").select("block", "gram", "total")
+    known = stored(counts.where("total != n").select("block", "gram", "total"), "shared-counts")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         return _scores(texts, known, total, prior)

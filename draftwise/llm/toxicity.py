@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from draftwise.llm import spans
 from draftwise.llm.folds import in_fold
-from draftwise.llm.store import read_table, stored
+from draftwise.llm.store import collected, read_table, stored
 
 # Common insults in English, German, French and Spanish.
 INSULTS = (
@@ -90,12 +90,12 @@ def learned_lexicon(labelled: DataFrame, words: int = 200) -> Lexicon:
                 [pa.array(own), pa.array(toxic.astype(np.int64)), pa.array(np.bincount(which, minlength=len(own)))], ["key", "toxic", "texts"]
             )
 
-    total = labelled.agg(F.count("*"), F.sum("toxic")).first()
+    total = collected(labelled.agg(F.count("*"), F.sum("toxic")))[0]
     if not total[1]:
         return Lexicon(np.empty(0, np.int64), np.empty(0))
     toxic, other = F.col("toxic") + 0.5, F.col("texts") - F.col("toxic") + 0.5
     odds = F.log(toxic / (total[1] + 1 - toxic)) - F.log(other / (total[0] - total[1] + 1 - other))
-    found = (
+    telling = (
         labelled.select("text", "toxic")
         .mapInArrow(run, "key long, toxic long, texts long")
         .groupBy("key")
@@ -105,9 +105,8 @@ def learned_lexicon(labelled: DataFrame, words: int = 200) -> Lexicon:
         .where("surety > 3")
         .orderBy(F.desc("surety"), "key")
         .limit(words)
-        .collect()
     )
-    found.sort()
+    found = sorted(collected(telling))
     return Lexicon(np.array([r[0] for r in found], np.int64), np.array([r[1] for r in found], float))
 
 
@@ -180,17 +179,12 @@ def _raw(trees, rows: DataFrame) -> DataFrame:
     return trees.transform(_vectors(rows)).withColumn("raw", vector_to_array("probability")[1])
 
 
-def learn(labelled: DataFrame, rows: int = 40_000) -> Model | None:
-    """A model from ``labelled`` (doc_id, text, toxic 0 or 1), of which at most about ``rows`` rows, by a hash, train the trees and the calibration.
-
-    ``None`` if not both labels occur.
-    """
+def learn(labelled: DataFrame) -> Model | None:
+    """A model from ``labelled`` (doc_id, text, toxic 0 or 1), a stored table; ``None`` if not both labels occur."""
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
     lexicon = learned_lexicon(labelled.where(part < 2))
-    share = min(1.0, rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
     # The lexicon knows its own rows too well; only the others show what it is worth.
-    table = stored(features(chosen.where(part >= 2).withColumn("part", part), lexicon, ["toxic", "part"]), "toxicity-training")
+    table = stored(features(labelled.where(part >= 2).withColumn("part", part), lexicon, ["toxic", "part"]), "toxicity-training")
     if table.select("toxic").distinct().count() < 2:
         return None
     spread = table.coalesce(4)
@@ -228,10 +222,17 @@ def without_toxic(docs: DataFrame, model: Model | None) -> DataFrame:
     return _scored(whole, model, "row").where("score < 0.5").select("row.*")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, toxic) of the rows outside the held-out fold that have a label."""
-    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    return docs.select("doc_id", "text").join(known, "doc_id").where(~in_fold("doc_id", 0))
+def labelled_documents(docs: DataFrame, labels: DataFrame, rows: int = 40_000) -> DataFrame:
+    """(doc_id, text, toxic) of documents outside the held-out fold that have a label, stored.
+
+    Of more than ``rows`` labels, about as many are chosen by a hash of the id.
+    So few can be sent to every task, and no text has to move.
+    """
+    known = labels.where("toxic in (0, 1)").where(~in_fold("doc_id", 0))
+    share = rows / max(rows, known.count())
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("toxic").cast("int").alias("toxic"))), "doc_id")
+    return stored(found, "labelled-documents")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
