@@ -85,7 +85,7 @@ def _compared(docs: DataFrame, benchmark: DataFrame, min_percent: int) -> DataFr
     )
     sizes = [r[0] for r in needed.select("size").distinct().orderBy("size").collect()]  # at most four
     texts = docs.select(F.xxhash64("text").alias("text_key"), words_of("text").alias("words"))
-    found = _document_shingles(texts, sizes)
+    found = _document_shingles(texts, sizes or [SHINGLE])
 
     wanted, _ = checked_broadcast(needed.select("shingle").distinct())
     numbers = found.join(wanted, "shingle").groupBy("shingle").agg(F.count("*").alias("occurrences"))
