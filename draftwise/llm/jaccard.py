@@ -19,19 +19,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm import spans
-from draftwise.llm.links import linked_groups, with_heads
+from draftwise.llm.links import in_cells, linked_groups, with_heads
 from draftwise.llm.store import read_table, stored
 
 # Signatures that cost as much as testing one pair of sets.
 PAIR_COST = 50.0
 
-# Sets of one signature that a task compares at a time.
-CELL = 4096
-
 # Least bits of a set's parity sketch: bit i tells whether an odd number of its shingles hash to i.
 SKETCH_BITS = 1024
 
@@ -306,13 +303,7 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         return _linked(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"), rule)
 
     def candidates(rest: DataFrame) -> DataFrame:
-        """Compared within tasks; a signature of very many sets is dealt into cells, so that each two sets meet in one."""
-        parts = F.ceil(F.count("*").over(Window.partitionBy("signature")) / CELL)
-        own = F.pmod(F.xxhash64("node"), F.col("parts"))
-        cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.xxhash64("signature", F.least(x, own), F.greatest(x, own)))
-        outlines = members.select("node", "size", "brief")
-        dealt = rest.withColumn("parts", parts).select("node", "root", F.explode(cells).alias("cell")).join(outlines, "node")
-        return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: _alike(b, rule), "a long, b long")
+        return in_cells(rest, members.select("node", "size", "brief")).mapInArrow(lambda b: _alike(b, rule), "a long, b long")
 
     roots = linked_groups(shared, check, candidates)
     grouped = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -9,6 +9,9 @@ compared in a band of 2 E + 1 diagonals, one bit each.
 from __future__ import annotations
 
 import os.path
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm import spans
-from draftwise.llm.links import linked_groups, with_heads
+from draftwise.llm.links import in_cells, linked_groups, with_heads
 from draftwise.llm.store import read_table, stored
 
 _TOGETHER = 4 << 20
@@ -150,6 +153,28 @@ def _line_texts(docs: DataFrame, rule: Rule) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, content string")
 
 
+def _links_within(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
+    """Near-equal lines (a, b) that join up the roots of each cell; rows come in order of cells."""
+    rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("cell", "root", "node", "content"))))
+    for _, cell in groupby(rows, itemgetter(0)):
+        found, seen = [], []  # seen: the lines of each group so far
+        for _, root, node, content in cell:
+            line = content.encode()
+            own = [(root, node, line)]
+            apart = []
+            for group in seen:
+                if any(r == root for r, _, _ in group):
+                    own += group
+                elif other := next((n for _, n, x in group if near_equal(x, line, rule)), None):
+                    found.append((node, other))
+                    own += group
+                else:
+                    apart.append(group)
+            seen = [*apart, own]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+
+
 def line_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """(doc_id, line, first_doc_id, first_line) of every line of ``docs`` (doc_id, text) that is compared.
 
@@ -174,7 +199,10 @@ def line_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         both = pairs.join(members.toDF("a", "content_a"), "a").join(members.toDF("b", "content_b"), "b")
         return both.select("a", "b", "content_a", "content_b").mapInArrow(run, "a long, b long")
 
-    roots = linked_groups(shared, check)
+    def candidates(rest: DataFrame) -> DataFrame:
+        return in_cells(rest, members).select("cell", "node", "root", "content").mapInArrow(lambda b: _links_within(b, rule), "a long, b long")
+
+    roots = linked_groups(shared, check, candidates)
     classes = places.join(roots, "node", "left").select("doc_id", "line", F.coalesce("root", "node").alias("class"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line")
     firsts = stored(classes.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "first-lines")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from draftwise.llm.store import stored
 
+# Nodes of one signature that a task compares at a time.
+CELL = 4096
+
 Check = Callable[[DataFrame], DataFrame]
 
 
@@ -72,6 +75,19 @@ def _apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
     return stored(grouped.join(apart.select("signature"), "signature", "left_semi"), "apart")
 
 
+def in_cells(rest: DataFrame, outlines: DataFrame) -> DataFrame:
+    """``rest`` (signature, node, root) with the columns of ``outlines`` (node, ...), each ``cell`` in one partition and together.
+
+    A cell is what a task compares at a time: the nodes of a signature. Very many
+    nodes are dealt into several cells, so that each two of them meet in one.
+    """
+    parts = F.ceil(F.count("*").over(Window.partitionBy("signature")) / CELL)
+    own = F.pmod(F.xxhash64("node"), F.col("parts"))
+    cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.xxhash64("signature", F.least(x, own), F.greatest(x, own)))
+    dealt = rest.withColumn("parts", parts).select("node", "root", F.explode(cells).alias("cell")).join(outlines, "node")
+    return dealt.repartition("cell").sortWithinPartitions("cell")
+
+
 def _pairs(rest: DataFrame) -> DataFrame:
     a = rest.select("signature", F.col("node").alias("a"), F.col("root").alias("root_a"))
     b = rest.select("signature", F.col("node").alias("b"), F.col("root").alias("root_b"))

@@ -26,7 +26,7 @@ from draftwise.llm.folds import in_fold
 from draftwise.llm.store import collected, read_table, stored
 
 # Bytes of a block's texts: a task holds one block's texts and counts at a time.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 # How many unseen followers a state's failure arc stands for.
 PRIOR = 100.0
@@ -93,7 +93,7 @@ def _counts(batches):
             own = block == at
             waiting.setdefault(at, []).append((np.concatenate([tokens[own], pairs[own]]), np.tile(learn[own], 2)))
         size += len(tokens)
-        if size > BLOCK_BYTES // 3:
+        if size > BLOCK_BYTES // 2:
             yield from out()
             size = 0
     yield from out()
@@ -103,10 +103,18 @@ def _scores(texts: pa.Table, known: pa.Table, total: Totals, prior: float) -> pa
     """The walk of one block's texts; ``known`` has the counts that other blocks add to."""
     tokens, first = _tokens(spans.texts_of(texts["text"].combine_chunks()))
     learn = np.repeat(texts["learn"].to_numpy(), np.diff(first))
-    grams, which = np.unique(np.concatenate([tokens, _pairs(tokens, first)]), return_inverse=True)
-    counts = np.bincount(which, np.tile(learn, 2), len(grams))
-    counts[np.searchsorted(grams, known["gram"].to_numpy().view(np.uint64))] = known["total"].to_numpy()
-    seen, followed = counts[which[: len(tokens)]], counts[which[len(tokens) :]]
+
+    def counted(grams: np.ndarray) -> np.ndarray:
+        """The count of each gram in the training texts of all blocks."""
+        distinct, which = np.unique(grams, return_inverse=True)
+        counts = np.bincount(which, learn, len(distinct))
+        asked = known["gram"].to_numpy().view(np.uint64)
+        at = np.minimum(np.searchsorted(distinct, asked), len(distinct) - 1)
+        here = distinct[at] == asked
+        counts[at[here]] = known["total"].to_numpy()[here]
+        return counts[which]
+
+    seen, followed = counted(tokens), counted(_pairs(tokens, first))
     state = np.concatenate([[0], seen[:-1]])[: len(tokens)]
     state[first[:-1]] = seen[first[1:] - 1]  # as many texts start as end
 
