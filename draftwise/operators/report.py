@@ -8,15 +8,17 @@ favourite roles, ``k`` recommendations).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftwise.functions import (
     FEATURES,
     attribute_band,
     attribute_pct,
+    display_tenths,
     dominant_attribute,
     parse_player_id,
+    player_title,
     python_round,
     roles_text,
 )
@@ -54,6 +56,35 @@ def resolve_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     return joined.select("request_id", "player_id", "name", "tag", status.alias("status"), "puuid")
 
 
+def folded(text: Column | str) -> Column:
+    """Lower case, without white space and invisible format characters."""
+    return F.lower(F.regexp_replace(text, r"[\p{IsWhite_Space}\p{Cf}]+", ""))
+
+
+def suggest_accounts(resolved: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts that an unknown id means if case, white space and invisible characters are ignored.
+
+    ``resolved`` is the output of ``resolve_accounts``. All fitting accounts are listed.
+    """
+    key = lambda name, tag: [folded(name).alias("folded_name"), folded(tag).alias("folded_tag")]
+    unknown = resolved.where(F.col("status") == F.lit("unknown_account")).select("request_id", *key("name", "tag"))
+    known = accounts.select("puuid", F.concat_ws("#", "game_name", "tag_line").alias("suggestion"), *key("game_name", "tag_line"))
+    found = unknown.where("folded_name != '' and folded_tag != ''").join(known, ["folded_name", "folded_tag"])
+    return found.select("request_id", "puuid", "suggestion")
+
+
+def profile_labels(reports: DataFrame) -> DataFrame:
+    """The heading, roles and one-decimal figures that the page shows for each answered request."""
+    answered = reports.where(F.col("status") == F.lit("ok"))
+    return answered.select(
+        "request_id",
+        player_title("name", "tag").alias("title"),
+        roles_text("favorite_roles").alias("roles"),
+        *[display_tenths(f"profile.{f}").alias(f) for f in ("attack", "defense", "magic")],
+        *[F.col(f"profile.{dst}").alias(dst) for _, dst in PROFILE_STATS],
+    )
+
+
 def rounded_profile(profiles: DataFrame, by: str = "puuid") -> DataFrame:
     """The profile struct of a report: attributes to 2 decimals, stats to 1, Python rounding."""
     fields = [python_round(f, 2).alias(f) for f in FEATURES]

@@ -74,6 +74,9 @@ class Inputs:
     def requests(self) -> DataFrame:
         return tables.read_requests(self.spark, self.path("recommendation_requests"))
 
+    def served(self) -> DataFrame:
+        return tables.read_served(self.spark, self.path("served_recommendations"))
+
     def feed(self) -> DataFrame:
         return tables.read_champion_feed(self.spark, self.path("champion_feed"))
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from draftwise import schemas
 from draftwise.operators import history as hist
 from draftwise.operators import matchups
 from draftwise.operators import profile as prof
 from draftwise.operators import recommend as rec
+from draftwise.operators import teams
+from draftwise.operators.meta import META_FIELDS, build_meta
 from draftwise.plans.common import Inputs, checked_broadcast, run_folder
 from draftwise.plans.matches import build_meta_table
+from draftwise.plans.store import TableStore, new_version
 from draftwise.sources import files
 
 
@@ -106,6 +110,20 @@ def format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.format_profile(player_profiles(spark, data_dir))
 
 
+def kept_meta(spark: SparkSession, data_dir: str, root: str, before: str, min_games: int = 100) -> tuple[DataFrame, bool]:
+    """The meta table under ``root``, built from the deliveries ingested ``before`` if there is none yet.
+
+    A table counts as there once it is complete, so a stopped build is done again.
+    """
+    store = TableStore(spark, root)
+    if store.current() is None:
+        records = Inputs(spark, data_dir).records(META_FIELDS, ()).where(F.col("ingested_at") < F.to_timestamp(F.lit(before)))
+        version = new_version()
+        store.write("meta", build_meta(records, min_games), version)
+        store.publish(version, ["meta"])
+    return checked_broadcast(store.read("meta", schemas.META))
+
+
 def stored_meta(spark: SparkSession, data_dir: str, min_games: int = 100) -> tuple[DataFrame, bool]:
     """Build and store the meta table, read it back with its schema, check its size."""
     meta = build_meta_table(spark, data_dir, f"{run_folder(spark, 'meta')}/meta", min_games)
@@ -184,3 +202,13 @@ def player_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def champion_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's champion pool: distinct champions, the most played one and its share."""
     return matchups.champion_pool(history_frame(spark, data_dir))
+
+
+def champion_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate of every two champions on one team, over each match once."""
+    return teams.champion_synergy(Inputs(spark, data_dir).records(teams.SYNERGY_FIELDS, ()))
+
+
+def usual_teammates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's five most frequent teammates, with games and wins together."""
+    return teams.usual_teammates(Inputs(spark, data_dir).records(teams.TEAMMATE_FIELDS, ()))

@@ -401,9 +401,10 @@ FROM entries WHERE p.puuid IS NOT NULL GROUP BY 1"""
 _DAY = "CAST(match_ts AT TIME ZONE 'UTC' AS DATE)"
 
 DAILY_MATCH_VOLUME = f"""WITH {ENTRIES},
-m AS (SELECT {_DAY} AS day, count(DISTINCT match_id)::BIGINT AS matches FROM match_records GROUP BY 1),
-pl AS (SELECT {_DAY} AS day, count(DISTINCT p.puuid)::BIGINT AS players FROM entries GROUP BY 1)
-SELECT m.day, m.matches, coalesce(pl.players, 0)::BIGINT AS players FROM m LEFT JOIN pl ON pl.day = m.day"""
+days AS (SELECT DISTINCT match_id, {_DAY} AS day FROM match_records),
+players AS (SELECT DISTINCT match_id, p.puuid AS puuid FROM entries WHERE p.puuid IS NOT NULL)
+SELECT day, count(DISTINCT match_id)::BIGINT AS matches, count(DISTINCT puuid)::BIGINT AS players
+FROM days LEFT JOIN players USING (match_id) GROUP BY day"""
 
 INGESTION_LAG = f"""
 SELECT {_DAY} AS day, count(*)::BIGINT AS deliveries,
@@ -596,15 +597,12 @@ SELECT id AS key, id, name, splash, icon,
 FROM assets"""
 
 
-STREAM_DAILY_VOLUME = """
+STREAM_DAILY_VOLUME = f"""
 WITH newest AS (
-  SELECT match_id, match_ts, coalesce(len(info.participants), 0) AS n,
-         row_number() OVER (PARTITION BY match_id
-                            ORDER BY ingested_at DESC, coalesce(len(info.participants), 0) DESC) AS rn
-  FROM match_records
-)
-SELECT CAST(match_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS matches, sum(n)::BIGINT AS entries
-FROM newest WHERE rn = 1 GROUP BY 1"""
+  SELECT match_id, arg_max(coalesce(len(info.participants), 0), (ingested_at, coalesce(len(info.participants), 0))) AS n
+  FROM match_records GROUP BY match_id
+), days AS (SELECT DISTINCT match_id, {_DAY} AS day FROM match_records)
+SELECT day, count(*)::BIGINT AS matches, sum(n)::BIGINT AS entries FROM days JOIN newest USING (match_id) GROUP BY day"""
 
 STREAM_RECENT_HISTORY = f"""WITH {NEWEST_DELIVERIES},
 firsts AS (
@@ -742,10 +740,9 @@ lane_entries AS (
   SELECT match_id, p.teamPosition AS lane, p.teamId AS team_id, p.championName AS champion, p.win AS win
   FROM newest_entries
   WHERE p.teamPosition IN ('TOP', 'JUNGLE', 'MIDDLE', 'BOTTOM', 'UTILITY')
-    AND p.championName IS NOT NULL AND p.teamId IS NOT NULL
 ), duels AS (
   SELECT match_id, lane FROM lane_entries GROUP BY match_id, lane
-  HAVING count(*) = 2 AND count(DISTINCT team_id) = 2
+  HAVING count(*) = 2 AND count(DISTINCT team_id) = 2 AND count(NULLIF(champion, '')) = 2
 ), sides AS (
   SELECT a.lane, a.champion, b.champion AS opponent, a.win
   FROM lane_entries a JOIN lane_entries b

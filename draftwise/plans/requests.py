@@ -10,9 +10,10 @@ from draftwise.operators import history as hist
 from draftwise.operators import profile as prof
 from draftwise.operators import recommend as rec
 from draftwise.operators import report as rep
+from draftwise.operators import uptake
 from draftwise.plans.catalog import asset_index_frame
 from draftwise.plans.common import Inputs, run_folder
-from draftwise.plans.players import classify, history_frame, stored_meta
+from draftwise.plans.players import classify, history_frame, kept_meta, stored_meta
 from draftwise.sources import documents
 
 
@@ -114,3 +115,39 @@ def profile_cards(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("magic").isNotNull() & F.col("difficulty").isNotNull()
     ).select("puuid", *FEATURES)
     return rep.profile_cards(with_profile, prof.favorite_roles(h))
+
+
+def suggest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For ids that find no account, the accounts that differ only in case, white space or invisible characters."""
+    inputs = Inputs(spark, data_dir)
+    return rep.suggest_accounts(rep.resolve_accounts(inputs.requests(), inputs.accounts()), inputs.accounts())
+
+
+def profile_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts and figures above the recommendations of each answered request."""
+    return rep.profile_labels(player_report_frame(spark, data_dir))
+
+
+def serve_recommendations(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: str = "2026-08-01T00:00:00Z"
+) -> DataFrame:
+    """Answer all requests from the meta table kept under ``root``, unrounded.
+
+    The first run builds the table from the deliveries known at ``as_of``; later
+    runs only read it, so serving never counts wins anew.
+    """
+    meta, small = kept_meta(spark, data_dir, root or run_folder(spark, "serving"), as_of)
+    champions = Inputs(spark, data_dir).champions()
+    resolved, history = requested_history(spark, data_dir)
+    history = history.checkpoint()
+    answered = _statuses(resolved, history, prof.player_profiles(prof.by_player(history), champions)).where("status = 'ok'")
+    top = rec.recommend(history, meta, champions, broadcast_meta=small)
+    return answered.select("request_id", "puuid").join(top, "puuid").select(
+        "request_id", "rank", "champion", "role", "win_rate", "games", "score"
+    )
+
+
+def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether players later played the champions recommended to them, and won."""
+    inputs = Inputs(spark, data_dir)
+    return uptake.recommendation_uptake(inputs.served(), inputs.records(uptake.UPTAKE_FIELDS, ()))

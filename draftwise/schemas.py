@@ -113,6 +113,16 @@ RECOMMENDATION_REQUESTS = StructType(
     ]
 )
 
+SERVED_RECOMMENDATIONS = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("puuid", StringType()),
+        StructField("served_at", TimestampType()),
+        StructField("rank", IntegerType()),
+        StructField("champion", StringType()),
+    ]
+)
+
 CHAMPION_INFO = StructType(
     [
         StructField("attack", IntegerType()),

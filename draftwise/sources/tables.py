@@ -41,6 +41,11 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RECOMMENDATION_REQUESTS).parquet(path)
 
 
+def read_served(spark: SparkSession, path: str) -> DataFrame:
+    """The log of the champions shown in answer to requests."""
+    return spark.read.schema(schemas.SERVED_RECOMMENDATIONS).parquet(path)
+
+
 def read_champion_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CHAMPION_FEED).parquet(path)
 
