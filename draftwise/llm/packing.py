@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -125,6 +126,12 @@ class WordEncoder:
         return ids[at], ends[words.first]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """A Python worker keeps the words that it has encoded from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, size: int, end_id: int) -> DataFrame:
     """(doc_id, piece, start, length, ids) for every row of ``docs`` (doc_id, text).
 
@@ -134,7 +141,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, size: int, end_id: int) -
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_json)
+        encode = _encoder(tokenizer_json)
         for batch in spans.sliced(batches, "text", _TOGETHER):
             ids, first = encode(spans.texts_of(batch["text"]))
             doc, piece, start, length, content = [], [], [], [], []
