@@ -33,10 +33,11 @@ _FIXED = {
     "access": re.compile(r"AKIA[A-Z0-9]{12,}"),
     "hex": re.compile(r"[0-9a-f]{32,}"),
 }
-_CONTEXT = re.compile(
-    r"""(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key)["']?[\x20]*(?:[:=]|is)[\x20]*["']?([^\s"']{8,})""",
-    re.IGNORECASE | re.ASCII,
-)
+_NAME = r"(?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key)"
+_CONTEXT = re.compile(_NAME + r"""["']?[\x20]*(?:[:=]|is)[\x20]*["']?([^\s"']{8,})""", re.IGNORECASE | re.ASCII)
+# The next setting of a URL or connection string, which ends the value before it.
+_NEXT = re.compile(r"[&;,?|][\w.-]{0,40}?" + _NAME + "[:=]", re.IGNORECASE | re.ASCII)
+_CLOSING = ",;:.)]}>&`"
 
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d")
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
@@ -99,12 +100,21 @@ def fixed_forms(text: str) -> list[Finding]:
 
 
 def hidden_values(text: str, known: list[Finding], guesses: Guesses, least: float) -> list[Finding]:
-    """Other values in a credential's place that take at least ten to the power ``least`` guesses."""
-    return [
-        Finding(match.start(1), 3, match.end(1))
-        for match in _CONTEXT.finditer(text)
-        if all(match.end(1) <= f.start or f.end <= match.start(1) for f in known) and guesses(match[1]) >= least
-    ]
+    """Other values in a credential's place that take at least ten to the power ``least`` guesses.
+
+    A value that begins in a known finding counts if it runs on past it, by more than closing punctuation.
+    """
+    found, at = [], 0
+    while match := _CONTEXT.search(text, at):
+        start, at = match.span(1)
+        if following := _NEXT.search(text, start, at):
+            at = following.start()
+        value = text[start:at]
+        reach = start + len(value.rstrip(_CLOSING))
+        beyond = all(at <= f.start or f.end <= start or f.end < reach for f in known)
+        if len(value) >= _MIN_ASSIGNED and beyond and guesses(value) >= least:
+            found.append(Finding(start, 3, at))
+    return found
 
 
 def common_words(tokenizer_file: str) -> dict[str, int]:
