@@ -189,18 +189,20 @@ def line_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """``docs`` (doc_id, text and others) with each class of near-equal lines kept only where it comes first.
 
-    A document that had lines and loses all it had is left out; one that is NULL
-    or blank, or without a ``doc_id``, stays as it is. Rows that repeat a
-    ``doc_id`` lose the same lines.
+    A document that loses all its compared lines is left out, whatever short
+    lines it has besides: they are what remains of a copy. One without compared
+    lines or without a ``doc_id`` stays as it is. Rows that repeat a ``doc_id``
+    lose the same lines.
     """
     classes = line_classes(docs, rule)
-    repeated = classes.where("doc_id != first_doc_id or line != first_line")
-    dropped = repeated.groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    repeated = F.expr("doc_id != first_doc_id or line != first_line")
+    lost = classes.groupBy("doc_id").agg(F.collect_set(F.when(repeated, F.col("line"))).alias("dropped"), F.every(repeated).alias("copied"))
+    dropped = lost.where(F.size("dropped") > 0)
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda line, at: ~F.array_contains("dropped", at.cast("int")))
     text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     cut = docs.join(dropped, "doc_id", "left").withColumn("text", text)
-    return cut.where(F.col("dropped").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    return cut.where(F.col("dropped").isNull() | ~F.col("copied")).select(docs.columns)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,13 @@ def test_line_classes_equal_a_comparison_of_all_lines(spark):
         assert kept.get(i) == ("\n".join(left) if "".join(left).strip() or len(left) == 4 else None)
 
 
+def test_copies_leave_with_their_short_lines(spark):
+    text = "A first line that is compared\nshort.\nAnother line that is compared"
+    docs = t.table(spark, [text, text, f"{text}\nA line that only this text has", "short."])
+    kept = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(docs).collect()}
+    assert kept == {0: text, 2: "short.\nA line that only this text has", 3: "short."}
+
+
 @pytest.mark.parametrize("capacity", [packing.Capacity(), packing.Capacity(100, 7, 2500), packing.Capacity(100, 7, 2500, rule="product")])
 def test_plan_keeps_every_capacity_and_places_everything(capacity):
     rng = random.Random(8)
