@@ -3,8 +3,9 @@
 The features are rates that do not depend on a text's subject: insults from a
 stated list and from words that labelled toxic texts use more than others, how
 near they stand to an address in the second person, capitals, punctuation and
-disguised spellings. Lexicon, trees and calibration each learn from rows of
-their own, so that none trusts what another has memorised.
+disguised spellings. The lexicon learns from rows of its own, so that the trees
+do not trust what it has memorised. Trees and calibration share the other rows:
+labels are few, and with half of them each the scores of new texts get worse.
 """
 
 from __future__ import annotations
