@@ -1,15 +1,16 @@
-"""Log probabilities of whole texts under word pairs, read off a weighted automaton with failure arcs.
+"""Log probabilities of whole texts under word triples, read off a weighted automaton with failure arcs.
 
-Every word of the training texts is a state, and so is the start of a text. An
-arc leads from a state to each word that has followed it. Where a state has no
-arc for the next word, its failure arc leads to the root, at a price, and the
-root has an arc for every word. The state after a word depends on that word
-only, so all places of a text take their step at once.
+Every pair of neighbouring words of the training texts is a state, and so are
+every word and the start of a text. An arc leads from a state to each word that
+has followed it. Where a state has no arc for the next word, its failure arc
+leads on at a price: from a pair to its second word, from a word to the root,
+which has an arc for every word. The state after a word depends on that word and
+the one before only, so all places of a text take their step at once.
 
 The model grows with the corpus and never is in one place. Texts that lie
-together in the stored table form a block. A block counts its own words and
-pairs, gets the counts of those that other blocks have as well, and so has just
-the part of the automaton that its texts go through.
+together in the stored table form a block. A block counts its own words, pairs
+and triples, gets the counts of those that other blocks have as well, and so has
+just the part of the automaton that its texts go through.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from draftwise.llm.store import collected, read_table, stored
 # Bytes of a block's texts: a task holds one block's texts and counts at a time.
 BLOCK_BYTES = 8 << 20
 
-# How many unseen followers a state's failure arc stands for.
+# How many unseen followers the failure arc of a word stands for, and that of a pair.
 PRIOR = 100.0
+PAIR_PRIOR = 10.0
 
 _TOGETHER = 4 << 20
 _END = np.uint64(0x1F83D9ABFB41BD6B)  # the end of a text, and the state at its start
@@ -57,6 +59,18 @@ def _pairs(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return spans.mixed(before * _MIX + tokens)
 
 
+def _triples(tokens: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Keys of each token with the pair that ends before it; those of first tokens have no meaning."""
+    return spans.mixed(np.concatenate([[_END], pairs[:-1]])[: len(tokens)] * _MIX + tokens)
+
+
+def _later(first: np.ndarray) -> np.ndarray:
+    """Whether each token has another before it in its text."""
+    later = np.ones(first[-1], bool)
+    later[first[:-1]] = False
+    return later
+
+
 def totals(learning: DataFrame) -> Totals:
     """Counts over all texts of ``learning`` (text)."""
 
@@ -71,17 +85,21 @@ def totals(learning: DataFrame) -> Totals:
 
 
 def _counts(batches):
-    """(block, gram, n) for the words and pairs of a task's texts; n counts training texts only."""
+    """(block, gram, n) for the words, pairs and triples of a task's texts; n counts training texts only."""
     waiting: dict[int, list] = {}
 
     def out():
-        for block, parts in waiting.items():
-            grams, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-            n = np.bincount(which, np.concatenate([p[1] for p in parts]), len(grams)).astype(np.int32)
+        while waiting:
+            block, parts = waiting.popitem()
+            grams, learn = (np.concatenate(p) for p in zip(*parts))
+            del parts
+            order = np.argsort(grams)
+            grams, learn = grams[order], learn[order]
+            first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+            grams, n = grams[first], np.add.reduceat(learn, first, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(grams), block)), pa.array(grams.view(np.int64)), pa.array(n)], ["block", "gram", "n"]
             )
-        waiting.clear()
 
     size = 0
     for batch in spans.sliced(batches, "text", _TOGETHER):
@@ -89,9 +107,12 @@ def _counts(batches):
         learn = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), np.diff(first))
         block = np.repeat(batch["block"].to_numpy(), np.diff(first))
         pairs = _pairs(tokens, first)
+        triples, later = _triples(tokens, pairs), _later(first)
         for at in np.unique(block).tolist():
             own = block == at
-            waiting.setdefault(at, []).append((np.concatenate([tokens[own], pairs[own]]), np.tile(learn[own], 2)))
+            longer = own & later
+            grams = np.concatenate([tokens[own], pairs[own], triples[longer]])
+            waiting.setdefault(at, []).append((grams, np.concatenate([learn[own], learn[own], learn[longer]])))
         size += len(tokens)
         if size > BLOCK_BYTES // 2:
             yield from out()
@@ -99,12 +120,12 @@ def _counts(batches):
     yield from out()
 
 
-def _scores(texts: pa.Table, known: pa.Table, total: Totals, prior: float) -> pa.Table:
+def _scores(texts: pa.Table, known: pa.Table, total: Totals, prior: float, pair_prior: float) -> pa.Table:
     """The walk of one block's texts; ``known`` has the counts that other blocks add to."""
     tokens, first = _tokens(spans.texts_of(texts["text"].combine_chunks()))
     learn = np.repeat(texts["learn"].to_numpy(), np.diff(first))
 
-    def counted(grams: np.ndarray) -> np.ndarray:
+    def counted(grams: np.ndarray, learn: np.ndarray) -> np.ndarray:
         """The count of each gram in the training texts of all blocks."""
         distinct, which = np.unique(grams, return_inverse=True)
         counts = np.bincount(which, learn, len(distinct))
@@ -114,14 +135,21 @@ def _scores(texts: pa.Table, known: pa.Table, total: Totals, prior: float) -> pa
         counts[at[here]] = known["total"].to_numpy()[here]
         return counts[which]
 
-    seen, followed = counted(tokens), counted(_pairs(tokens, first))
+    pairs, later = _pairs(tokens, first), _later(first)
+    seen, followed = counted(tokens, learn), counted(pairs, learn)
+    continued = np.zeros(len(tokens))
+    if later.any():
+        continued[later] = counted(_triples(tokens, pairs)[later], learn[later])
     state = np.concatenate([[0], seen[:-1]])[: len(tokens)]
     state[first[:-1]] = seen[first[1:] - 1]  # as many texts start as end
 
     root = (seen + 0.5) / (total.tokens + 0.5 * (total.distinct + 1))
-    arc = np.log10((followed + prior * root) / (state + prior))
-    failure = np.log10(prior / (state + prior)) + np.log10(root)
-    walk = np.where(followed > 0, arc, failure)
+    after_word = (followed + prior * root) / (state + prior)
+    # A text's first word follows its start, which is no pair.
+    pair = np.where(later, np.concatenate([[0], followed[:-1]])[: len(tokens)], 0)
+    arc = np.log10((continued + pair_prior * after_word) / (pair + pair_prior))
+    failure = np.log10(pair_prior / (pair + pair_prior)) + np.log10(after_word)
+    walk = np.where(continued > 0, arc, failure)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, first[:-1])
@@ -141,7 +169,7 @@ def _scores(texts: pa.Table, known: pa.Table, total: Totals, prior: float) -> pa
 SCHEMA = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def text_scores(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
+def text_scores(docs: DataFrame, prior: float = PRIOR, pair_prior: float = PAIR_PRIOR) -> DataFrame:
     """One row for every row of ``docs`` (doc_id, text, learn) with its base-10 log probability.
 
     Rows with ``learn`` train the model. A token is a run of characters other
@@ -166,7 +194,7 @@ def text_scores(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     known = stored(counts.where("total != n").select("block", "gram", "total"), "shared-counts")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        return _scores(texts, known, total, prior)
+        return _scores(texts, known, total, prior, pair_prior)
 
     return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, SCHEMA)
 

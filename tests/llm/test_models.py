@@ -64,11 +64,15 @@ def test_text_scores_equal_a_plain_walk(spark):
     tokens = [[*t.words(t.folded(x)), None] for x in texts]
     single = collections.Counter(w for x in tokens[:9] for w in x)
     pairs = collections.Counter(p for x in tokens[:9] for p in zip([None, *x], x))
-    n, prior = sum(single.values()), 10.0
-    rows = sorted(ngrams.text_scores(docs, prior).collect())
+    triples = collections.Counter(p for x in tokens[:9] for p in zip([None, *x], x, x[1:]))
+    n, prior, pair_prior = sum(single.values()), 10.0, 3.0
+    rows = sorted(ngrams.text_scores(docs, prior, pair_prior).collect())
     for row, own in zip(rows, tokens):
         root = [(single[w] + 0.5) / (n + 0.5 * (len(single) + 1)) for w in own]
         walk = [math.log10((pairs[a, b] + prior * p) / (single[a] + prior)) for a, b, p in zip([None, *own], own, root)]
+        for i in range(1, len(own)):
+            a, b, c = [None, *own][i - 1 : i + 2]
+            walk[i] = math.log10((triples[a, b, c] + pair_prior * 10 ** walk[i]) / (pairs[a, b] + pair_prior))
         assert row["n_tokens"] == len(own) and row["train_tokens"] == n
         assert row["n_known"] == sum(single[w] > 0 for w in own)
         assert math.isclose(row["base_score"], sum(map(math.log10, root)), abs_tol=1e-9)
