@@ -63,8 +63,8 @@ def mixed(keys: np.ndarray) -> np.ndarray:
 
 
 def texts_of(column: pa.Array) -> Texts:
-    """NULL counts as an empty text."""
-    column = pa.concat_arrays([column.cast(pa.large_string()).fill_null("")])
+    """NULL counts as an empty text. Takes strings and binary values."""
+    column = pa.concat_arrays([column.cast(pa.large_binary()).fill_null(b"")])
     _, bounds, data = column.buffers()
     if not len(column) or data is None:
         return Texts(np.empty(0, np.uint8), np.zeros(len(column) + 1, np.int64))
@@ -72,6 +72,11 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def lowered(texts: Texts) -> Texts:
+    """The same texts with A-Z folded."""
+    return Texts(_LOWER.astype(np.uint8)[texts.data], texts.bounds)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``size`` bytes of text, or of one row."""
     for batch in batches:
