@@ -32,7 +32,7 @@ TRIGGER = 16
 # Different phrases that a task sorts at a time. With more phrases of one trigger
 # than CROWD, their strings are grouped by key instead, in as many tasks as it takes.
 PHRASES = 50_000
-CROWD = 2_000
+CROWD = 500
 
 _BLOCK = spans.SLICE_BYTES
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -112,7 +112,9 @@ def shared_triggers(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["trigger", "low", "high"])
 
     found = docs.mapInArrow(run, "trigger long, low long, high long")
-    return found.groupBy("trigger").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("trigger")
+    # A task has few rows of a trigger: adding them up before they move gains nothing.
+    dealt = found.repartition("trigger").groupBy("trigger").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return dealt.where("low < high").select("trigger")
 
 
 def parse(docs: DataFrame, length: int) -> DataFrame:
@@ -155,17 +157,29 @@ def _strings(content: pa.Array, length: int) -> tuple[spans.Texts, np.ndarray, n
 
 
 def suffix_order(data: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the suffixes that begin at ``start``, as far as ``length`` bytes, and where each differs from the one before."""
+    """The order of the suffixes that begin at ``start``, as far as ``length`` bytes, and where each differs from the one before.
+
+    Sorts by five bytes at a time, the last ones first. A number holds five bytes
+    and the suffix's rank so far, which is much faster than sorting indexes. Up
+    to 2**24 suffixes.
+    """
     padded = np.append(data, np.zeros(8, np.uint8)).tobytes()
     eight = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
-    words = [eight[start + at].astype(np.uint64) for at in range(0, length, 8)]
-    if length % 8:
-        words[-1] >>= np.uint64(8 * (8 - length % 8))
-    order = np.lexsort(words[::-1])
-    new = np.zeros(len(order), bool)
+    rank_bits, order = np.uint64(24), np.arange(len(start))
+    ranks = order.astype(np.uint64)
+    new = np.zeros(len(start), bool)
+    for at in reversed(range(0, length, 5)):
+        word = eight[start + at].astype(np.uint64) >> rank_bits
+        if at + 5 > length:
+            word >>= np.uint64(8 * (at + 5 - length))
+        numbers = np.sort(word[order] << rank_bits | ranks)
+        moved = (numbers & np.uint64((1 << 24) - 1)).astype(np.int64)
+        order = order[moved]
+    for at in range(0, length, 8):
+        at = min(at, length - 8)
+        word = eight[start + at][order]
+        new[1:] |= word[1:] != word[:-1]
     new[:1] = True
-    for word in words:
-        new[1:] |= np.diff(word[order]) != 0
     return order, new
 
 
@@ -272,7 +286,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("place", F.coalesce("doc_id", last))
     texts = docs.select("text", "place")
     shared = stored(shared_triggers(texts, length), "shared-triggers")
-    found = stored(parse(texts, length).join(shared, "trigger", "left_semi"), "parse")
+    found = stored(parse(texts, length).join(shared.hint("shuffle_hash"), "trigger", "left_semi"), "parse")
     firsts = stored(found.groupBy("trigger", "phrase").agg(F.min("place").alias("place"), F.max("place").alias("last")), "phrases")
 
     together = firsts.groupBy("trigger").count().where("count > 1")
@@ -282,7 +296,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     contents = stored(contents.join(unlike.select("phrase", "crowded"), "phrase"), "phrase-texts")
     parts = dictionary_repeats(contents, length)
 
-    copies = found.join(firsts.where("place < last").selectExpr("phrase", "place as first"), "phrase").where("first < place")
+    copied = firsts.where("place < last").selectExpr("phrase", "place as first").hint("shuffle_hash")
+    copies = found.join(copied, "phrase").where("first < place")
     whole = copies.groupBy("place").agg(F.collect_set("phrase").alias("whole"))
     parts = parts.groupBy("place").agg(F.collect_list(F.struct("phrase", "start", "end")).alias("parts"))
     cuts = stored(whole.join(parts, "place", "full"), "repeats")
