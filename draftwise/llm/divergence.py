@@ -19,9 +19,9 @@ from draftwise.llm import spans
 from draftwise.llm.store import collected, read_table, stored
 
 # Entries (term and source) that a task holds before it writes its stripes out.
-STRIPE_ENTRIES = 2_000_000
+STRIPE_ENTRIES = 500_000
 
-_TOGETHER = 4 << 20
+_TOGETHER = 2 << 20
 _SCALE = 1_000_000_000
 
 _OUTSIDE = np.ones(256, bool)

@@ -29,10 +29,9 @@ from draftwise.llm.store import read_table, stored
 LENGTH = 50
 TRIGGER = 16
 
-# Different phrases that a task sorts at a time. With more phrases of one trigger
-# than CROWD, their strings are grouped by key instead, in as many tasks as it takes.
+# Different phrases that a task sorts at a time. Where one trigger has more of them,
+# their strings are grouped by key instead, in as many tasks as it takes.
 PHRASES = 50_000
-CROWD = 500
 
 _BLOCK = spans.SLICE_BYTES
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -290,7 +289,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     firsts = stored(found.groupBy("trigger", "phrase").agg(F.min("place").alias("place"), F.max("place").alias("last")), "phrases")
 
     together = firsts.groupBy("trigger").count().where("count > 1")
-    unlike = stored(firsts.join(together, "trigger").select("phrase", "place", (F.col("count") > CROWD).alias("crowded")), "unlike-phrases")
+    unlike = stored(firsts.join(together, "trigger").select("phrase", "place", (F.col("count") > PHRASES).alias("crowded")), "unlike-phrases")
     asked = unlike.groupBy("place").agg(F.collect_list("phrase").alias("wanted"))
     contents = _phrase_texts(texts, asked, length).dropDuplicates(["phrase"])
     contents = stored(contents.join(unlike.select("phrase", "crowded"), "phrase"), "phrase-texts")

@@ -116,10 +116,9 @@ def plain_repeats(docs: list[tuple[int | None, str | None]], length: int) -> lis
     return out
 
 
-@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
-def test_repeats_equal_a_plain_search(spark, monkeypatch, crowd):
-    monkeypatch.setattr(repeats, "CROWD", crowd)
-    monkeypatch.setattr(repeats, "PHRASES", 40)
+@pytest.mark.parametrize("phrases", [repeats.PHRASES, 40, 1])
+def test_repeats_equal_a_plain_search(spark, monkeypatch, phrases):
+    monkeypatch.setattr(repeats, "PHRASES", phrases)
     rng = random.Random(4)
     passages = [t.prose(i, ["ab", "é", "cde", "fghij", "漢字", "k\n"], 12 + 6 * i) for i in range(8)]
     texts = [*t.ODD, "x" * 49, "x" * 50]
