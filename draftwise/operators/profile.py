@@ -8,7 +8,7 @@ another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwise.functions import FEATURES, normalize_key, python_round
@@ -86,21 +86,29 @@ def attribute_sums(champions: DataFrame, key_mode: str = "exact") -> DataFrame:
     return lookup.groupBy("_key").agg(*aggs)
 
 
+def _profile_means() -> list[Column]:
+    """Means over the games joined to ``attribute_sums``, as if to the champion rows themselves.
+
+    A game whose champion has several rows weighs as many times, also in kills,
+    assists and vision; one without a row weighs once, in those alone.
+    """
+    aggs = []
+    for f in FEATURES:
+        total, count = F.sum(f"_s_{f}"), F.sum(f"_c_{f}")
+        aggs.append(F.when(count > 0, total / count).alias(f))
+    weight = F.coalesce("_rows", F.lit(1))
+    for src, dst in PROFILE_STATS:
+        aggs.append((F.sum(F.col(src) * weight) / F.sum(F.when(F.col(src).isNotNull(), weight))).alias(dst))
+    return [*aggs, F.count("_rows").alias("matched_games")]
+
+
 def player_profiles(history: DataFrame, champions: DataFrame, key_mode: str = "exact", by: str = "puuid") -> DataFrame:
     """Play-style profile per player: attribute means over matched games, stat means over all."""
     sums = attribute_sums(champions, key_mode)
     keyed = history.withColumn("_key", champion_key(F.col("champion"), key_mode))
     joined = keyed.join(sums, "_key", "left")
-    aggs = []
-    for f in FEATURES:
-        total, count = F.sum(f"_s_{f}"), F.sum(f"_c_{f}")
-        aggs.append(F.when(count > 0, total / count).alias(f))
-    aggs += [F.avg(src).alias(dst) for src, dst in PROFILE_STATS]
-    aggs += [
-        F.count(F.lit(1)).alias("games"),
-        F.count("_rows").alias("matched_games"),
-    ]
-    return joined.groupBy(by).agg(*aggs)
+    *means, matched = _profile_means()
+    return joined.groupBy(by).agg(*means, F.count(F.lit(1)).alias("games"), matched)
 
 
 def format_profile(profiles: DataFrame, by: str = "puuid") -> DataFrame:
@@ -154,11 +162,7 @@ def player_summary(
     aggs = [F.count(F.lit(1)).alias("games"), F.collect_set("champion").alias("_played")]
     aggs.append(F.collect_list(F.struct(F.col("role").alias("role"))).alias("_roles"))
     if champions is not None:
-        for f in FEATURES:
-            total, count = F.sum(f"_s_{f}"), F.sum(f"_c_{f}")
-            aggs.append(F.when(count > 0, total / count).alias(f))
-        aggs += [F.avg(src).alias(dst) for src, dst in PROFILE_STATS]
-        aggs.append(F.count("_rows").alias("matched_games"))
+        aggs += _profile_means()
     summary = rows.groupBy(by).agg(*aggs)
     roles = F.col("_roles")
     distinct = F.array_distinct(F.transform(roles, lambda x: x["role"]))

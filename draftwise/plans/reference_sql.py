@@ -125,10 +125,11 @@ profiles AS (
   FROM history h JOIN champion_attrs c ON c.champion = h.champion
   GROUP BY h.puuid
 ), stats AS (
-  SELECT puuid, avg(kills)::DOUBLE AS avg_kills, avg(assists)::DOUBLE AS avg_assists,
-         avg(vision)::DOUBLE AS avg_vision, count(*)::BIGINT AS games,
-         count(*) FILTER (WHERE champion IN (SELECT champion FROM champion_attrs))::BIGINT AS matched_games
-  FROM history GROUP BY puuid
+  SELECT h.puuid, avg(h.kills)::DOUBLE AS avg_kills, avg(h.assists)::DOUBLE AS avg_assists,
+         avg(h.vision)::DOUBLE AS avg_vision, count(DISTINCT h.match_id)::BIGINT AS games,
+         count(DISTINCT h.match_id) FILTER (WHERE c.champion IS NOT NULL)::BIGINT AS matched_games
+  FROM history h LEFT JOIN champion_attrs c ON c.champion = h.champion
+  GROUP BY h.puuid
 )"""
 
 PLAYER_PROFILES = f"""WITH {HISTORY}, {PROFILES}

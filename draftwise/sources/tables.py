@@ -63,33 +63,30 @@ def read_champions(spark: SparkSession, path: str) -> DataFrame:
 CORRUPT = "_corrupt_record"
 
 
+def parse_match_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Match records of ``schema`` from JSON ``lines`` (value), one match per line.
+
+    Bad lines don't fail the job: ``line`` holds them and is NULL for the others.
+    Bad is what isn't valid JSON for the schema or has no match id; blank lines
+    are skipped. A valid error body is a record with NULL ``info``.
+    """
+    with_corrupt = StructType([*schema.fields, StructField(CORRUPT, StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    parsed = lines.where(F.trim("value") != F.lit("")).select("value", F.from_json("value", with_corrupt, options).alias("m"))
+    bad = F.col("m").isNull() | F.col(f"m.{CORRUPT}").isNotNull() | F.col("m.match_id").isNull()
+    return parsed.select(*[F.col(f"m.{f.name}").alias(f.name) for f in schema.fields], F.when(bad, F.col("value")).alias("line"))
+
+
 def read_match_lines(
     spark: SparkSession,
     path: str,
     fields: list[str] | None = None,
     info_fields: tuple[str, ...] = ("gameVersion", "queueId", "gameDuration"),
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse a JSON Lines match dump (one match per line) with an explicit schema.
-
-    Returns ``(records, unparsable)``: the parsed rows in the match-record layout,
-    and the lines that are not valid JSON for that schema (``line``, ``reason``).
-    Lines are read as text and parsed with ``from_json`` in permissive mode, so a
-    bad line becomes a reject instead of failing the job. A valid JSON error body
-    parses fine and shows up as a record with NULL ``info``.
-    """
-    schema = schemas.match_records_schema(fields, info_fields)
-    with_corrupt = StructType([*schema.fields, StructField(CORRUPT, StringType())])
-    lines = spark.read.text(path).where(F.trim("value") != F.lit(""))
-    parsed = lines.select(
-        F.col("value").alias("line"),
-        F.from_json(
-            "value", with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-        ).alias("m"),
-    )
-    bad = F.col("m").isNull() | F.col(f"m.{CORRUPT}").isNotNull() | F.col("m.match_id").isNull()
-    records = parsed.where(~bad).select(*[F.col(f"m.{f.name}").alias(f.name) for f in schema.fields])
-    unparsable = parsed.where(bad).select("line", F.lit("unparsable").alias("reason"))
-    return records, unparsable
+    """Read a JSON Lines match dump: ``(records, unparsable)``, the latter with ``line`` and ``reason``."""
+    parsed = parse_match_lines(spark.read.text(path), schemas.match_records_schema(fields, info_fields))
+    unparsable = parsed.where("line is not null").select("line", F.lit("unparsable").alias("reason"))
+    return parsed.where("line is null").drop("line"), unparsable
 
 
 def write_match_lines(records: DataFrame, path: str) -> None:

@@ -7,7 +7,9 @@ import tempfile
 
 from draftwise import schemas
 from draftwise.operators.meta import build_meta
+from draftwise.plans import dumps
 from draftwise.sources import tables
+from draftwise.streaming.dumps import MatchDumps
 from tests.oracle import spark_rows
 
 
@@ -43,6 +45,27 @@ def test_malformed_lines_become_rejects(spark):
     assert records.schema["info"].dataType == schemas.match_records_schema(["puuid", "championName", "win"], ("gameVersion",))["info"].dataType
 
 
+def test_each_dump_is_taken_in_once(spark):
+    folder = tempfile.mkdtemp(prefix="match-dumps-")
+    os.makedirs(f"{folder}/in")
+
+    def dump(name, *matches):
+        with open(f"{folder}/in/{name}", "w", encoding="utf-8") as f:
+            # Made-up matches, and a line that is cut short.
+            f.writelines(f'{{"match_id": "{m}", "info": {{"participants": [{{"championName": "{c}", "individualPosition": "TOP", "win": {w}}}]}}}}\n' for m, c, w in matches)
+            f.write('{"match_id": \n')
+
+    def meta():
+        return sorted(map(tuple, dumps.meta_from_dumps(spark, f"{folder}/in", f"{folder}/root", min_games=0).collect()))
+
+    dump("a.json", ("M1", "A", "true"), ("M2", "A", "false"))
+    assert meta() == meta() == [("A", "TOP", 0.5, 2)]
+    dump("b.json", ("M2", "A", "false"), ("M3", "B", "true"))
+    assert meta() == [("A", "TOP", 1 / 3, 3), ("B", "TOP", 1.0, 1)]
+    taken = MatchDumps(spark, f"{folder}/root", ["championName"])
+    assert taken.rejects().count() == 2 and [r[0] for r in taken.records().orderBy("match_id").select("match_id").collect()] == ["M1", "M2", "M2", "M3"]
+
+
 def test_asset_document_keeps_first_position_and_last_entry(spark):
     import json
 

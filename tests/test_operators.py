@@ -103,6 +103,17 @@ def test_exact_and_folded_champion_keys(spark):
     assert (folded["matched_games"], folded["attack"]) == (2, 2.5)
 
 
+def test_games_of_a_champion_with_two_rows_weigh_twice_in_every_mean(spark):
+    champs = b.champions(spark, [("A", 2, 1, 1, 1), ("A", 5, 1, 1, None), ("B", 9, 1, 1, 4)])
+    h = b.history(spark, [("p1", "M1", "A", "TOP"), ("p1", "M2", "B", "TOP"), ("p1", "M3", "Z", "TOP")])
+    h = h.withColumn("kills", F.when(F.col("champion") == "A", 8).otherwise(0)).withColumn("vision", F.substring("match_id", 2, 1).cast("int"))
+    expected = {"attack": 16 / 3, "difficulty": 2.5, "avg_kills": 4.0, "avg_assists": 1.0, "avg_vision": 7 / 4, "games": 3, "matched_games": 2}
+    for found in (prof.player_profiles(h, champs).collect()[0], prof.player_summary(h, champs).collect()[0]):
+        assert {name: found[name] for name in expected} == expected
+    shown = prof.format_profile(prof.player_profiles(h, champs)).collect()[0]
+    assert (shown["attack"], shown["avg_kills"], shown["avg_vision"]) == (5.33, 4.0, 1.8)
+
+
 def test_lanes_assets_and_versions(spark):
     feed_rows = [
         ("15.10.1", 0, 0, "Vayne", "Vayne", "Vayne", "t", "b", ["Marksman"], (10, 1, 1, 8)),
