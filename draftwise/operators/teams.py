@@ -62,3 +62,38 @@ def usual_teammates(records: DataFrame, k: int = 5) -> DataFrame:
     order = Window.partitionBy("puuid").orderBy(F.desc("games"), "teammate")
     ranked = together.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("puuid", "rank", "teammate", "games", "wins")
+
+
+def teammate_champions(teammates: DataFrame, champion_games: DataFrame) -> DataFrame:
+    """(puuid, mates): the champions that a player's ``teammates`` (puuid, teammate) play most, one for each teammate.
+
+    ``champion_games`` (puuid, champion, games) tells what players play; ties go to the first name.
+    """
+    most = champion_games.where("champion is not null").groupBy("puuid").agg(F.min_by("champion", F.struct(-F.col("games"), "champion")).alias("mate"))
+    return teammates.select("puuid", "teammate").join(most.withColumnRenamed("puuid", "teammate"), "teammate").groupBy("puuid").agg(F.collect_list("mate").alias("mates"))
+
+
+def teammate_recommendations(
+    candidates: DataFrame, mates: DataFrame, synergy: DataFrame, min_games: int = 100, k: int = 3, broadcast_synergy: bool = True
+) -> DataFrame:
+    """The ``k`` of each player's ``candidates`` (puuid, champion) that win most with the champions of their teammates.
+
+    ``mates`` comes from ``teammate_champions``, ``synergy`` from
+    ``champion_synergy``. A champion's games add up over all teammates and count
+    if there are more than ``min_games``.
+    """
+    both = F.array(F.struct(F.col("champion_a").alias("champion"), F.col("champion_b").alias("mate")), F.struct(F.col("champion_b").alias("champion"), F.col("champion_a").alias("mate")))
+    pairs = synergy.select(F.explode(both).alias("pair"), "games", "wins").select("pair.*", "games", "wins")
+    # All pairs of a champion in one row: a small table, however many games there were.
+    with_champion = pairs.groupBy("champion").agg(F.map_from_entries(F.collect_list(F.struct("mate", F.struct("games", "wins")))).alias("with"))
+    with_champion = F.broadcast(with_champion) if broadcast_synergy else with_champion
+    total = lambda part: F.aggregate("mates", F.lit(0).cast("long"), lambda sum_, mate: sum_ + F.coalesce(F.col("with")[mate][part], F.lit(0)))
+    scored = (
+        candidates.select("puuid", "champion").distinct().join(mates, "puuid").join(with_champion, "champion")
+        .select("puuid", "champion", total("games").alias("games"), total("wins").alias("wins"))
+        .where(F.col("games") > min_games)
+        .withColumn("win_rate", F.col("wins") / F.col("games"))
+    )
+    order = Window.partitionBy("puuid").orderBy(F.desc("win_rate"), F.desc("games"), "champion")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("puuid", "rank", "champion", "games", "wins", "win_rate")

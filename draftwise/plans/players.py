@@ -12,6 +12,7 @@ from draftwise.operators import profile as prof
 from draftwise.operators import recommend as rec
 from draftwise.operators import teams
 from draftwise.operators.meta import META_FIELDS, build_meta
+from draftwise.plans.activity import player_champion_stats
 from draftwise.plans.common import Inputs, checked_broadcast, run_folder
 from draftwise.plans.matches import build_meta_table
 from draftwise.plans.store import TableStore, new_version
@@ -212,3 +213,12 @@ def champion_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
 def usual_teammates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's five most frequent teammates, with games and wins together."""
     return teams.usual_teammates(Inputs(spark, data_dir).records(teams.TEAMMATE_FIELDS, ()))
+
+
+def teammate_recommendations(spark: SparkSession, data_dir: str, min_games: int = 100) -> DataFrame:
+    """Three unplayed champions for every player that win most with what the usual teammates play."""
+    meta, small = stored_meta(spark, data_dir, min_games)
+    candidates = rec.role_candidates(history_frame(spark, data_dir), meta, broadcast_meta=small)
+    synergy, few = checked_broadcast(champion_synergy(spark, data_dir).checkpoint())
+    mates = teams.teammate_champions(usual_teammates(spark, data_dir), player_champion_stats(spark, data_dir))
+    return teams.teammate_recommendations(candidates, mates, synergy, min_games, broadcast_synergy=few)

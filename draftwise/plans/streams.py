@@ -47,6 +47,4 @@ def stream_recent_history(
     """Every player's 50 newest matches as history rows, from the delivery stream alone."""
     root = root or run_folder(spark, "stream_recent_history")
     stream = _records(spark, data_dir, history.ENTRY_FIELDS, files_per_batch)
-    return history.stream_recent_history(
-        stream, TableStore(spark, f"{root}/tables"), f"{root}/entries_log", f"{root}/checkpoint"
-    )
+    return history.stream_recent_history(stream, f"{root}/tables", f"{root}/checkpoint")

@@ -1,204 +1,147 @@
 """Each player's newest matches as history rows, kept from the delivery stream.
 
-Two kinds of state keep the work per micro-batch proportional to the batch:
-
-* **Per match** (Spark's state store, keyed by match id): the newest usable
-  delivery seen and the players in it, a match's worth of ids. A newer delivery
-  emits an *upsert* for each of its players and a *remove* for each player it no
-  longer holds.
-* **Per player** (a table in the store): the player's ``n`` newest valid
-  entries, rejected ones included, since they count towards the ``n``.
-
-Each batch appends its changes to an entries log partitioned by player bucket
-and merges them into the per-player table for the touched players only. A
-player's set of matches shrinks only when a newer delivery drops the player;
-if that happens to a player holding a full ``n``, the next match may lie outside
-the table, so that player is rebuilt from the log, reading only the player's
-bucket. Every batch writes a new version of both tables and publishes it, and a
-replayed batch rebuilds from the version before it.
+Two kinds of state keep the work per micro-batch in proportion to the batch:
+
+* **Per match**, in Spark's state store: a streaming aggregate holds the newest
+  usable delivery and every player that any delivery named. When a match changes,
+  each of these players gets its new entry, or loses it.
+* **Per player**, in bucketed tables: the newest entries, rejected ones included,
+  since they count towards the ``n`` of the history. There is a reserve beyond
+  ``n``, and a floor above which nothing is missing.
+
+A corrected match can leave a player or move to an earlier time. The next match
+then takes its place out of the reserve. Only where the reserve is used up is the
+player rebuilt, from the log of all changes. A batch reads and writes the buckets
+of its own players, and a replayed batch starts from the version before it.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
 from draftwise import schemas
-from draftwise.functions import kda, win_flag
-from draftwise.operators.history import HISTORY_FLAT
-from draftwise.operators.participants import participant_entries, usable
-from draftwise.plans.store import TableStore
+from draftwise.operators.history import HISTORY_FLAT, history_rows
+from draftwise.operators.participants import participant_array, usable
+from draftwise.plans.buckets import BucketStore
 from draftwise.streaming.source import batch_version, previous_version, run_to_end
 
 ENTRY_FIELDS = ["puuid", *schemas.HISTORY_FIELDS]
-_FLAT = [schemas.RAW_TO_FLAT[raw] for raw in schemas.HISTORY_FIELDS]
-_FLAT_TYPES = {schemas.RAW_TO_FLAT[raw]: t for raw, _, t in schemas.PARTICIPANT_FIELDS}
+_TYPES = {flat: kind for _, flat, kind in schemas.PARTICIPANT_FIELDS}
+_KEY = ["puuid", "match_id"]
 
-CHANGE = StructType(
-    [
-        StructField("action", StringType()),
-        StructField("match_id", StringType()),
-        StructField("puuid", StringType()),
-        StructField("match_us", LongType()),
-        StructField("ingested_us", LongType()),
-        *[StructField(c, _FLAT_TYPES[c]) for c in _FLAT],
-    ]
-)
-MATCH_STATE = StructType([StructField("ingested_us", LongType()), StructField("players", StringType())])
-NEWEST = StructType(
+# Entries of a player that are held beyond those of the history.
+RESERVE = 25
+
+ENTRIES = StructType(
     [
         StructField("puuid", StringType()),
         StructField("match_id", StringType()),
-        StructField("match_ts", schemas.HISTORY["match_ts"].dataType),
-        StructField("ingested_us", LongType()),
-        *[StructField(c, _FLAT_TYPES[c]) for c in _FLAT],
+        StructField("match_ts", TimestampType()),
+        *[StructField(name, _TYPES[name]) for name in HISTORY_FLAT],
     ]
 )
-_NEWEST_COLS = [f.name for f in NEWEST.fields]
+FLOOR = StructType([StructField("match_ts", TimestampType()), StructField("match_id", StringType())])
+# ``floor`` is NULL where the player has no other entries than those held.
+HELD = StructType([*ENTRIES.fields, StructField("floor", FLOOR)])
+CHANGES = StructType([*ENTRIES.fields, StructField("present", BooleanType()), StructField("batch", StringType()), StructField("bucket", StringType())])
 
 
-def delivery_entries(stream: DataFrame) -> DataFrame:
-    """First entry of each player in each usable delivery, plus one marker row per delivery.
+def newest_matches(stream: DataFrame) -> DataFrame:
+    """(match_id, newest, players): the newest usable delivery so far and the ids of all players ever named."""
+    entries = participant_array(ENTRY_FIELDS)
+    delivery = F.struct("match_ts", entries.alias("participants"))
+    order = F.struct("ingested_at", F.xxhash64(entries))
+    named = F.array_sort(F.array_distinct(F.col("info.participants.puuid")))
+    return usable(stream).groupBy("match_id").agg(F.max_by(delivery, order).alias("newest"), F.collect_set(named).alias("players"))
 
-    The marker (NULL puuid) records the delivery even when no entry has an id, so
-    it still counts as the match's newest delivery.
-    """
-    deliveries = usable(stream)
-    entries = participant_entries(deliveries, ENTRY_FIELDS, keep=("match_id", "match_ts", "ingested_at"), first_only=True)
-    markers = deliveries.select("match_id", "match_ts", "ingested_at")
-    rows = entries.drop("slot").unionByName(markers, allowMissingColumns=True)
-    return rows.select(
-        "match_id",
-        "puuid",
-        F.unix_micros("match_ts").alias("match_us"),
-        F.unix_micros("ingested_at").alias("ingested_us"),
-        *_FLAT,
-    )
-
-
-def match_changes(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Upserts and removes for one match when a newer usable delivery arrives.
-
-    Only the rows of the newest delivery seen so far are kept while reading the
-    chunks, deduplicated by player, so memory stays a match's worth.
+
+def player_changes(matches: DataFrame) -> DataFrame:
+    """(``ENTRIES``, present): the first entry of each player of changed matches; no values where the player is gone."""
+    now = F.col("newest.participants")
+    place = lambda player: F.array_position(F.col("newest.participants.puuid"), player).cast("int")
+    players = F.filter(F.array_distinct(F.flatten("players")), lambda p: p.isNotNull())
+    entry = F.transform(players, lambda p: F.struct(p.alias("puuid"), F.when(place(p) > 0, F.get(now, place(p) - 1)).alias("entry")))
+    changed = matches.select("match_id", "newest.match_ts", F.explode(entry).alias("e"))
+    values = [F.col(f"e.entry.{raw}").alias(schemas.RAW_TO_FLAT[raw]) for raw in schemas.HISTORY_FIELDS]
+    return changed.select("e.puuid", "match_id", "match_ts", *values, F.col("e.entry").isNotNull().alias("present"))
+
+
+def _ranked(entries: DataFrame) -> DataFrame:
+    order = Window.partitionBy("puuid").orderBy(F.desc("match_ts"), F.desc("match_id"))
+    return entries.withColumn("rank", F.row_number().over(order))
+
+
+def held_entries(entries: DataFrame, most: int) -> DataFrame:
+    """The ``most`` newest of ``entries`` (``HELD``), all of which lie above their player's floor.
+
+    Where some are left out, the last one kept is the new floor.
     """
-    best_us, rows = None, None
-    for chunk in chunks:
-        if not len(chunk):
-            continue
-        top = chunk["ingested_us"].max()
-        if best_us is None or top > best_us:
-            best_us, rows = top, chunk[chunk["ingested_us"] == top]
-        elif top == best_us:
-            rows = pd.concat([rows, chunk[chunk["ingested_us"] == top]])
-        rows = rows.drop_duplicates(subset=["puuid"])
-    if rows is None:
-        return
-    before: set[str] = set()
-    if state.exists:
-        seen_us, players = state.get
-        if best_us <= seen_us:
-            return
-        before = set(json.loads(players))
-    entries = rows[rows["puuid"].notna()]
-    now = set(entries["puuid"])
-    out = entries.assign(action="upsert")
-    gone = sorted(before - now)
-    if gone:
-        removes = pd.DataFrame({"puuid": gone, "match_id": key[0], "action": "remove", "ingested_us": best_us})
-        out = pd.concat([out, removes], ignore_index=True)
-    state.update((int(best_us), json.dumps(sorted(now))))
-    yield out.reindex(columns=[f.name for f in CHANGE.fields])
-
-
-def _newest_n(rows: DataFrame, n: int) -> DataFrame:
-    order = Window.partitionBy("puuid").orderBy(F.col("match_ts").desc(), F.col("match_id").desc())
-    return rows.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= F.lit(n)).drop("_r")
-
-
-def history_of(newest: DataFrame) -> DataFrame:
-    """History rows from the per-player newest entries: rows with a NULL field are dropped."""
-    complete = newest
+    ranked = _ranked(entries)
+    last = F.max(F.when(F.col("rank") == most, F.struct("match_ts", "match_id"))).over(Window.partitionBy("puuid"))
+    more = F.max("rank").over(Window.partitionBy("puuid")) > most
+    floored = ranked.withColumn("floor", F.when(more, last).otherwise(F.col("floor")))
+    return floored.where(F.col("rank") <= most).select(HELD.names)
+
+
+def merged_entries(held: DataFrame, changes: DataFrame, n: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """``held`` entries of the players in ``changes``, brought up to date, and the (puuid) whose reserve is used up."""
+    floors = held.groupBy("puuid").agg(F.max("floor").alias("floor"))
+    kept = held.drop("floor").join(changes.select(_KEY), _KEY, "left_anti")
+    entries = kept.unionByName(changes.where("present").drop("present")).join(floors, "puuid", "left")
+    above = entries.where(F.col("floor").isNull() | (F.struct("match_ts", "match_id") >= F.col("floor")))
+    enough = above.groupBy("puuid").count().where(F.col("count") >= n)
+    short = floors.where("floor is not null").join(enough, "puuid", "left_anti").select("puuid")
+    return held_entries(above, most), short
+
+
+def history_of(entries: DataFrame, n: int) -> DataFrame:
+    """History rows of the ``n`` newest entries of each player; those with a NULL field drop out."""
+    complete = F.lit(True)
     for name in HISTORY_FLAT:
-        complete = complete.where(F.col(name).isNotNull())
-    return complete.select(
-        "puuid",
-        "match_id",
-        "match_ts",
-        "player_name",
-        "champion",
-        F.nullif(F.col("team_position"), F.lit("")).alias("role"),
-        win_flag("win").cast("int").alias("win"),
-        "kills",
-        "deaths",
-        "assists",
-        kda("kills", "deaths", "assists").alias("kda"),
-        "damage_dealt",
-        "damage_taken",
-        "gold",
-        "vision",
-    )
-
-
-def publish_history(store: TableStore, log_root: str, n: int = 50, buckets: int = 64):
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        bucket = F.pmod(F.xxhash64("puuid"), F.lit(buckets))
-        tagged = changes.withColumn("bucket", bucket).withColumn("match_ts", F.timestamp_micros("match_us"))
-        tagged.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_root}/batch={batch_id}")
-        logged = spark.read.parquet(f"{log_root}/batch={batch_id}")
-
-        before = previous_version(batch_id)
-        previous = (
-            store.read("newest_entries", NEWEST, before)
-            if before is not None
-            else spark.createDataFrame([], NEWEST)
-        )
-        touched = logged.select("puuid").distinct()
-        held = previous.join(touched, "puuid", "left_semi")
-        keys = logged.select("match_id", "puuid")
-        upserts = logged.where(F.col("action") == "upsert").select(*_NEWEST_COLS)
-        merged = _newest_n(held.join(keys, ["match_id", "puuid"], "left_anti").unionByName(upserts), n)
-
-        # Players who lost a held match while holding a full n: rebuild from the log.
-        lost = logged.where(F.col("action") == "remove").join(held.select("match_id", "puuid"), ["match_id", "puuid"], "left_semi")
-        full = held.groupBy("puuid").agg(F.count(F.lit(1)).alias("_held")).where(F.col("_held") >= F.lit(n))
-        refill = lost.select("puuid").distinct().join(full.select("puuid"), "puuid", "left_semi").checkpoint()
-        if not refill.isEmpty():
-            wanted = refill.withColumn("bucket", bucket)
-            log = spark.read.parquet(log_root).join(F.broadcast(wanted.select("bucket").distinct()), "bucket", "left_semi")
-            log = log.join(refill, "puuid", "left_semi")
-            latest = Window.partitionBy("match_id", "puuid").orderBy(F.col("ingested_us").desc(), F.col("action").desc())
-            valid = (
-                log.withColumn("_l", F.row_number().over(latest))
-                .where((F.col("_l") == 1) & (F.col("action") == "upsert"))
-                .select(*_NEWEST_COLS)
-            )
-            merged = merged.join(refill, "puuid", "left_anti").unionByName(_newest_n(valid, n))
-
-        newest = previous.join(touched, "puuid", "left_anti").unionByName(merged)
-        version = batch_version(batch_id)
-        store.write("newest_entries", newest, version, by="puuid")
-        stored = store.read("newest_entries", NEWEST, version)
-        store.write("history", history_of(stored), version, by="puuid", order=("match_ts",))
-        store.publish(version, ["newest_entries", "history"], seq=batch_id)
+        complete = complete & F.col(name).isNotNull()
+    newest = _ranked(entries).where(F.col("rank") <= n)
+    return history_rows(newest.withColumn("outcome", F.when(complete, F.lit("ok"))))
+
+
+def publish_history(store: BucketStore, n: int = 50, reserve: int = RESERVE):
+    log = f"{store.root}/log"
+
+    def publish(matches: DataFrame, batch_id: int) -> None:
+        spark, version = matches.sparkSession, batch_version(batch_id)
+        changes = player_changes(matches).withColumn("bucket", store.bucket("puuid"))
+        changes.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{log}/batch={version}")
+        all_changes = spark.read.schema(CHANGES).parquet(log)
+        logged = all_changes.where(F.col("batch") == version)
+        touched = {int(r["bucket"]) for r in logged.select("bucket").distinct().collect()}
+        changes = logged.drop("batch", "bucket")
+
+        places = store.places(previous_version(batch_id))
+        before = store.read("entries", HELD, places, touched)
+        players = changes.select("puuid").distinct()
+        merged, short = merged_entries(before.join(players, "puuid", "left_semi"), changes, n, n + reserve)
+        short = short.checkpoint()
+        if not short.isEmpty():
+            # A replayed batch may find later ones in the log.
+            buckets = [str(r[0]) for r in short.select(store.bucket("puuid")).distinct().collect()]
+            own = all_changes.where(F.col("bucket").isin(buckets) & (F.col("batch") <= version)).join(short, "puuid", "left_semi")
+            last = own.groupBy(_KEY).agg(F.max_by(F.struct("match_ts", *HISTORY_FLAT, "present"), "batch").alias("last")).select(*_KEY, "last.*")
+            whole = last.where("present").drop("present").withColumn("floor", F.lit(None).cast(FLOOR))
+            merged = merged.join(short, "puuid", "left_anti").unionByName(held_entries(whole, n + reserve))
+
+        entries = before.join(players, "puuid", "left_anti").unionByName(merged)
+        places = store.write("entries", entries, "puuid", places, touched, version)
+        entries = store.read("entries", HELD, places, touched)
+        places = store.write("history", history_of(entries, n), "puuid", places, touched, version)
+        store.publish(places, version)
 
     return publish
 
 
-def stream_recent_history(
-    stream: DataFrame, store: TableStore, log_root: str, checkpoint: str, n: int = 50, buckets: int = 64
-) -> DataFrame:
-    """Run the stream to its current end and return the published history table."""
-    changes = delivery_entries(stream).groupBy("match_id").applyInPandasWithState(
-        match_changes, CHANGE, MATCH_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = changes.writeStream.outputMode("append").foreachBatch(publish_history(store, log_root, n, buckets))
+def stream_recent_history(stream: DataFrame, root: str, checkpoint: str, n: int = 50, buckets: int = 64, reserve: int = RESERVE) -> DataFrame:
+    """Run the stream to its current end and return the history table kept under ``root``."""
+    store = BucketStore(stream.sparkSession, root, buckets)
+    writer = newest_matches(stream).writeStream.outputMode("update").foreachBatch(publish_history(store, n, reserve))
     run_to_end(writer, checkpoint)
-    return store.read("history", schemas.HISTORY)
+    return store.read("history", schemas.HISTORY, store.places(store.latest()))

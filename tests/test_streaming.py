@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from draftwise.operators.meta import META_FIELDS
 from draftwise.plans import reference_sql as sql
@@ -50,7 +51,7 @@ def _volume(spark, source, store, root):
 
 def _history(spark, source, store, root):
     stream = match_stream(spark, source, history.ENTRY_FIELDS, max_files_per_trigger=1)
-    return history.stream_recent_history(stream, store, f"{root}/log", f"{root}/checkpoint")
+    return history.stream_recent_history(stream, f"{root}/history", f"{root}/checkpoint")
 
 
 @pytest.mark.parametrize(
@@ -100,6 +101,37 @@ def test_dropped_player_gets_the_next_match_back(spark):
     assert got.where("puuid = 'p2'").count() == 50
 
 
+def test_a_match_moved_to_an_earlier_time_gives_its_place_to_the_next(spark):
+    from tests import builders as b
+
+    source, root = (tempfile.mkdtemp(prefix=p) for p in ("deliveries-moved-", "stream-moved-"))
+
+    def run(name, rows):
+        _drop_file(spark, rows, source, name)
+        stream = match_stream(spark, source, history.ENTRY_FIELDS, max_files_per_trigger=1)
+        found = history.stream_recent_history(stream, f"{root}/history", f"{root}/checkpoint", n=3, buckets=2, reserve=1)
+        return {p: [r["match_id"] for r in found.where(F.col("puuid") == p).orderBy(F.desc("match_ts")).collect()] for p in ("p1", "p2")}
+
+    def played(match_id, minutes, *players, after=5.0):
+        return b.record(match_id, minutes, [b.entry(p, "A") for p in players], ingested_after=after)
+
+    first = [played(f"M{i}", 10 * i, "p1", "p2") for i in range(1, 9)]
+    assert run("part-000.parquet", first) == {"p1": ["M8", "M7", "M6"], "p2": ["M8", "M7", "M6"]}
+    # The reserve has M5. M7 turns out to be older than all others.
+    assert run("part-001.parquet", [played("M7", 1, "p1", "p2", after=500)])["p1"] == ["M8", "M6", "M5"]
+    # Beyond the reserve: the log has M4 and M3. p2 is no longer in M8, and an older delivery comes late.
+    moved = [played("M6", 2, "p1", "p2", after=500), played("M5", 3, "p1", "p2", after=500), played("M8", 80, "p1", after=500)]
+    moved.append(played("M4", 200, "p1", "p2", after=-190))
+    assert run("part-002.parquet", moved) == {"p1": ["M8", "M4", "M3"], "p2": ["M4", "M3", "M2"]}
+    assert run("part-003.parquet", [played("M9", 90, "p1")]) == {"p1": ["M9", "M8", "M4"], "p2": ["M4", "M3", "M2"]}
+
+
+def test_history_stream_runs_no_python(spark, sf0001):
+    stream = match_stream(spark, f"{sf0001}/match_records*.parquet", history.ENTRY_FIELDS)
+    plan = history.player_changes(history.newest_matches(stream))._jdf.queryExecution().analyzed().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
 def test_daily_volume_corrects_a_day_when_a_later_delivery_arrives(spark):
     from tests import builders as b
 

@@ -36,6 +36,19 @@ def test_usual_teammates_use_the_first_entry_and_break_ties_by_id(spark):
     assert sorted(map(tuple, found)) == [("p1", 1, "p3", 2, 1), ("p2", 1, "p1", 1, 1), ("p3", 1, "p1", 2, 1)]
 
 
+def test_recommendations_for_usual_teammates(spark):
+    mates = spark.createDataFrame([("p1", "m1"), ("p1", "m2"), ("p1", "m3"), ("p1", "new"), ("p2", "m1")], "puuid string, teammate string")
+    games = [("m1", "X", 5), ("m1", "W", 5), ("m1", None, 9), ("m2", "W", 1), ("m3", "Y", 2)]
+    champions = teams.teammate_champions(mates, spark.createDataFrame(games, "puuid string, champion string, games long"))
+    assert {r["puuid"]: sorted(r["mates"]) for r in champions.collect()} == {"p1": ["W", "W", "Y"], "p2": ["W"]}
+    synergy = [("A", "W", 10, 5), ("A", "Y", 10, 10), ("B", "W", 15, 10), ("C", "W", 9, 9), ("D", "W", 20, 0), ("W", "Z", 15, 10)]
+    candidates = spark.createDataFrame([("p1", c) for c in "AABCDEZ"] + [("p2", "C"), ("p3", "A")], "puuid string, champion string")
+    table = spark.createDataFrame(synergy, "champion_a string, champion_b string, games long, wins long")
+    found = teams.teammate_recommendations(candidates, champions, table, min_games=10)
+    expected = [("p1", 1, "C", 18, 18, 1.0), ("p1", 2, "A", 30, 20, 20 / 30), ("p1", 3, "B", 30, 20, 20 / 30)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_uptake_counts_later_matches_only(spark):
     day = 24 * 60
     rows = [
