@@ -198,11 +198,12 @@ def without_repeated_lines(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     repeated = F.expr("doc_id != first_doc_id or line != first_line")
     lost = classes.groupBy("doc_id").agg(F.collect_set(F.when(repeated, F.col("line"))).alias("dropped"), F.every(repeated).alias("copied"))
     dropped = lost.where(F.size("dropped") > 0)
-    lines = F.split("text", "\n", -1)
-    kept = F.filter(lines, lambda line, at: ~F.array_contains("dropped", at.cast("int")))
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    cut = docs.join(dropped, "doc_id", "left").withColumn("text", text)
-    return cut.where(F.col("dropped").isNull() | ~F.col("copied")).select(docs.columns)
+    # The row travels as one value, so that its columns may have any name.
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
+    cut = rows.join(dropped.withColumnRenamed("doc_id", "id"), "id", "left").where(F.col("dropped").isNull() | ~F.col("copied"))
+    kept = F.filter(F.split("row.text", "\n", -1), lambda line, at: ~F.array_contains("dropped", at.cast("int")))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    return cut.select(*(text if name == "text" else F.col(f"row.`{name}`") for name in docs.columns))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ take the places of their length in parallel.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,8 +23,11 @@ from pyspark.sql import functions as F
 from draftwise.llm import spans
 from draftwise.llm.store import read_table, stored
 
-_TOGETHER = 4 << 20
-_CACHED_WORDS = 500_000
+_TOGETHER = 1 << 20
+
+# Words that an encoder can keep, and ids after which it starts anew.
+_SLOTS = 1 << 19
+_KEPT_IDS = 4 << 20
 
 
 class Capacity(NamedTuple):
@@ -94,36 +98,95 @@ def plan(counts: dict[int, int], capacity: Capacity = Capacity()) -> list[Run]:
     return runs
 
 
+# Kinds of bytes: white space, ASCII letters, digits and other signs, the
+# apostrophe, and those of other characters.
+_SPACE, _LETTER, _DIGIT, _SIGN, _APOSTROPHE, _OTHER = range(6)
+_KINDS = np.full(256, _SIGN, np.uint8)
+_KINDS[spans.SPACE] = _SPACE
+_KINDS[[x for x in range(128) if chr(x).isalpha()]] = _LETTER
+_KINDS[[x for x in range(128) if chr(x).isdigit()]] = _DIGIT
+_KINDS[ord("'")] = _APOSTROPHE
+_KINDS[128:] = _OTHER
+
+# Where a word ends between two kinds. An apostrophe may belong to the letters after it.
+_CUT = np.zeros((6, 6), bool)
+_CUT[_DIGIT] = _CUT[:, _DIGIT] = True
+_CUT[_LETTER, [_SIGN, _APOSTROPHE]] = _CUT[_SIGN, _LETTER] = True
+
+
+def _words(texts: spans.Texts) -> spans.Spans:
+    """The parts of each text that the tokenizer takes apart from each other, or some of them together."""
+    kinds = _KINDS[texts.data]
+    seen = kinds != _SPACE
+    cut = np.ones(len(kinds) + 1, bool)
+    cut[1:-1] = _CUT.ravel()[kinds[:-1] * 6 + kinds[1:]] | ~seen[:-1] | ~seen[1:]
+    cut[texts.bounds] = True
+    start = np.flatnonzero(seen & cut[:-1])
+    return spans.Spans(start, np.flatnonzero(seen & cut[1:]) + 1, np.searchsorted(start, texts.bounds))
+
+
 class WordEncoder:
-    """Token ids of texts, each different word encoded once.
+    """Token ids of texts, with the words met before kept.
 
-    For tokenizers that drop white space and treat the words between it apart.
+    For tokenizers that ignore case and white space and cut between a letter and
+    a sign or digit, as that of ``word_bpe_49k.json`` does; a digit is a word of
+    its own. Words are looked up by key, each in the one slot that it can have; a
+    word whose slot another one took is encoded again. All ids lie in one array,
+    which starts anew when it is full.
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, np.ndarray] = {}
+        self._marks = [mark["content"].lower().encode() for mark in json.loads(tokenizer_json)["added_tokens"]]
+        # No other word has this token, so it can stand between words.
+        self._zero = self._tokenizer.encode("0", add_special_tokens=False).ids[0]
+        self._clear()
+
+    def _clear(self) -> None:
+        self._keys = np.zeros(_SLOTS, np.uint64)
+        self._begins, self._sizes = np.zeros(_SLOTS, np.int64), np.zeros(_SLOTS, np.int64)
+        self._ids = np.array([self._zero], np.uint32)
+
+    def _encoded(self, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of some words begin, and how many they are; adds the ids to those that are kept."""
+        zero = np.array([name == "0" for name in names])
+        groups = [" 0 ".join(["" if x == "0" else x for x in names[i : i + 1000]]) + " 0" for i in range(0, len(names), 1000)]
+        found = self._tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in found])
+        between = ids == self._zero
+        size = np.diff(np.flatnonzero(between), prepend=-1) - 1
+        begin = len(self._ids) + np.cumsum(size) - size
+        self._ids = np.concatenate([self._ids, ids[~between]])
+        return np.where(zero, 0, begin), np.where(zero, 1, size)
 
     def __call__(self, texts: spans.Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text's begin."""
-        words = spans.words(texts)
-        _, first, which = np.unique(spans.keys(texts, words.start, words.end), return_index=True, return_inverse=True)
-        names = spans.strings(texts, words.start[first], words.end[first])
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [w for w in names if w not in self._known]
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, np.uint32)
-        each = [self._known[w] for w in names]
-        sizes = np.array([len(x) for x in each], np.int64)
-        begins = np.cumsum(sizes) - sizes
-        ids = np.concatenate([np.empty(0, np.uint32), *each])
-        lengths = sizes[which]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.repeat(begins[which] - ends[:-1], lengths) + np.arange(ends[-1])
-        return ids[at], ends[words.first]
+        data = texts.data.tobytes().lower()
+        if any(mark in data for mark in self._marks):
+            # Marks such as <|endoftext|> are found before a text is cut into words.
+            found = self._tokenizer.encode_batch_fast(spans.strings(texts, texts.bounds[:-1], texts.bounds[1:]), add_special_tokens=False)
+            ids = [np.array(x.ids, np.uint32) for x in found]
+            return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
+        if len(self._ids) > _KEPT_IDS:
+            self._clear()
+        words = _words(texts)
+        keys = spans.keys(texts, words.start, words.end, lower=True)
+        slots = (keys % np.uint64(_SLOTS)).astype(np.int64)
+        begins, sizes = self._begins[slots], self._sizes[slots]
+        new = np.flatnonzero((self._keys[slots] != keys) | (sizes == 0))
+        if len(new):
+            _, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
+            first = new[first]
+            begin, size = self._encoded(spans.strings(texts, words.start[first], words.end[first]))
+            begins[new], sizes[new] = begin[which], size[which]
+            slots = slots[first]
+            self._keys[slots], self._begins[slots], self._sizes[slots] = keys[first], begin, size
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])
+        return self._ids[at], ends[words.first]
 
 
 @lru_cache(maxsize=1)

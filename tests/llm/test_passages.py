@@ -8,10 +8,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from draftwise.llm import contamination, lines, packing
+from draftwise.llm import contamination, lines, packing, spans
 from tests.llm import texts as t
 
 
@@ -155,3 +157,16 @@ def test_sequences_join_their_pieces(spark):
     (row,) = packing.sequences(placed).collect()
     ordered = b"".join(bytes(r["ids"]) for r in sorted(placed.collect(), key=lambda r: r["offset"]))
     assert bytes(row["ids"]) == ordered and 4 * row["n_tokens"] == len(ordered)
+
+
+def test_kept_words_have_the_tokens_of_the_whole_text():
+    with open(f"{t.tokenizer_dir()}/word_bpe_49k.json", encoding="utf-8") as file:
+        vocabulary = file.read()
+    parts = [*"aZst0 19.,!-'\n\0", "'s", "'re", "''", "É", "E\u0301", "漢", "ß", "ΟΣ", "\xa0", "０", "½", "😀", "ﬁ", "İ"]
+    rng = random.Random(7)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(4000)]
+    encode, tokenizer = packing.WordEncoder(vocabulary), Tokenizer.from_str(vocabulary)
+    for _ in range(2):  # the second time all words are known
+        ids, first = encode(spans.texts_of(pa.array(texts)))
+        found = [ids[a:b].tolist() for a, b in zip(first, first[1:])]
+        assert found == [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
