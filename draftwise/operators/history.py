@@ -14,7 +14,7 @@ match by an aggregate that combines copies map-side; the pairs then join it on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,8 +57,12 @@ def attach_entries(
     # Pick each match's newest delivery before joining: the aggregate combines
     # the copies of a match map-side, so a match delivered very many times never
     # reaches one task whole, as it would if the join shuffled raw deliveries.
-    newest = newest_deliveries(records, ["puuid", *fields]).select("match_id", "participants")
-    joined = pairs.join(newest, "match_id", "left")
+    return attach_newest(pairs, newest_deliveries(records, ["puuid", *fields]), fields)
+
+
+def attach_newest(pairs: DataFrame, newest: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``attach_entries`` where each match's newest delivery (match_id, participants) is known."""
+    joined = pairs.join(newest.select("match_id", "participants"), "match_id", "left")
     pos = F.array_position(F.col("participants.puuid"), F.col("puuid")).cast("int")
     found = (
         F.when(F.col("participants").isNull(), F.lit("match_missing"))
@@ -108,7 +112,11 @@ def classify_history(index: DataFrame, records: DataFrame, n: int = 50) -> DataF
 
 def classify_listing(recent: DataFrame, records: DataFrame, only_matches: DataFrame | None = None) -> DataFrame:
     """Outcome of each selected (puuid, match_id) pair of a capped listing."""
-    attached = attach_entries(recent, records, schemas.HISTORY_FIELDS, only_matches)
+    return with_outcome(attach_entries(recent, records, schemas.HISTORY_FIELDS, only_matches))
+
+
+def with_outcome(attached: DataFrame) -> DataFrame:
+    """Attached pairs with ``outcome``, as ``classify_history`` names it."""
     outcome = (
         F.when(F.col("found") == "match_missing", F.lit("no_match"))
         .when(F.col("found") == "player_missing", F.lit("player_missing"))
@@ -169,18 +177,20 @@ def merge_history(
     stored_listing: DataFrame,
     stored_rejects: DataFrame,
     new_index: DataFrame,
-    records: DataFrame,
+    newest: Callable[[DataFrame], DataFrame],
     n: int = 50,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Merge newly listed matches into stored histories without rebuilding untouched players.
 
-    Returns the merged history, the rejects log with the new rejects appended,
+    ``newest`` gives the newest deliveries (match_id, participants) of the matches
+    in a listing, those of the touched players. Returns the merged history, the rejects log with the new rejects appended,
     and the merged capped listing. Touched players get their rows rebuilt from
     the merged listing, so a stored pair is updated rather than duplicated and
     pairs pushed out of the newest ``n`` disappear.
     """
     listing, touched = merge_listing(stored_listing, new_index, n)
-    classified = classify_listing(listing, records)
+    listing = listing.checkpoint()
+    classified = with_outcome(attach_newest(listing, newest(listing), schemas.HISTORY_FIELDS))
     history = stored_history.join(touched, "puuid", "left_anti").unionByName(history_rows(classified))
     fresh = history_rejects(classified).join(stored_rejects, ["puuid", "match_id", "reason"], "left_anti")
     rejects = stored_rejects.unionByName(fresh)
