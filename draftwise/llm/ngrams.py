@@ -4,13 +4,14 @@ Every pair of neighbouring words of the training texts is a state, and so are
 every word and the start of a text. An arc leads from a state to each word that
 has followed it. Where a state has no arc for the next word, its failure arc
 leads on at a price: from a pair to its second word, from a word to the root,
-which has an arc for every word. The state after a word depends on that word and
-the one before only, so all places of a text take their step at once.
-
-The model grows with the corpus and never is in one place. Texts that lie
-together in the stored table form a block. A block counts its own words, pairs
-and triples, gets the counts of those that other blocks have as well, and so has
-just the part of the automaton that its texts go through.
+which has an arc for every word. One walk from left to right, many texts side by
+side, adds up the prices.
+
+The model grows with the corpus and never is in one place. Texts are dealt into
+blocks. A block counts its own words, pairs and triples and is told how often all
+other blocks have them, and so builds just the part of the automaton that its
+texts go through. Counts travel in stripes: all grams of a block whose keys are in
+one range form one row, so a word that every text has costs no more than a rare one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm import spans
@@ -29,6 +30,12 @@ from draftwise.llm.store import collected, read_table, stored
 # Bytes of a block's texts: a task holds one block's texts and counts at a time.
 BLOCK_BYTES = 8 << 20
 
+# Blocks for each range of keys: a task adds up the counts of one range at a time.
+_BLOCKS_PER_RANGE = 2
+
+# Tokens after which the walk of a long text goes on beside its start.
+_PORTION = 1024
+
 # How many unseen followers the failure arc of a word stands for, and that of a pair.
 PRIOR = 100.0
 PAIR_PRIOR = 10.0
@@ -84,84 +91,153 @@ def totals(learning: DataFrame) -> Totals:
     return Totals(*found)
 
 
-def _counts(batches):
-    """(block, gram, n) for the words, pairs and triples of a task's texts; n counts training texts only."""
-    waiting: dict[int, list] = {}
-
-    def out():
-        while waiting:
-            block, parts = waiting.popitem()
-            grams, learn = (np.concatenate(p) for p in zip(*parts))
-            del parts
-            order = np.argsort(grams)
-            grams, learn = grams[order], learn[order]
-            first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-            grams, n = grams[first], np.add.reduceat(learn, first, dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(grams), block)), pa.array(grams.view(np.int64)), pa.array(n)], ["block", "gram", "n"]
-            )
-
-    size = 0
-    for batch in spans.sliced(batches, "text", _TOGETHER):
-        tokens, first = _tokens(spans.texts_of(batch["text"]))
-        learn = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), np.diff(first))
-        block = np.repeat(batch["block"].to_numpy(), np.diff(first))
-        pairs = _pairs(tokens, first)
-        triples, later = _triples(tokens, pairs), _later(first)
-        for at in np.unique(block).tolist():
-            own = block == at
-            longer = own & later
-            grams = np.concatenate([tokens[own], pairs[own], triples[longer]])
-            waiting.setdefault(at, []).append((grams, np.concatenate([learn[own], learn[own], learn[longer]])))
-        size += len(tokens)
-        if size > BLOCK_BYTES // 2:
-            yield from out()
-            size = 0
-    yield from out()
-
-
-def _scores(texts: pa.Table, known: pa.Table, total: Totals, prior: float, pair_prior: float) -> pa.Table:
-    """The walk of one block's texts; ``known`` has the counts that other blocks add to."""
+def _block_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct grams, their counts in training texts, number of each place's gram, tokens, where texts begin).
+
+    Places are those of all words, then all pairs, then the triples of tokens that have two before them.
+    """
     tokens, first = _tokens(spans.texts_of(texts["text"].combine_chunks()))
     learn = np.repeat(texts["learn"].to_numpy(), np.diff(first))
+    pairs, later = _pairs(tokens, first), _later(first)
+    grams = np.concatenate([tokens, pairs, _triples(tokens, pairs)[later]])
+    distinct, which = np.unique(grams, return_inverse=True)
+    n = np.bincount(which, np.concatenate([learn, learn, learn[later]]), len(distinct)).astype(np.int64)
+    return distinct, n, which, tokens, first
 
-    def counted(grams: np.ndarray, learn: np.ndarray) -> np.ndarray:
-        """The count of each gram in the training texts of all blocks."""
-        distinct, which = np.unique(grams, return_inverse=True)
-        counts = np.bincount(which, learn, len(distinct))
-        asked = known["gram"].to_numpy().view(np.uint64)
-        at = np.minimum(np.searchsorted(distinct, asked), len(distinct) - 1)
-        here = distinct[at] == asked
-        counts[at[here]] = known["total"].to_numpy()[here]
-        return counts[which]
 
-    pairs, later = _pairs(tokens, first), _later(first)
-    seen, followed = counted(tokens, learn), counted(pairs, learn)
-    continued = np.zeros(len(tokens))
-    if later.any():
-        continued[later] = counted(_triples(tokens, pairs)[later], learn[later])
-    state = np.concatenate([[0], seen[:-1]])[: len(tokens)]
-    state[first[:-1]] = seen[first[1:] - 1]  # as many texts start as end
-
-    root = (seen + 0.5) / (total.tokens + 0.5 * (total.distinct + 1))
-    after_word = (followed + prior * root) / (state + prior)
-    # A text's first word follows its start, which is no pair.
-    pair = np.where(later, np.concatenate([[0], followed[:-1]])[: len(tokens)], 0)
-    arc = np.log10((continued + pair_prior * after_word) / (pair + pair_prior))
-    failure = np.log10(pair_prior / (pair + pair_prior)) + np.log10(after_word)
-    walk = np.where(continued > 0, arc, failure)
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, first[:-1])
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as all their first bytes, then all their second ones: mostly zeros, if they are small."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _stripes(texts: pa.Table, ranges: int) -> pa.Table:
+    """(block, range, grams, n) of one block; the sorted grams are written as steps from one to the next."""
+    grams, n, *_ = _block_grams(texts)
+    edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
+    cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
+    kept = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return pa.table(
+        {
+            "block": pa.array([texts["block"][0].as_py()] * len(kept), pa.int64()),
+            "range": pa.array([i for i, _, _ in kept], pa.int64()),
+            "grams": pa.array([_planes(np.diff(grams[a:b], prepend=np.uint64(0))) for _, a, b in kept], pa.binary()),
+            "n": pa.array([_planes(n[a:b]) for _, a, b in kept], pa.binary()),
+        }
+    )
+
+
+def _elsewhere(stripes: pa.Table) -> pa.Table:
+    """(block, range, others): for each gram of each stripe, in order, its count in the other blocks."""
+    grams = [np.cumsum(_numbers(x.as_py(), np.uint64), dtype=np.uint64) for x in stripes["grams"]]
+    n = np.concatenate([_numbers(x.as_py(), np.int64) for x in stripes["n"]])
+    ends = np.cumsum([len(g) for g in grams])
+    distinct, which = np.unique(np.concatenate(grams), return_inverse=True)
+    others = np.bincount(which, n, len(distinct)).astype(np.int64)[which] - n
+    parts = [_planes(part) for part in np.split(others, ends[:-1])]
+    return pa.table({"block": stripes["block"], "range": stripes["range"], "others": pa.array(parts, pa.binary())})
 
+
+class Automaton(NamedTuple):
+    """States are numbered: words as they are, then pairs, then the root.
+
+    ``arcs`` holds state * ``words`` + word in order; ``price`` is the log
+    probability of an arc and ``to`` the state it leads to. ``failure`` and
+    ``failure_price`` have an entry for each state but the root.
+    """
+
+    words: int
+    arcs: np.ndarray
+    price: np.ndarray
+    to: np.ndarray
+    failure: np.ndarray
+    failure_price: np.ndarray
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state after each word, and the log probability of the way there."""
+        state, to, price = state.copy(), np.empty_like(state), np.zeros(len(state))
+        left = np.arange(len(state))
+        while len(left):
+            asked = state[left] * self.words + word[left]
+            arc = np.searchsorted(self.arcs, asked)
+            there = self.arcs[arc] == asked
+            price[left[there]] += self.price[arc[there]]
+            to[left[there]] = self.to[arc[there]]
+            left = left[~there]
+            price[left] += self.failure_price[state[left]]
+            state[left] = self.failure[state[left]]
+        return to, price
+
+    def walk(self, words: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
+        """The log probability of each text; ``start`` is the state at its beginning.
+
+        Portions of a long text are walked side by side. A state depends on the
+        two words before it only, so a later portion finds its own by reading them.
+        """
+        portions = -(-np.diff(first) // _PORTION)
+        text = np.repeat(np.arange(len(portions)), portions)
+        begin = first[text] + _PORTION * (np.arange(len(text)) - np.repeat(np.cumsum(portions) - portions, portions))
+        length = np.minimum(first[text + 1] - begin, _PORTION)
+        order = np.argsort(-length, kind="stable")
+        text, begin, length = text[order], begin[order], length[order]
+
+        state = np.full(len(text), start)
+        inner = np.flatnonzero(begin > first[text])
+        state[inner] = len(self.failure)
+        for back in (2, 1):
+            state[inner], _ = self.step(state[inner], words[begin[inner] - back])
+        total = np.zeros(len(text))
+        for at in range(length[0]):
+            going = np.searchsorted(-length, -at)
+            state[:going], price = self.step(state[:going], words[begin[:going] + at])
+            total[:going] += price
+        return np.bincount(text, total, len(portions))
+
+
+def _scores(texts: pa.Table, others: pa.Table, total: Totals, prior: float, pair_prior: float) -> pa.Table:
+    """The walk of one block's texts; ``others`` has the counts of its grams in all other blocks."""
+    _, n, which, tokens, first = _block_grams(texts)
+    n = n + np.concatenate([_numbers(x.as_py(), np.int64) for x in others.sort_by("range")["others"]])
+    later = _later(first)
+    seen, followed = n[which[: len(tokens)]], n[which[len(tokens) : 2 * len(tokens)]]
+    continued = np.zeros(len(tokens), np.int64)
+    continued[later] = n[which[2 * len(tokens) :]]
+
+    _, word_at, word = np.unique(which[: len(tokens)], return_index=True, return_inverse=True)
+    _, pair_at, pair = np.unique(which[len(tokens) : 2 * len(tokens)], return_index=True, return_inverse=True)
+    pair += len(word_at)
+    root = len(word_at) + len(pair_at)
+    start = word[first[1] - 1]  # as many texts start as end
+    before = np.concatenate([[start], word[:-1]])
+    before[first[:-1]] = start
+
+    # Each place tells of three arcs: from the root, from the word before it and from the pair before it.
+    by_root = (seen + 0.5) / (total.tokens + 0.5 * (total.distinct + 1))
+    by_word = (followed + prior * by_root) / (seen[word_at][before] + prior)
+    by_pair = (continued + pair_prior * by_word) / (np.concatenate([[0], followed[:-1]]) + pair_prior)
+    known, longer = followed > 0, continued > 0
+    pair_before = np.concatenate([[0], pair[:-1]])
+    states = np.concatenate([np.full(len(word_at), root), before[known], pair_before[longer]])
+    arcs, at = np.unique(states * len(word_at) + np.concatenate([word[word_at], word[known], word[longer]]), return_index=True)
+    machine = Automaton(
+        len(word_at),
+        arcs,
+        np.log10(np.concatenate([by_root[word_at], by_word[known], by_pair[longer]])[at]),
+        np.concatenate([word[word_at], pair[known], pair[longer]])[at],
+        np.concatenate([np.full(len(word_at), root), word[pair_at]]),
+        np.log10(np.concatenate([prior / (seen[word_at] + prior), pair_prior / (followed[pair_at] + pair_prior)])),
+    )
     return pa.table(
         {
             "doc_id": texts["doc_id"],
             "n_tokens": np.diff(first),
-            "n_known": per_text((seen > 0).astype(np.int64)),
+            "n_known": np.add.reduceat((seen > 0).astype(np.int64), first[:-1]),
             "train_tokens": np.full(len(texts), total.tokens),
-            "base_score": per_text(np.log10(root)),
-            "score": per_text(walk),
+            "base_score": np.add.reduceat(np.log10(by_root), first[:-1]),
+            "score": machine.walk(word, first, start),
         }
     )
 
@@ -169,34 +245,39 @@ def _scores(texts: pa.Table, known: pa.Table, total: Totals, prior: float, pair_
 SCHEMA = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def text_scores(docs: DataFrame, prior: float = PRIOR, pair_prior: float = PAIR_PRIOR) -> DataFrame:
+def text_scores(docs: DataFrame, prior: float = PRIOR, pair_prior: float = PAIR_PRIOR, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row for every row of ``docs`` (doc_id, text, learn) with its base-10 log probability.
 
     Rows with ``learn`` train the model. A token is a run of characters other
     than ASCII white space, A-Z folded, or the end of the text, so a NULL or
     empty text has one. ``n_known`` counts the tokens that training texts have;
     ``base_score`` is the probability without regard to order. A NULL ``learn``
-    counts as false. Repeated rows stay; other columns are ignored. ``docs``
-    should come straight from files, which are read three times; rows from
-    elsewhere are stored first.
+    counts as false. Repeated rows stay; other columns are ignored. Texts are
+    scored in blocks of about ``block_bytes``, which doesn't change the scores.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    if not rows.inputFiles():
-        rows = stored(rows, "texts")
-    total = totals(rows.where("learn"))
-    place = [F.input_file_name(), F.input_file_block_start()]
-    sizes = rows.select(F.xxhash64(*place).alias("place"), F.octet_length("text").alias("size")).groupBy("place").agg(F.sum("size").alias("size"))
-    parts = 1 + (collected(sizes.agg(F.max("size")))[0][0] or 0) // BLOCK_BYTES
-    dealt = rows.withColumn("block", F.xxhash64(*place, F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))))
-    everywhere = F.sum("n").over(Window.partitionBy("gram"))
-    counts = dealt.mapInArrow(_counts, "block long, gram long, n int").withColumn("total", everywhere)
-    # A block knows what it alone has.
-    known = stored(counts.where("total != n").select("block", "gram", "total"), "shared-counts")
-
-    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        return _scores(texts, known, total, prior, pair_prior)
-
-    return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, SCHEMA)
+    size = collected(docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)))[0][0] or 0
+    blocks = 1 + size // block_bytes
+    # A row's block is stored with it: the same rows must form a block when it counts and when it scores.
+    dealt = stored(
+        docs.select(
+            F.col("doc_id").cast("long").alias("doc_id"),
+            "text",
+            F.coalesce("learn", F.lit(False)).alias("learn"),
+            F.pmod(F.monotonically_increasing_id(), F.lit(blocks)).alias("block"),
+        ),
+        "texts",
+    )
+    total = totals(dealt.where("learn"))
+
+    def count(texts: pa.Table) -> pa.Table:
+        return _stripes(texts, 1 + blocks // _BLOCKS_PER_RANGE)
+
+    def score(texts: pa.Table, others: pa.Table) -> pa.Table:
+        return _scores(texts, others, total, prior, pair_prior)
+
+    stripes = dealt.groupBy("block").applyInArrow(count, "block long, range long, grams binary, n binary")
+    others = stored(stripes.groupBy("range").applyInArrow(_elsewhere, "block long, range long, others binary"), "counts-elsewhere")
+    return dealt.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(score, SCHEMA)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import collections
 import math
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from draftwise.llm import language, ngrams, spans, toxicity
@@ -58,15 +59,19 @@ def test_toxicity_on_unseen_texts(spark):
     assert toxicity.toxicity(t.empty(spark), model).collect() == []
 
 
-def test_text_scores_equal_a_plain_walk(spark):
-    texts = [*t.ODD[:7], t.prose(1, ENGLISH, 30), t.prose(2, ENGLISH, 20), "The new word"]
-    docs = t.table(spark, texts).withColumn("learn", F.col("doc_id") != 9)
+@pytest.mark.parametrize("block_bytes", [ngrams.BLOCK_BYTES, 20_000, 300])
+def test_text_scores_equal_a_plain_walk(spark, block_bytes):
+    long = t.prose(3, ENGLISH, 5000)  # walked in several portions
+    texts = [*t.ODD, t.prose(1, ENGLISH, 30), t.prose(2, ENGLISH, 20), long, "The new word", t.prose(4, ENGLISH, 3000)]
+    learned = len(texts) - 2
+    docs = t.table(spark, texts).withColumn("learn", F.col("doc_id") < learned)
     tokens = [[*t.words(t.folded(x)), None] for x in texts]
-    single = collections.Counter(w for x in tokens[:9] for w in x)
-    pairs = collections.Counter(p for x in tokens[:9] for p in zip([None, *x], x))
-    triples = collections.Counter(p for x in tokens[:9] for p in zip([None, *x], x, x[1:]))
+    single = collections.Counter(w for x in tokens[:learned] for w in x)
+    pairs = collections.Counter(p for x in tokens[:learned] for p in zip([None, *x], x))
+    triples = collections.Counter(p for x in tokens[:learned] for p in zip([None, *x], x, x[1:]))
     n, prior, pair_prior = sum(single.values()), 10.0, 3.0
-    rows = sorted(ngrams.text_scores(docs, prior, pair_prior).collect())
+    rows = sorted(ngrams.text_scores(docs, prior, pair_prior, block_bytes).collect())
+    assert len(rows) == len(texts)
     for row, own in zip(rows, tokens):
         root = [(single[w] + 0.5) / (n + 0.5 * (len(single) + 1)) for w in own]
         walk = [math.log10((pairs[a, b] + prior * p) / (single[a] + prior)) for a, b, p in zip([None, *own], own, root)]
