@@ -28,7 +28,7 @@ from draftwise.llm.folds import in_fold
 from draftwise.llm.store import collected, read_table, stored
 
 # Bytes of a block's texts: a task holds one block's texts and counts at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # Blocks for each range of keys: a task adds up the counts of one range at a time.
 _BLOCKS_PER_RANGE = 2
@@ -91,6 +91,39 @@ def totals(learning: DataFrame) -> Totals:
     return Totals(*found)
 
 
+def _packed(table: pa.Table) -> bytes:
+    """The rows of ``table`` as one compressed value."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(value: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_buffer()).read_all()
+
+
+def _blocks(rows: DataFrame, size: int) -> DataFrame:
+    """``rows`` (doc_id, text, learn) as (block, texts): rows that follow each other, up to ``size`` bytes or one row, in one value."""
+
+    def run(batches):
+        def block() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([_packed(pa.Table.from_batches(waiting))], pa.binary())], ["texts"])
+
+        waiting, held = [], 0
+        for batch in spans.sliced(batches, "text", size // 4):
+            more = len(spans.texts_of(batch["text"]).data) + 8 * len(batch)
+            if waiting and held + more > size:
+                yield block()
+                waiting, held = [], 0
+            waiting.append(batch)
+            held += more
+        if waiting:
+            yield block()
+
+    return rows.mapInArrow(run, "texts binary").withColumn("block", F.monotonically_increasing_id())
+
+
 def _block_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(distinct grams, their counts in training texts, number of each place's gram, tokens, where texts begin).
 
@@ -106,39 +139,41 @@ def _block_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as all their first bytes, then all their second ones: mostly zeros, if they are small."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers as all their first bytes, then all their second ones: most are zeros, if the numbers are small."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def _numbers(planes: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+def _numbers(planes: pa.Scalar, n: int, kind: type) -> np.ndarray:
+    """The ``n`` numbers that ``planes`` holds."""
+    raw = pa.decompress(planes.as_buffer(), 8 * n, "zstd")
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def _stripes(texts: pa.Table, ranges: int) -> pa.Table:
-    """(block, range, grams, n) of one block; the sorted grams are written as steps from one to the next."""
+def _stripes(block: int, texts: pa.Table, ranges: int) -> pa.RecordBatch:
+    """(block, range, size, grams, n) of one block; the sorted grams are written as steps from one to the next."""
     grams, n, *_ = _block_grams(texts)
     edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
     cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
     kept = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-    return pa.table(
-        {
-            "block": pa.array([texts["block"][0].as_py()] * len(kept), pa.int64()),
-            "range": pa.array([i for i, _, _ in kept], pa.int64()),
-            "grams": pa.array([_planes(np.diff(grams[a:b], prepend=np.uint64(0))) for _, a, b in kept], pa.binary()),
-            "n": pa.array([_planes(n[a:b]) for _, a, b in kept], pa.binary()),
-        }
-    )
+    columns = {
+        "block": pa.array([block] * len(kept), pa.int64()),
+        "range": pa.array([i for i, _, _ in kept], pa.int64()),
+        "size": pa.array([b - a for _, a, b in kept], pa.int64()),
+        "grams": pa.array([_planes(np.diff(grams[a:b], prepend=np.uint64(0))) for _, a, b in kept], pa.binary()),
+        "n": pa.array([_planes(n[a:b]) for _, a, b in kept], pa.binary()),
+    }
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def _elsewhere(stripes: pa.Table) -> pa.Table:
-    """(block, range, others): for each gram of each stripe, in order, its count in the other blocks."""
-    grams = [np.cumsum(_numbers(x.as_py(), np.uint64), dtype=np.uint64) for x in stripes["grams"]]
-    n = np.concatenate([_numbers(x.as_py(), np.int64) for x in stripes["n"]])
-    ends = np.cumsum([len(g) for g in grams])
-    distinct, which = np.unique(np.concatenate(grams), return_inverse=True)
+    """(block, range, size, others): for each gram of each stripe, in order, its count in the other blocks."""
+    sizes = stripes["size"].to_pylist()
+    grams = np.concatenate([np.cumsum(_numbers(x, size, np.uint64), dtype=np.uint64) for x, size in zip(stripes["grams"], sizes)])
+    n = np.concatenate([_numbers(x, size, np.int64) for x, size in zip(stripes["n"], sizes)])
+    distinct, which = np.unique(grams, return_inverse=True)
     others = np.bincount(which, n, len(distinct)).astype(np.int64)[which] - n
-    parts = [_planes(part) for part in np.split(others, ends[:-1])]
-    return pa.table({"block": stripes["block"], "range": stripes["range"], "others": pa.array(parts, pa.binary())})
+    parts = [_planes(part) for part in np.split(others, np.cumsum(sizes)[:-1])]
+    return stripes.select(["block", "range", "size"]).append_column("others", pa.array(parts, pa.binary()))
 
 
 class Automaton(NamedTuple):
@@ -200,7 +235,8 @@ class Automaton(NamedTuple):
 def _scores(texts: pa.Table, others: pa.Table, total: Totals, prior: float, pair_prior: float) -> pa.Table:
     """The walk of one block's texts; ``others`` has the counts of its grams in all other blocks."""
     _, n, which, tokens, first = _block_grams(texts)
-    n = n + np.concatenate([_numbers(x.as_py(), np.int64) for x in others.sort_by("range")["others"]])
+    others = others.sort_by("range")
+    n = n + np.concatenate([_numbers(x, size, np.int64) for x, size in zip(others["others"], others["size"].to_pylist())])
     later = _later(first)
     seen, followed = n[which[: len(tokens)]], n[which[len(tokens) : 2 * len(tokens)]]
     continued = np.zeros(len(tokens), np.int64)
@@ -255,29 +291,23 @@ def text_scores(docs: DataFrame, prior: float = PRIOR, pair_prior: float = PAIR_
     counts as false. Repeated rows stay; other columns are ignored. Texts are
     scored in blocks of about ``block_bytes``, which doesn't change the scores.
     """
-    size = collected(docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)))[0][0] or 0
-    blocks = 1 + size // block_bytes
-    # A row's block is stored with it: the same rows must form a block when it counts and when it scores.
-    dealt = stored(
-        docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            "text",
-            F.coalesce("learn", F.lit(False)).alias("learn"),
-            F.pmod(F.monotonically_increasing_id(), F.lit(blocks)).alias("block"),
-        ),
-        "texts",
-    )
-    total = totals(dealt.where("learn"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    # Blocks are stored whole: the same rows must form a block when it counts and when it scores.
+    blocks = stored(_blocks(rows, block_bytes), "text-blocks")
+    ranges = 1 + blocks.count() // _BLOCKS_PER_RANGE
+    total = totals(rows.where("learn"))
 
-    def count(texts: pa.Table) -> pa.Table:
-        return _stripes(texts, 1 + blocks // _BLOCKS_PER_RANGE)
+    def count(batches):
+        for batch in batches:
+            for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
+                yield _stripes(block, _unpacked(texts), ranges)
 
     def score(texts: pa.Table, others: pa.Table) -> pa.Table:
-        return _scores(texts, others, total, prior, pair_prior)
+        return _scores(_unpacked(texts["texts"][0]), others, total, prior, pair_prior)
 
-    stripes = dealt.groupBy("block").applyInArrow(count, "block long, range long, grams binary, n binary")
-    others = stored(stripes.groupBy("range").applyInArrow(_elsewhere, "block long, range long, others binary"), "counts-elsewhere")
-    return dealt.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(score, SCHEMA)
+    stripes = blocks.mapInArrow(count, "block long, range long, size long, grams binary, n binary")
+    others = stripes.groupBy("range").applyInArrow(_elsewhere, "block long, range long, size long, others binary")
+    return blocks.groupBy("block").cogroup(stored(others, "counts-elsewhere").groupBy("block")).applyInArrow(score, SCHEMA)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
