@@ -28,7 +28,7 @@ from draftwise.llm.folds import in_fold
 from draftwise.llm.store import collected, read_table, stored
 
 # Bytes of a block's texts: a task holds one block's texts and counts at a time.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 
 # Blocks for each range of keys: a task adds up the counts of one range at a time.
 _BLOCKS_PER_RANGE = 2
@@ -36,6 +36,8 @@ _BLOCKS_PER_RANGE = 2
 # Tokens after which the walk of a long text goes on beside its start.
 _PORTION = 1024
 
+_WORDS, _PAIRS, _TRIPLES = range(3)
+
 # How many unseen followers the failure arc of a word stands for, and that of a pair.
 PRIOR = 100.0
 PAIR_PRIOR = 10.0
@@ -124,18 +126,27 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(run, "texts binary").withColumn("block", F.monotonically_increasing_id())
 
 
-def _block_grams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(distinct grams, their counts in training texts, number of each place's gram, tokens, where texts begin).
+class Grams(NamedTuple):
+    """The different words, pairs or triples of a block in order, their counts in its training texts, and each place's number."""
 
-    Places are those of all words, then all pairs, then the triples of tokens that have two before them.
-    """
+    keys: np.ndarray
+    n: np.ndarray
+    which: np.ndarray
+
+
+def _grams(keys: np.ndarray, learn: np.ndarray) -> Grams:
+    distinct, which = np.unique(keys, return_inverse=True)
+    return Grams(distinct, np.bincount(which, learn, len(distinct)).astype(np.int64), which.astype(np.int32))
+
+
+def _block_grams(texts: pa.Table, kinds: list[int]) -> tuple[list[Grams], np.ndarray]:
+    """The grams of each of ``kinds``, and where texts begin. A text's first token has no triple."""
     tokens, first = _tokens(spans.texts_of(texts["text"].combine_chunks()))
     learn = np.repeat(texts["learn"].to_numpy(), np.diff(first))
     pairs, later = _pairs(tokens, first), _later(first)
-    grams = np.concatenate([tokens, pairs, _triples(tokens, pairs)[later]])
-    distinct, which = np.unique(grams, return_inverse=True)
-    n = np.bincount(which, np.concatenate([learn, learn, learn[later]]), len(distinct)).astype(np.int64)
-    return distinct, n, which, tokens, first
+    triples = _triples(tokens, pairs)[later]
+    places = {_WORDS: (tokens, learn), _PAIRS: (pairs, learn), _TRIPLES: (triples, learn[later])}
+    return [_grams(*places[kind]) for kind in kinds], first
 
 
 def _planes(numbers: np.ndarray) -> bytes:
@@ -149,20 +160,21 @@ def _numbers(planes: pa.Scalar, n: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def _stripes(block: int, texts: pa.Table, ranges: int) -> pa.RecordBatch:
-    """(block, range, size, grams, n) of one block; the sorted grams are written as steps from one to the next."""
-    grams, n, *_ = _block_grams(texts)
+def _stripes(block: int, texts: pa.Table, ranges: int, kinds: list[int]) -> pa.RecordBatch:
+    """(block, range, size, grams, n) of one block; the sorted grams are written as steps from one to the next.
+
+    Words have the first ``ranges`` ranges, pairs the next and triples the last.
+    """
     edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
-    cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
-    kept = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-    columns = {
-        "block": pa.array([block] * len(kept), pa.int64()),
-        "range": pa.array([i for i, _, _ in kept], pa.int64()),
-        "size": pa.array([b - a for _, a, b in kept], pa.int64()),
-        "grams": pa.array([_planes(np.diff(grams[a:b], prepend=np.uint64(0))) for _, a, b in kept], pa.binary()),
-        "n": pa.array([_planes(n[a:b]) for _, a, b in kept], pa.binary()),
-    }
-    return pa.RecordBatch.from_pydict(columns)
+    rows = []
+    for kind, (keys, n, _) in zip(kinds, _block_grams(texts, kinds)[0]):
+        cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+        for at, (a, b) in enumerate(zip(cuts, cuts[1:]), kind * ranges):
+            if a < b:
+                rows.append((block, at, b - a, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(n[a:b])))
+    types = [pa.int64()] * 3 + [pa.binary()] * 2
+    columns = list(zip(*rows)) or [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["block", "range", "size", "grams", "n"])
 
 
 def _elsewhere(stripes: pa.Table) -> pa.Table:
@@ -232,47 +244,64 @@ class Automaton(NamedTuple):
         return np.bincount(text, total, len(portions))
 
 
+def _automaton(grams: list[Grams], first: np.ndarray, by_root: np.ndarray, prior: float, pair_prior: float) -> tuple[Automaton, int]:
+    """The part of the automaton that a block's texts go through, and the state in which texts start.
+
+    ``by_root`` has the probability of each word without regard to those before it.
+    """
+    words, pairs, triples = grams
+    word, pair = words.which.astype(np.int64), pairs.which + np.int64(len(words.n))
+    root = len(words.n) + len(pairs.n)
+    start = int(word[first[1] - 1])  # the end of a text: as many start as end
+    later = np.flatnonzero(_later(first))
+
+    # The place where each gram stands first tells of its arc.
+    pair_at = np.empty(len(pairs.n), np.int64)
+    pair_at[pairs.which[::-1]] = np.arange(len(word) - 1, -1, -1)
+    triple_at = np.empty(len(triples.n), np.int64)
+    triple_at[triples.which[::-1]] = later[::-1]
+    before = word[pair_at - 1]
+    before[np.isin(pair_at, first[:-1])] = start
+    by_word = (pairs.n + prior * by_root[word[pair_at]]) / (words.n[before] + prior)
+    through = pairs.which[triple_at - 1]
+    by_pair = (triples.n + pair_prior * by_word[pairs.which[triple_at]]) / (pairs.n[through] + pair_prior)
+
+    known, longer = pairs.n > 0, triples.n > 0
+    arcs = np.concatenate(
+        [
+            (through[longer] + np.int64(len(words.n))) * len(words.n) + word[triple_at[longer]],
+            before[known] * len(words.n) + word[pair_at[known]],
+            root * len(words.n) + np.arange(len(words.n)),
+        ]
+    )
+    order = np.argsort(arcs)
+    return Automaton(
+        len(words.n),
+        arcs[order],
+        np.log10(np.concatenate([by_pair[longer], by_word[known], by_root]))[order],
+        np.concatenate([pair[triple_at[longer]], pair[pair_at[known]], np.arange(len(words.n))])[order],
+        np.concatenate([np.full(len(words.n), root), word[pair_at]]),
+        np.log10(np.concatenate([prior / (words.n + prior), pair_prior / (pairs.n + pair_prior)])),
+    ), start
+
+
 def _scores(texts: pa.Table, others: pa.Table, total: Totals, prior: float, pair_prior: float) -> pa.Table:
     """The walk of one block's texts; ``others`` has the counts of its grams in all other blocks."""
-    _, n, which, tokens, first = _block_grams(texts)
+    grams, first = _block_grams(texts, [_WORDS, _PAIRS, _TRIPLES])
     others = others.sort_by("range")
-    n = n + np.concatenate([_numbers(x, size, np.int64) for x, size in zip(others["others"], others["size"].to_pylist())])
-    later = _later(first)
-    seen, followed = n[which[: len(tokens)]], n[which[len(tokens) : 2 * len(tokens)]]
-    continued = np.zeros(len(tokens), np.int64)
-    continued[later] = n[which[2 * len(tokens) :]]
-
-    _, word_at, word = np.unique(which[: len(tokens)], return_index=True, return_inverse=True)
-    _, pair_at, pair = np.unique(which[len(tokens) : 2 * len(tokens)], return_index=True, return_inverse=True)
-    pair += len(word_at)
-    root = len(word_at) + len(pair_at)
-    start = word[first[1] - 1]  # as many texts start as end
-    before = np.concatenate([[start], word[:-1]])
-    before[first[:-1]] = start
-
-    # Each place tells of three arcs: from the root, from the word before it and from the pair before it.
+    more = np.concatenate([_numbers(x, size, np.int64) for x, size in zip(others["others"], others["size"].to_pylist())])
+    ends = np.cumsum([len(g.n) for g in grams])
+    grams = [g._replace(keys=None, n=g.n + m) for g, m in zip(grams, np.split(more, ends[:-1]))]
+    seen, word = grams[0].n, grams[0].which.astype(np.int64)
     by_root = (seen + 0.5) / (total.tokens + 0.5 * (total.distinct + 1))
-    by_word = (followed + prior * by_root) / (seen[word_at][before] + prior)
-    by_pair = (continued + pair_prior * by_word) / (np.concatenate([[0], followed[:-1]]) + pair_prior)
-    known, longer = followed > 0, continued > 0
-    pair_before = np.concatenate([[0], pair[:-1]])
-    states = np.concatenate([np.full(len(word_at), root), before[known], pair_before[longer]])
-    arcs, at = np.unique(states * len(word_at) + np.concatenate([word[word_at], word[known], word[longer]]), return_index=True)
-    machine = Automaton(
-        len(word_at),
-        arcs,
-        np.log10(np.concatenate([by_root[word_at], by_word[known], by_pair[longer]])[at]),
-        np.concatenate([word[word_at], pair[known], pair[longer]])[at],
-        np.concatenate([np.full(len(word_at), root), word[pair_at]]),
-        np.log10(np.concatenate([prior / (seen[word_at] + prior), pair_prior / (followed[pair_at] + pair_prior)])),
-    )
+    machine, start = _automaton(grams, first, by_root, prior, pair_prior)
     return pa.table(
         {
             "doc_id": texts["doc_id"],
             "n_tokens": np.diff(first),
-            "n_known": np.add.reduceat((seen > 0).astype(np.int64), first[:-1]),
+            "n_known": np.add.reduceat((seen > 0).astype(np.int64)[word], first[:-1]),
             "train_tokens": np.full(len(texts), total.tokens),
-            "base_score": np.add.reduceat(np.log10(by_root), first[:-1]),
+            "base_score": np.add.reduceat(np.log10(by_root)[word], first[:-1]),
             "score": machine.walk(word, first, start),
         }
     )
@@ -297,17 +326,22 @@ def text_scores(docs: DataFrame, prior: float = PRIOR, pair_prior: float = PAIR_
     ranges = 1 + blocks.count() // _BLOCKS_PER_RANGE
     total = totals(rows.where("learn"))
 
-    def count(batches):
-        for batch in batches:
-            for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-                yield _stripes(block, _unpacked(texts), ranges)
+    def counts_elsewhere(kinds: list[int]) -> DataFrame:
+        def run(batches):
+            for batch in batches:
+                for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
+                    yield _stripes(block, _unpacked(texts), ranges, kinds)
+
+        stripes = blocks.mapInArrow(run, "block long, range long, size long, grams binary, n binary")
+        others = stripes.groupBy("range").applyInArrow(_elsewhere, "block long, range long, size long, others binary")
+        return stored(others, "counts-elsewhere")
 
     def score(texts: pa.Table, others: pa.Table) -> pa.Table:
         return _scores(_unpacked(texts["texts"][0]), others, total, prior, pair_prior)
 
-    stripes = blocks.mapInArrow(count, "block long, range long, size long, grams binary, n binary")
-    others = stripes.groupBy("range").applyInArrow(_elsewhere, "block long, range long, size long, others binary")
-    return blocks.groupBy("block").cogroup(stored(others, "counts-elsewhere").groupBy("block")).applyInArrow(score, SCHEMA)
+    # One after the other, so that the shuffle files of the first are gone when the second writes its own.
+    others = counts_elsewhere([_WORDS, _PAIRS]).union(counts_elsewhere([_TRIPLES]))
+    return blocks.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(score, SCHEMA)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
