@@ -137,16 +137,21 @@ def patch_order(patches: DataFrame) -> DataFrame:
     return numbered.select("patch", F.lag("patch").over(order).alias("previous_patch"))
 
 
-def meta_shift(records: DataFrame, min_games: int = 100) -> DataFrame:
+def patch_stats(records: DataFrame) -> DataFrame:
+    """Games and win rate per (patch, champion, role), no threshold."""
+    rows = meta_rows(records, game_version=True).withColumn("patch", patch_of("game_version"))
+    return champion_role_stats(rows, ("patch", "champion", "role"))
+
+
+def meta_shift(stats: DataFrame, min_games: int = 100) -> DataFrame:
     """Change of win rate and pick share per (champion, role) from one patch to the next.
 
+    ``stats`` comes from ``patch_stats``. It is read several times, so store it first.
     Per (patch, champion, role): games, win rate and pick share (games over the
     role's games in the patch, named champions only). A row is output for each
     patch whose previous patch (in numeric order) also has the group, both with
     more than ``min_games`` games.
     """
-    rows = meta_rows(records, game_version=True).withColumn("patch", patch_of("game_version"))
-    stats = champion_role_stats(rows, ("patch", "champion", "role"))
     role_games = stats.groupBy("patch", "role").agg(F.sum("games").alias("_role_games"))
     shares = (
         stats.join(role_games, ["patch", "role"])

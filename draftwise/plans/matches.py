@@ -104,4 +104,4 @@ def pick_share_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meta_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of win rate and pick share per (champion, role) between consecutive patches."""
-    return meta_ops.meta_shift(_meta_records(spark, data_dir, game_version=True))
+    return meta_ops.meta_shift(meta_ops.patch_stats(_meta_records(spark, data_dir, game_version=True)).checkpoint())
