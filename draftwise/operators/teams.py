@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftwise.operators.participants import newest_deliveries
+from draftwise.operators.participants import first_entries, newest_deliveries
 
 SYNERGY_FIELDS = ["championName", "teamId", "win"]
 TEAMMATE_FIELDS = ["puuid", "teamId", "win"]
@@ -44,23 +44,49 @@ def champion_synergy(records: DataFrame) -> DataFrame:
     )
 
 
+def _short(puuid: Column) -> Column:
+    """(start, hash): two numbers in place of a long id; ``start`` is in the order of the ids' first seven bytes."""
+    first = F.rpad(F.hex(F.substring(puuid, 1, 7)), 14, "0")
+    return F.struct(F.conv(first, 16, 10).cast("long").alias("start"), F.xxhash64(puuid).alias("hash"))
+
+
 def usual_teammates(records: DataFrame, k: int = 5) -> DataFrame:
     """Each player's ``k`` most frequent teammates, with the matches and wins they had together.
 
     A player counts by the first entry in a match; ties go to the smaller id.
+
+    Every player of every match is sent to a task with the whole team, so ids
+    travel as two numbers. The first one decides ties as far as it can; those
+    left open are decided by the ids, which only the candidates get back.
     """
-    newest = newest_deliveries(records, TEAMMATE_FIELDS).withColumn("ids", F.col("participants.puuid"))
-    first = F.filter("participants", lambda e, i: F.coalesce(F.array_position("ids", e["puuid"]) == i + 1, F.lit(False)))
-    mates = _where(F.col("players"), lambda e: (e["teamId"] == F.col("me.teamId")) & (e["puuid"] != F.col("me.puuid")))
+    newest = newest_deliveries(records, TEAMMATE_FIELDS)
+    first = F.transform(
+        first_entries(F.col("participants"), F.col("participants.puuid")),
+        lambda e: F.struct(_short(e["entry"]["puuid"]).alias("id"), e["entry"]["teamId"].alias("team"), e["entry"]["win"].alias("win")),
+    )
+    mates = _where(F.col("players"), lambda e: (e["team"] == F.col("me.team")) & (e["id"] != F.col("me.id")))
+    teams = newest.select(F.explode(F.array(first)).alias("players")).select("players", F.explode("players").alias("me")).select(
+        F.col("me.id.start").alias("start"),
+        F.col("me.id.hash").alias("hash"),
+        F.col("me.win").alias("win"),
+        F.transform(mates, lambda e: e["id"]["start"]).alias("starts"),
+        F.transform(mates, lambda e: e["id"]["hash"]).alias("hashes"),
+    )
     together = (
-        newest.select(first.alias("players"))
-        .select("players", F.explode("players").alias("me"))
-        .select("me", F.explode(mates).alias("mate"))
-        .groupBy(F.col("me.puuid").alias("puuid"), F.col("mate.puuid").alias("teammate"))
-        .agg(F.count(F.lit(1)).alias("games"), F.count_if("me.win").alias("wins"))
+        teams.repartition("start", "hash")
+        .select("start", "hash", "win", F.explode(F.arrays_zip("starts", "hashes")).alias("mate"))
+        .groupBy("start", "hash", F.col("mate.starts").alias("mate_start"), F.col("mate.hashes").alias("mate_hash"))
+        .agg(F.count(F.lit(1)).alias("games"), F.count_if("win").alias("wins"))
     )
-    order = Window.partitionBy("puuid").orderBy(F.desc("games"), "teammate")
-    ranked = together.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    order = Window.partitionBy("start", "hash").orderBy(F.desc("games"), "mate_start")
+    candidates = together.withColumn("place", F.rank().over(order)).where(F.col("place") <= k)
+
+    players = records.select(F.explode("info.participants.puuid").alias("puuid")).distinct().where("puuid is not null")
+    names = players.select("puuid", _short(F.col("puuid")).alias("id")).select("puuid", "id.*")
+    mate_names = names.toDF("teammate", "mate_start", "mate_hash")
+    named = candidates.join(mate_names, ["mate_start", "mate_hash"]).join(names, ["start", "hash"])
+    by_id = Window.partitionBy("puuid").orderBy(F.desc("games"), "teammate")
+    ranked = named.withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") <= k)
     return ranked.select("puuid", "rank", "teammate", "games", "wins")
 
 

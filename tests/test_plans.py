@@ -41,3 +41,13 @@ def test_copies_of_a_match_combine_before_the_shuffle(spark, sf0001):
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(match_id" in line)
     assert any("partial_max_by" in line for line in lines[exchange + 1:])
     assert any("max_by" in line and "partial_" not in line for line in lines[:exchange])
+
+
+def test_matches_that_come_once_cross_no_shuffle(spark, sf0001):
+    from draftwise.operators.participants import newest_deliveries
+    from draftwise.plans.common import Inputs
+
+    records = Inputs(spark, sf0001).records(["puuid", "win"], ())
+    plan = newest_deliveries(records, ["puuid", "win"])._jdf.queryExecution().optimizedPlan().toString()
+    once = plan[plan.index("Union"):plan.index("max_by")]
+    assert "LeftAnti" in once and "strategy=broadcast" in once
