@@ -51,3 +51,16 @@ def test_matches_that_come_once_cross_no_shuffle(spark, sf0001):
     plan = newest_deliveries(records, ["puuid", "win"])._jdf.queryExecution().optimizedPlan().toString()
     once = plan[plan.index("Union"):plan.index("max_by")]
     assert "LeftAnti" in once and "strategy=broadcast" in once
+
+
+def test_history_shuffles_no_whole_matches(spark, sf0001):
+    """Entries are rows of listed players before they are joined; no array of participants gets there."""
+    plan = players.history_frame(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert any("puuid" in line for line in joins)
+
+
+def test_players_are_clustered_from_stored_profiles(spark, sf0001):
+    from draftwise.plans import learning
+
+    assert "match_records" not in _plan(learning.playstyle_clusters(spark, sf0001))
