@@ -64,3 +64,9 @@ def test_players_are_clustered_from_stored_profiles(spark, sf0001):
     from draftwise.plans import learning
 
     assert "match_records" not in _plan(learning.playstyle_clusters(spark, sf0001))
+
+
+def test_factor_recommendations_drop_played_champions_in_the_player_row(spark, sf0001):
+    from draftwise.plans import learning
+
+    assert "LeftAnti" not in _plan(learning.factor_recommendations(spark, sf0001))
