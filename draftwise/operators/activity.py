@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftwise.functions import kda_ratio
 from draftwise.operators.participants import (
+    first_entries,
     newest_deliveries,
+    participant_array,
     participant_entries,
-    usable,
+    usable_by_repetition,
 )
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -23,16 +25,33 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def player_activity(records: DataFrame) -> DataFrame:
-    """Per player: distinct matches and champions, first and last match time."""
-    entries = participant_entries(usable(records), ["puuid", "championName"], keep=("match_id", "match_ts"))
+    """Per player: distinct matches and champions, first and last match time.
+
+    A match that was delivered once counts where it is read, at the player's first
+    entry; only those delivered again are compared with each other. So what is
+    shuffled are sums for each player and champion.
+    """
+    once, again = usable_by_repetition(records, "puuid")
+    fields, keep = ["puuid", "championName"], ("match_id", "match_ts")
+    slots = F.transform("info.participants.puuid", lambda puuid: F.array_position("info.participants.puuid", puuid))
+    entries = once.select("match_ts", F.posexplode(F.arrays_zip(participant_array(fields).alias("p"), slots.alias("first"))).alias("slot", "e")).select(
+        "e.p.puuid", F.col("e.p.championName").alias("champion"), "match_ts", (F.col("e.first") == F.col("slot") + 1).alias("counts")
+    )
+    copies = Window.partitionBy("puuid", "match_id").orderBy("match_ts")
+    repeated = participant_entries(again, fields, keep).where(F.col("puuid").isNotNull()).select(
+        "puuid", "champion", "match_ts", (F.row_number().over(copies) == 1).alias("counts")
+    )
     return (
         entries.where(F.col("puuid").isNotNull())
+        .unionByName(repeated)
+        .groupBy("puuid", "champion")
+        .agg(F.count_if("counts").alias("matches"), F.min("match_ts").alias("first_match"), F.max("match_ts").alias("last_match"))
         .groupBy("puuid")
         .agg(
-            F.countDistinct("match_id").alias("matches"),
-            F.countDistinct("champion").alias("champions"),
-            F.min("match_ts").alias("first_match"),
-            F.max("match_ts").alias("last_match"),
+            F.sum("matches").alias("matches"),
+            F.count("champion").alias("champions"),
+            F.min("first_match").alias("first_match"),
+            F.max("last_match").alias("last_match"),
         )
     )
 
@@ -43,14 +62,8 @@ PLAYER_CHAMPION_FIELDS = ["puuid", "championName", "win", "kills", "deaths", "as
 def player_champion_stats(records: DataFrame) -> DataFrame:
     """Per (player, champion) over each match once: games, wins and mean KDA."""
     newest = newest_deliveries(records, PLAYER_CHAMPION_FIELDS)
-    entries = newest.select(
-        F.col("participants.puuid").alias("_ids"),
-        F.posexplode("participants").alias("slot", "p"),
-    ).where(
-        F.col("p.puuid").isNotNull()
-        & F.col("p.championName").isNotNull()
-        & (F.array_position(F.col("_ids"), F.col("p.puuid")) == F.col("slot") + 1)
-    )
+    first = first_entries(F.col("participants"), F.col("participants.puuid"))
+    entries = newest.select(F.explode(first).alias("e")).select(F.col("e.entry").alias("p")).where(F.col("p.championName").isNotNull())
     return entries.groupBy(F.col("p.puuid").alias("puuid"), F.col("p.championName").alias("champion")).agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("p.win")).alias("wins"),

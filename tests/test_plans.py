@@ -60,6 +60,12 @@ def test_history_shuffles_no_whole_matches(spark, sf0001):
     assert any("puuid" in line for line in joins)
 
 
+def test_activity_does_not_multiply_entries(spark, sf0001):
+    from draftwise.plans import activity
+
+    assert "Expand" not in _plan(activity.player_activity(spark, sf0001))
+
+
 def test_players_are_clustered_from_stored_profiles(spark, sf0001):
     from draftwise.plans import learning
 
