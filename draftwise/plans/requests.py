@@ -40,7 +40,7 @@ def requested_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     resolved = rep.resolve_accounts(inputs.requests(), inputs.accounts())
     wanted = resolved.where(F.col("puuid").isNotNull()).select("puuid").distinct()
     index = inputs.index().join(wanted, "puuid", "left_semi")
-    return resolved, hist.history_rows(classify(inputs, index))
+    return resolved, hist.history_rows(classify(inputs, index, players=wanted))
 
 
 def _statuses(resolved: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -52,6 +52,7 @@ def _statuses(resolved: DataFrame, history: DataFrame, profiles: DataFrame) -> D
 def request_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     resolved, history = requested_history(spark, data_dir)
+    history = history.checkpoint()
     profiles = prof.player_profiles(prof.by_player(history), inputs.champions())
     return _statuses(resolved, history, profiles)
 

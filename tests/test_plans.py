@@ -72,6 +72,10 @@ def test_players_are_clustered_from_stored_profiles(spark, sf0001):
     assert "match_records" not in _plan(learning.playstyle_clusters(spark, sf0001))
 
 
+def test_statuses_come_from_a_stored_history(spark, sf0001):
+    assert "match_records" not in _plan(requests.request_status_summary(spark, sf0001))
+
+
 def test_factor_recommendations_drop_played_champions_in_the_player_row(spark, sf0001):
     from draftwise.plans import learning
 
