@@ -1,32 +1,29 @@
 """Daily match volume from the delivery stream, corrected as late deliveries arrive.
 
-State per match (Spark's state store, keyed by match id) remembers the ingestion
-time and entry count of the newest delivery seen, and every day that a delivery
-has named. A match counts on each of its days, with its newest entries. What
-changes is emitted as a correction, and each micro-batch adds its corrections to
-the previous day table.
+A bucketed table has one short row for each match: the ingestion time and entry
+count of its newest delivery, and every day that a delivery has named. A match
+counts on each of its days, with its newest entries. A micro-batch reads the
+buckets of its own matches, and adds what changes to the day table before it. A
+replayed batch starts from the version before it, so nothing counts twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, DateType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
 from draftwise.operators.activity import utc_day
+from draftwise.plans.buckets import BucketStore
 from draftwise.plans.store import TableStore
 from draftwise.streaming.source import batch_version, previous_version, run_to_end
 
-DELTA = StructType(
-    [StructField("day", DateType()), StructField("matches", LongType()), StructField("entries", LongType())]
-)
-STATE = StructType(
-    [StructField("ingested_us", LongType()), StructField("days", ArrayType(DateType())), StructField("entries", LongType())]
+NEWEST = StructType([StructField("ingested_us", LongType()), StructField("entries", LongType())])
+MATCHES = StructType(
+    [StructField("match_id", StringType()), StructField("newest", NEWEST), StructField("days", ArrayType(DateType()))]
 )
+# As written: with what was known of the match before.
+UPDATED = StructType([*MATCHES.fields, StructField("before", StructType(MATCHES.fields[1:]))])
 DAILY_VOLUME = StructType(
     [StructField("day", DateType()), StructField("matches", LongType()), StructField("entries", LongType())]
 )
@@ -42,49 +39,55 @@ def delivery_rows(stream: DataFrame) -> DataFrame:
     ).withColumn("entries", F.greatest(F.col("entries"), F.lit(0).cast("long")))
 
 
-def match_corrections(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Corrections to the day counts when a match gets a new day or a newer delivery.
-
-    The deliveries of a match arrive in chunks; only the newest so far and the
-    different days are kept, so a match delivered very many times costs little.
-    """
-    before_us, before_days, before_entries = state.get if state.exists else (None, [], 0)
-    newest = None if before_us is None else (before_us, before_entries)
-    days = set(before_days)
-    for chunk in batches:
-        if len(chunk):
-            days.update(chunk["day"].unique())
-            top = chunk.sort_values(["ingested_us", "entries"]).iloc[-1]
-            found = int(top["ingested_us"]), int(top["entries"])
-            if newest is None or found[0] > newest[0] or (before_us is None and found > newest):
-                newest = found
-    if newest is None:
-        return
-    entries = newest[1]
-    out = [(day, 0, entries - before_entries) for day in before_days if entries != before_entries]
-    out += [(day, 1, entries) for day in sorted(days.difference(before_days))]
-    state.update((newest[0], sorted(days), entries))
-    if out:
-        yield pd.DataFrame(out, columns=["day", "matches", "entries"])
-
-
-def publish_volume(store: TableStore):
-    def publish(corrections: DataFrame, batch_id: int) -> None:
-        spark = corrections.sparkSession
-        before = previous_version(batch_id)
-        previous = (
-            store.read("daily_volume", DAILY_VOLUME, before)
-            if before is not None
-            else spark.createDataFrame([], DAILY_VOLUME)
-        )
-        merged = (
-            previous.unionByName(corrections)
-            .groupBy("day")
-            .agg(F.sum("matches").alias("matches"), F.sum("entries").alias("entries"))
-            .where(F.col("matches") > 0)
-        )
-        version = batch_version(batch_id)
-        store.write("daily_volume", merged.repartition(1), version)
+def delivered_matches(deliveries: DataFrame) -> DataFrame:
+    """``MATCHES`` rows of the matches in ``deliveries``; of equally new ones the delivery with most entries counts."""
+    newest = F.max(F.struct("ingested_us", "entries")).alias("newest")
+    return deliveries.groupBy("match_id").agg(newest, F.collect_set("day").alias("days"))
+
+
+def merged_matches(held: DataFrame, found: DataFrame) -> DataFrame:
+    """``held`` matches brought up to date with ``found`` ones; ``before`` is what was held of a match, or NULL."""
+    rows = held.withColumn("held", F.lit(True)).unionByName(found.withColumn("held", F.lit(False)))
+    return rows.groupBy("match_id").agg(
+        F.max("newest").alias("newest"),
+        F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+        F.max(F.when(F.col("held"), F.struct("newest", "days"))).alias("before"),
+    )
+
+
+def day_changes(merged: DataFrame) -> DataFrame:
+    """(day, matches, entries) to add for matches on a new day or with a newer delivery."""
+    known = F.coalesce(F.array_contains("before.days", F.col("day")), F.lit(False))
+    gained = F.col("newest.entries") - F.when(known, F.col("before.newest.entries")).otherwise(0)
+    return (
+        merged.select("newest", "before", F.explode("days").alias("day"))
+        .select("day", F.when(known, 0).otherwise(1).alias("matches"), gained.alias("entries"))
+        .groupBy("day")
+        .agg(F.sum("matches").alias("matches"), F.sum("entries").alias("entries"))
+    )
+
+
+def publish_volume(store: TableStore, buckets: int = 64):
+    matches = BucketStore(store.spark, f"{store.root}/matches", buckets)
+
+    def publish(deliveries: DataFrame, batch_id: int) -> None:
+        spark, version, before = deliveries.sparkSession, batch_version(batch_id), previous_version(batch_id)
+        found = delivered_matches(deliveries)
+        places = matches.places(before)
+        if places:
+            found = found.checkpoint()
+            touched = {r[0] for r in found.select(matches.bucket("match_id")).distinct().collect()}
+            merged = merged_matches(matches.read("matches", MATCHES, places, touched), found)
+        else:
+            touched = set(range(buckets))
+            merged = found.withColumn("before", F.lit(None).cast(UPDATED["before"].dataType))
+        places = matches.write("matches", merged, "match_id", places, touched, version)
+        matches.publish(places, version)
+
+        changes = day_changes(matches.read("matches", UPDATED, places, touched))
+        previous = store.read("daily_volume", DAILY_VOLUME, before) if before is not None else spark.createDataFrame([], DAILY_VOLUME)
+        volume = previous.unionByName(changes).groupBy("day").agg(F.sum("matches").alias("matches"), F.sum("entries").alias("entries"))
+        store.write("daily_volume", volume.where(F.col("matches") > 0).repartition(1), version)
         store.publish(version, ["daily_volume"], seq=batch_id)
 
     return publish
@@ -92,9 +95,6 @@ def publish_volume(store: TableStore):
 
 def stream_daily_volume(stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Run the stream to its current end and return the published day table."""
-    corrections = delivery_rows(stream).groupBy("match_id").applyInPandasWithState(
-        match_corrections, DELTA, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = corrections.writeStream.outputMode("append").foreachBatch(publish_volume(store))
+    writer = delivery_rows(stream).writeStream.outputMode("append").foreachBatch(publish_volume(store))
     run_to_end(writer, checkpoint)
     return store.read("daily_volume", DAILY_VOLUME)

@@ -146,3 +146,13 @@ def test_daily_volume_corrects_a_day_when_a_later_delivery_arrives(spark):
     _drop_file(spark, [b.record("M1", 0, None, ingested_after=900)], source, "part-001.parquet")
     got = [tuple(r) for r in _volume(spark, source, store, root).collect()]
     assert [(m, e) for _, m, e in got] == [(2, 1)]
+    # A late and older delivery names another day: the match counts there too, with its newest entries.
+    _drop_file(spark, [b.record("M2", 2880, [b.entry("p3", "C")] * 5, ingested_after=-2880)], source, "part-002.parquet")
+    got = sorted(tuple(r) for r in _volume(spark, source, store, root).collect())
+    assert [(m, e) for _, m, e in got] == [(2, 1), (1, 1)]
+
+
+def test_daily_volume_runs_no_python(spark, sf0001):
+    deliveries = volume.delivery_rows(match_stream(spark, f"{sf0001}/match_records*.parquet", ["puuid"]))
+    plan = volume.delivered_matches(deliveries)._jdf.queryExecution().analyzed().toString()
+    assert "Python" not in plan and "Pandas" not in plan
