@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm import spans
-from draftwise.llm.links import in_cells, linked_groups, with_heads
+from draftwise.llm.links import alike_in_cells, linked_groups, with_heads
 from draftwise.llm.store import read_table, stored
 
 # Signatures that cost as much as testing one pair of sets.
@@ -127,40 +127,10 @@ def _brief(sketch: np.ndarray) -> bytes:
     return np.bitwise_xor.reduce(sketch.reshape(-1, SKETCH_BITS // 64)).tobytes()
 
 
-def _alike(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
-    """The pairs (a, b) of different roots within a cell that size and brief sketch allow; rows come in order of cells."""
-
-    def compared(rows: pa.Table) -> pa.RecordBatch:
-        cell, node, root, size = (rows[c].to_numpy() for c in ("cell", "node", "root", "size"))
-        brief = np.frombuffer(b"".join(rows["brief"].to_pylist()), np.uint64).reshape(len(rows), -1)
-        found_a, found_b, left, apart = [node[:0]], [node[:0]], np.arange(len(rows)), 1
-        while len(left):
-            left = left[left + apart < len(rows)]
-            left = left[cell[left] == cell[left + apart]]
-            other = left + apart
-            ratio = 100 * np.minimum(size[left], size[other]) >= rule.percent * np.maximum(size[left], size[other])
-            a, b = (x[ratio & (root[left] != root[other])] for x in (left, other))
-            flips = np.bitwise_count(brief[a] ^ brief[b]).sum(axis=1, dtype=np.int64)
-            near = (100 + rule.percent) * flips <= (100 - rule.percent) * (size[a] + size[b])
-            found_a.append(node[a[near]])
-            found_b.append(node[b[near]])
-            apart += 1
-        a, b = np.concatenate(found_a), np.concatenate(found_b)
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        last = batch["cell"][-1].as_py()
-        whole = int(np.searchsorted(batch["cell"].to_numpy(), last))
-        if whole or (waiting and waiting[-1]["cell"][-1].as_py() != last):
-            yield compared(pa.Table.from_batches([*waiting, batch.slice(0, whole)]))
-            waiting = []
-        waiting.append(batch.slice(whole))
-    if waiting:
-        yield compared(pa.Table.from_batches(waiting))
+def _most_flips(a: np.ndarray, b: np.ndarray, rule: Rule) -> np.ndarray:
+    """In how many bits the sketches of linked sets of these sizes can differ; -1 where no sets can link."""
+    ratio = 100 * np.minimum(a, b) >= rule.percent * np.maximum(a, b)
+    return np.where(ratio, (100 - rule.percent) * (a + b) // (100 + rule.percent), -1)
 
 
 def _flips(a: Column, b: Column) -> Column:
@@ -303,7 +273,7 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         return _linked(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"), rule)
 
     def candidates(rest: DataFrame) -> DataFrame:
-        return in_cells(rest, members.select("node", "size", "brief")).mapInArrow(lambda b: _alike(b, rule), "a long, b long")
+        return alike_in_cells(rest, members.select("node", "size", "brief"), lambda a, b: _most_flips(a, b, rule))
 
     roots = linked_groups(shared, check, candidates)
     grouped = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -3,7 +3,8 @@
 A line that is changed in at most E places still has one of E + 1 segments
 unchanged, at nearly the same place. So each line is indexed by its segments and
 looked up by its substrings of the right lengths and places. Lines that meet are
-compared in a band of 2 E + 1 diagonals, one bit each.
+compared in a band of 2 E + 1 diagonals, one bit each. Many lines can share a
+segment and nothing else; sketches of their byte pairs sort most of these out.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm import spans
-from draftwise.llm.links import linked_groups, with_heads
+from draftwise.llm.links import alike_in_cells, linked_groups, with_heads
 from draftwise.llm.store import read_table, stored
 
 _TOGETHER = 4 << 20
@@ -150,6 +151,40 @@ def _line_texts(docs: DataFrame, rule: Rule) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, content string")
 
 
+def sketches(texts: spans.Texts) -> np.ndarray:
+    """Four words for each text, none of them empty; a bit tells whether an odd number of its byte pairs hash to it.
+
+    An edit takes out two byte pairs and brings in two, at most, so it flips at most four bits.
+    """
+    before = np.append(np.uint8(0), texts.data[:-1])
+    before[texts.bounds[:-1]] = 0
+    pairs = spans.mixed(before.astype(np.uint64) << np.uint64(8) | texts.data)
+    bits, word = np.uint64(1) << (pairs & np.uint64(63)), pairs >> np.uint64(62)
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == i, bits, np.uint64(0)), texts.bounds[:-1]) for i in range(4)], axis=1)
+
+
+def _outlines(members: DataFrame) -> DataFrame:
+    """(node, size, brief) of ``members`` (node, content)."""
+
+    def run(batches):
+        for batch in spans.sliced(batches, "content"):
+            texts = spans.texts_of(batch["content"])
+            brief = pa.array([x.tobytes() for x in sketches(texts)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(np.diff(texts.bounds)), brief], ["node", "size", "brief"])
+
+    return members.mapInArrow(run, "node long, size long, brief binary")
+
+
+def _most_flips(a: np.ndarray, b: np.ndarray, rule: Rule) -> np.ndarray:
+    most = np.minimum(rule.edits, np.minimum(a, b) // rule.bytes_per_edit)
+    return np.where(abs(a - b) <= most, 4 * most, -1)
+
+
+def alike_lines(rest: DataFrame, members: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs (a, b) of ``rest`` (signature, node, root) whose sketches are as close as those of near-equal lines."""
+    return alike_in_cells(rest, _outlines(members), lambda a, b: _most_flips(a, b, rule))
+
+
 def line_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """(doc_id, line, first_doc_id, first_line) of every line of ``docs`` (doc_id, text) that is compared.
 
@@ -174,7 +209,7 @@ def line_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         both = pairs.join(members.toDF("a", "content_a"), "a").join(members.toDF("b", "content_b"), "b")
         return both.select("a", "b", "content_a", "content_b").mapInArrow(run, "a long, b long")
 
-    roots = linked_groups(shared, check)
+    roots = linked_groups(shared, check, lambda rest: alike_lines(rest, members, rule))
     classes = places.join(roots, "node", "left").select("doc_id", "line", F.coalesce("root", "node").alias("class"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line")
     firsts = stored(classes.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "first-lines")

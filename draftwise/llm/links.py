@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from draftwise.llm.store import stored
 CELL = 4096
 
 Check = Callable[[DataFrame], DataFrame]
+MostFlips = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -88,6 +91,52 @@ def in_cells(rest: DataFrame, outlines: DataFrame) -> DataFrame:
     return dealt.repartition("cell").sortWithinPartitions("cell")
 
 
+def _alike(batches: Iterator[pa.RecordBatch], most_flips: MostFlips) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) of different roots within a cell that size and brief sketch allow; rows come in order of cells."""
+
+    def compared(rows: pa.Table) -> pa.RecordBatch:
+        cell, node, root, size = (rows[c].to_numpy() for c in ("cell", "node", "root", "size"))
+        brief = np.frombuffer(b"".join(rows["brief"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        found_a, found_b, left, apart = [node[:0]], [node[:0]], np.arange(len(rows)), 1
+        while len(left):
+            left = left[left + apart < len(rows)]
+            left = left[cell[left] == cell[left + apart]]
+            other = left + apart
+            most = most_flips(size[left], size[other])
+            able = (most >= 0) & (root[left] != root[other])
+            a, b = left[able], other[able]
+            near = np.bitwise_count(brief[a] ^ brief[b]).sum(axis=1, dtype=np.int64) <= most[able]
+            found_a.append(node[a[near]])
+            found_b.append(node[b[near]])
+            apart += 1
+        a, b = np.concatenate(found_a), np.concatenate(found_b)
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = batch["cell"][-1].as_py()
+        whole = int(np.searchsorted(batch["cell"].to_numpy(), last))
+        if whole or (waiting and waiting[-1]["cell"][-1].as_py() != last):
+            yield compared(pa.Table.from_batches([*waiting, batch.slice(0, whole)]))
+            waiting = []
+        waiting.append(batch.slice(whole))
+    if waiting:
+        yield compared(pa.Table.from_batches(waiting))
+
+
+def alike_in_cells(rest: DataFrame, outlines: DataFrame, most_flips: MostFlips) -> DataFrame:
+    """The pairs (a, b) of ``rest`` (signature, node, root) that share a signature and may be linked by their outlines.
+
+    ``outlines`` (node, size, brief) has a sketch of each node, all of one length.
+    ``most_flips`` tells in how many bits those of linked nodes of two sizes can
+    differ, or -1. Only the pairs that pass become rows.
+    """
+    return in_cells(rest, outlines).mapInArrow(lambda batches: _alike(batches, most_flips), "a long, b long")
+
+
 def _pairs(rest: DataFrame) -> DataFrame:
     a = rest.select("signature", F.col("node").alias("a"), F.col("root").alias("root_a"))
     b = rest.select("signature", F.col("node").alias("b"), F.col("root").alias("root_b"))

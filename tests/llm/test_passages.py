@@ -70,6 +70,24 @@ def test_band_equals_edit_distance():
         assert [lines.within(a, b, most) for most in range(4)] == [edits(a, b) <= most for most in range(4)]
 
 
+def test_an_edit_flips_few_bits_of_a_sketch():
+    rng = random.Random(8)
+    for _ in range(500):
+        a, b = (bytes(rng.choices(b"abcd", k=rng.randint(1, 9))) for _ in range(2))
+        first, second = lines.sketches(spans.texts_of(pa.array([a, b])))
+        assert np.bitwise_count(first ^ second).sum() <= 4 * edits(a, b)
+
+
+def test_lines_that_only_share_a_passage_make_no_pairs(spark):
+    rng = random.Random(9)
+    # Made up: 400 lines begin alike; line 400 is line 0 with one edit.
+    content = ["The same words begin each line " + "".join(rng.choices("abcdefghij ", k=60)) + "." for _ in range(400)]
+    content.append(content[0].replace(".", "!"))
+    members = spark.createDataFrame(list(enumerate(content)), "node long, content string")
+    rest = members.select(F.lit(1).cast("long").alias("signature"), "node", F.col("node").alias("root"))
+    assert [tuple(r) for r in lines.alike_lines(rest, members, lines.Rule()).collect()] == [(0, 400)]
+
+
 def test_line_classes_equal_a_comparison_of_all_lines(spark):
     rng, rule = random.Random(7), lines.Rule()
     bases = ["".join(rng.choices("abcdef é", k=n)) for n in (12, 19, 25, 39, 41, 60, 90)]
