@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from draftwise.functions import kda_ratio
 from draftwise.operators.participants import (
+    among_slots,
     first_entries,
+    key_slots,
     newest_deliveries,
     participant_array,
     participant_entries,
@@ -59,11 +61,16 @@ def player_activity(records: DataFrame) -> DataFrame:
 PLAYER_CHAMPION_FIELDS = ["puuid", "championName", "win", "kills", "deaths", "assists"]
 
 
-def player_champion_stats(records: DataFrame) -> DataFrame:
-    """Per (player, champion) over each match once: games, wins and mean KDA."""
+def player_champion_stats(records: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """Per (player, champion) over each match once: games, wins and mean KDA.
+
+    ``of`` (puuid) names the players to count for, where not all are wanted; a few others may be left in.
+    """
     newest = newest_deliveries(records, PLAYER_CHAMPION_FIELDS)
     first = first_entries(F.col("participants"), F.col("participants.puuid"))
     entries = newest.select(F.explode(first).alias("e")).select(F.col("e.entry").alias("p")).where(F.col("p.championName").isNotNull())
+    if of is not None:
+        entries = among_slots(entries, "p.puuid", key_slots(of, "puuid"))
     return entries.groupBy(F.col("p.puuid").alias("puuid"), F.col("p.championName").alias("champion")).agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("p.win")).alias("wins"),

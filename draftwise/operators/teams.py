@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftwise.operators.participants import first_entries, newest_deliveries
+from draftwise.operators.participants import among_slots, first_entries, key_slots, newest_deliveries
 
 SYNERGY_FIELDS = ["championName", "teamId", "win"]
 TEAMMATE_FIELDS = ["puuid", "teamId", "win"]
@@ -50,12 +50,13 @@ def _short(puuid: Column) -> Column:
     return F.struct(F.conv(first, 16, 10).cast("long").alias("start"), F.xxhash64(puuid).alias("hash"))
 
 
-def usual_teammates(records: DataFrame, k: int = 5) -> DataFrame:
+def usual_teammates(records: DataFrame, k: int = 5, of: DataFrame | None = None) -> DataFrame:
     """Each player's ``k`` most frequent teammates, with the matches and wins they had together.
 
     A player counts by the first entry in a match; ties go to the smaller id.
+    ``of`` (puuid) names the players to find teammates for, where not all are wanted.
 
-    Every player of every match is sent to a task with the whole team, so ids
+    Every such player of every match is sent to a task with the whole team, so ids
     travel as two numbers. The first one decides ties as far as it can; those
     left open are decided by the ids, which only the candidates get back.
     """
@@ -72,6 +73,8 @@ def usual_teammates(records: DataFrame, k: int = 5) -> DataFrame:
         F.transform(mates, lambda e: e["id"]["start"]).alias("starts"),
         F.transform(mates, lambda e: e["id"]["hash"]).alias("hashes"),
     )
+    if of is not None:
+        teams = among_slots(teams, "hash", key_slots(of, "puuid"), hashed=True)
     together = (
         teams.repartition("start", "hash")
         .select("start", "hash", "win", F.explode(F.arrays_zip("starts", "hashes")).alias("mate"))
@@ -84,7 +87,10 @@ def usual_teammates(records: DataFrame, k: int = 5) -> DataFrame:
     players = records.select(F.explode("info.participants.puuid").alias("puuid")).distinct().where("puuid is not null")
     names = players.select("puuid", _short(F.col("puuid")).alias("id")).select("puuid", "id.*")
     mate_names = names.toDF("teammate", "mate_start", "mate_hash")
-    named = candidates.join(mate_names, ["mate_start", "mate_hash"]).join(names, ["start", "hash"])
+    if of is not None:
+        wanted = of.select("puuid").distinct()
+        names = wanted.select("puuid", _short(F.col("puuid")).alias("id")).select("puuid", "id.*")
+    named = candidates.join(names, ["start", "hash"]).join(mate_names, ["mate_start", "mate_hash"])
     by_id = Window.partitionBy("puuid").orderBy(F.desc("games"), "teammate")
     ranked = named.withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") <= k)
     return ranked.select("puuid", "rank", "teammate", "games", "wins")

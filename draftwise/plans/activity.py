@@ -16,9 +16,9 @@ def player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.player_activity(Inputs(spark, data_dir).records(["puuid", "championName"], ()))
 
 
-def player_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_champion_stats(spark: SparkSession, data_dir: str, of: DataFrame | None = None) -> DataFrame:
     """Per (player, champion): games, wins and mean KDA over each match once."""
-    return act.player_champion_stats(Inputs(spark, data_dir).records(PLAYER_CHAMPION_FIELDS, ()))
+    return act.player_champion_stats(Inputs(spark, data_dir).records(PLAYER_CHAMPION_FIELDS, ()), of)
 
 
 def daily_match_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,15 @@ def test_usual_teammates_use_the_first_entry_and_break_ties_by_id(spark):
     assert sorted(map(tuple, found)) == [("p1", 1, "p3", 2, 1), ("p2", 1, "p1", 1, 1), ("p3", 1, "p1", 2, 1)]
 
 
+def test_teammates_and_champions_of_some_players_are_those_among_all(spark):
+    rows = [_match(f"M{i}", i, [(f"p{(i * j) % 7}", "AB"[i % 2], 100, i % 3 == 0) for j in range(1, 6)]) for i in range(1, 30)]
+    records, of = b.records(spark, rows), spark.createDataFrame([("p1",), ("p5",), ("p1",), ("absent",)], "puuid string")
+    for found in (teams.usual_teammates, activity.player_champion_stats):
+        wanted = {tuple(r) for r in found(records).where("puuid in ('p1', 'p5')").collect()}
+        some = [tuple(r) for r in found(records, of=of).collect()]
+        assert wanted and sorted(some) == sorted(wanted)
+
+
 def test_recommendations_for_usual_teammates(spark):
     mates = spark.createDataFrame([("p1", "m1"), ("p1", "m2"), ("p1", "m3"), ("p1", "new"), ("p2", "m1")], "puuid string, teammate string")
     games = [("m1", "X", 5), ("m1", "W", 5), ("m1", None, 9), ("m2", "W", 1), ("m3", "Y", 2)]
