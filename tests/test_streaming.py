@@ -126,6 +126,26 @@ def test_a_match_moved_to_an_earlier_time_gives_its_place_to_the_next(spark):
     assert run("part-003.parquet", [played("M9", 90, "p1")]) == {"p1": ["M9", "M8", "M4"], "p2": ["M4", "M3", "M2"]}
 
 
+def test_history_stream_sends_entries_once_and_finds_cut_ones_again(spark):
+    from tests import builders as b
+
+    source, root = (tempfile.mkdtemp(prefix=p) for p in ("deliveries-cut-", "stream-cut-"))
+
+    def run(name, *rows):
+        _drop_file(spark, [b.record(m, t, [b.entry(p, "A") for p in players], ingested_after=after) for m, t, after, *players in rows], source, name)
+        stream = match_stream(spark, source, history.ENTRY_FIELDS, max_files_per_trigger=1)
+        found = history.stream_recent_history(stream, f"{root}/history", f"{root}/checkpoint", n=2, buckets=2, reserve=0)
+        return {(r["puuid"], r["match_id"]) for r in found.collect()}
+
+    assert run("part-000.parquet", *[(f"M{i}", i, 5, "p1", "p2") for i in range(1, 7)]) == {(p, m) for p in ("p1", "p2") for m in ("M5", "M6")}
+    # All entries are held at first: nothing is logged, and no delivery is kept as the stream's state.
+    assert not os.path.exists(f"{root}/history/log") and not os.path.exists(f"{root}/checkpoint/state")
+    # M7 leaves p1 with M6 and M7. Then p1 is no longer in either, and needs those cut off before.
+    assert run("part-001.parquet", ("M7", 7, 5, "p1")) == {("p1", "M6"), ("p1", "M7"), ("p2", "M5"), ("p2", "M6")}
+    lost = [("M6", 6, 500, "p2"), ("M7", 7, 500, "p3"), ("M4", 4, 500, "p2")]
+    assert run("part-002.parquet", *lost) == {("p1", "M3"), ("p1", "M5"), ("p2", "M5"), ("p2", "M6"), ("p3", "M7")}
+
+
 def test_history_stream_runs_no_python(spark, sf0001):
     stream = match_stream(spark, f"{sf0001}/match_records*.parquet", history.ENTRY_FIELDS)
     plan = history.player_changes(history.newest_matches(stream))._jdf.queryExecution().analyzed().toString()
