@@ -65,16 +65,20 @@ def player_champion_stats(records: DataFrame, of: DataFrame | None = None) -> Da
     """Per (player, champion) over each match once: games, wins and mean KDA.
 
     ``of`` (puuid) names the players to count for, where not all are wanted; a few others may be left in.
+
+    Entries are sent in order of players, whose long ids then take little room,
+    and all rows of a player stay together for the steps that follow.
     """
     newest = newest_deliveries(records, PLAYER_CHAMPION_FIELDS)
     first = first_entries(F.col("participants"), F.col("participants.puuid"))
     entries = newest.select(F.explode(first).alias("e")).select(F.col("e.entry").alias("p")).where(F.col("p.championName").isNotNull())
     if of is not None:
         entries = among_slots(entries, "p.puuid", key_slots(of, "puuid"))
-    return entries.groupBy(F.col("p.puuid").alias("puuid"), F.col("p.championName").alias("champion")).agg(
+    played = entries.select("p.puuid", F.col("p.championName").alias("champion"), "p.win", "p.kills", "p.deaths", "p.assists")
+    return played.sortWithinPartitions("puuid").repartition("puuid").groupBy("puuid", "champion").agg(
         F.count(F.lit(1)).alias("games"),
-        F.count_if(F.col("p.win")).alias("wins"),
-        F.avg(kda_ratio("p.kills", "p.deaths", "p.assists")).alias("avg_kda"),
+        F.count_if("win").alias("wins"),
+        F.avg(kda_ratio("kills", "deaths", "assists")).alias("avg_kda"),
     )
 
 
