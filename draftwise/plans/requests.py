@@ -11,6 +11,7 @@ from draftwise.operators import profile as prof
 from draftwise.operators import recommend as rec
 from draftwise.operators import report as rep
 from draftwise.operators import uptake
+from draftwise.operators.participants import among_slots, key_slots
 from draftwise.plans.catalog import asset_index_frame
 from draftwise.plans.common import Inputs, run_folder
 from draftwise.plans.players import classify, history_frame, kept_meta, stored_meta
@@ -33,13 +34,13 @@ def resolve_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Resolved requests, and the history of just the requested players.
 
-    The listing is cut to the resolved players before the history build, so the
-    work follows the requests rather than every tracked player.
+    The listing is cut to the resolved players where it is read, and the matches to
+    those in it, so what is shuffled follows the requests rather than all matches.
     """
     inputs = Inputs(spark, data_dir)
     resolved = rep.resolve_accounts(inputs.requests(), inputs.accounts())
     wanted = resolved.where(F.col("puuid").isNotNull()).select("puuid").distinct()
-    index = inputs.index().join(wanted, "puuid", "left_semi")
+    index = among_slots(inputs.index(), "puuid", key_slots(wanted, "puuid")).join(wanted, "puuid", "left_semi")
     return resolved, hist.history_rows(classify(inputs, index, players=wanted))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from draftwise.plans import matches, players, requests
+from draftwise.plans.common import Inputs
+from tests import builders as b
 
 
 def _plan(df) -> str:
@@ -76,6 +78,15 @@ def test_statuses_come_from_a_stored_history(spark, sf0001):
     assert "match_records" not in _plan(requests.request_status_summary(spark, sf0001))
 
 
+def test_matches_of_other_players_are_left_out_where_they_are_read(spark, tmp_path, monkeypatch):
+    matches_of_all = [b.record(f"M{i}", i, [b.entry(f"p{i}", "A")]) for i in range(50)]
+    b.records(spark, matches_of_all).write.parquet(f"{tmp_path}/match_records.parquet")
+    listing = b.index(spark, [("p3", "M3", 3), ("p3", "M7", 7)])
+    monkeypatch.setattr(players.hist, "classify_listing", lambda recent, records, _: records)
+    read = players.classify(Inputs(spark, str(tmp_path)), listing, players=listing.select("puuid"))
+    assert sorted(r["match_id"] for r in read.collect()) == ["M3", "M7"]
+
+
 def test_factor_recommendations_drop_played_champions_in_the_player_row(spark, sf0001):
     from draftwise.plans import learning
 
