@@ -44,6 +44,15 @@ def test_first_entry_of_a_player_twice_in_a_match(spark):
     assert [(r["puuid"], r["occurrences"], r["first_slot"]) for r in dup] == [("p1", 2, 0)]
 
 
+def test_few_other_keys_share_a_slot(spark):
+    keys = spark.range(400_000).select("id", F.col("id").cast("string").alias("key"))
+    slots = parts.key_slots(keys.where("id < 200000"), "key")
+    found = parts.among_slots(keys, "key", slots)
+    assert found.where("id < 200000").count() == 200_000
+    assert found.where("id >= 200000").count() < 1_000
+    assert parts.among_slots(keys, "key", slots, "left_anti").count() == 400_000 - found.count()
+
+
 def test_cap_comes_before_rejection(spark):
     matches = [b.record(f"M{i:02d}", i, [b.entry("p1", "A", kills=None if i == 50 else 3)]) for i in range(51)]
     listing = b.index(spark, [("p1", f"M{i:02d}", i) for i in range(51)])
